@@ -119,7 +119,8 @@ def dedup_by_key(
     """Keep one whole row per key.
 
     Keys match exactly and NULL matches NULL. The survivor is the row that is smallest under
-    ``order_by`` followed by all non-key columns, so the same input gives the same survivors
+    ``order_by`` (value columns, compared ascending; negate a number to prefer its largest
+    value) followed by all non-key columns, so the same input gives the same survivors
     however it is partitioned, and a second pass changes nothing.
 
     The work is an aggregate, not a window: Spark combines each key map-side before the shuffle,
