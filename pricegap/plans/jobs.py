@@ -19,7 +19,7 @@ from pricegap.operators.contract import validate_records
 from pricegap.operators.pricing import gold_rows, sort_by_gap
 from pricegap.operators.refine import dedup_by_key, flatten_catalog, stamp_ingestion, stamp_text
 from pricegap.sources.envelope import field_names, parse_records, records_to_table
-from pricegap.sources.tables import overwrite_merge_schema, overwrite_table, scan_table
+from pricegap.sources.tables import overwrite_merge_schema, overwrite_table, replace_table, scan_table
 
 log = logging.getLogger("pricegap")
 
@@ -91,7 +91,8 @@ def bronze_job(
     read from :func:`pricegap.sources.api_source` or a landed response table. Every element of
     every body's ``data`` list becomes one row, repeated records kept; columns are the record's
     fields by name (see :func:`pricegap.sources.records_to_table`) and ``ingested_at`` is the run
-    stamp text, replacing any record field of that name. Fails, replacing nothing, when a body is
+    stamp text, replacing any record field of that name. Bronze is replaced whole, schema
+    included, since optional API fields come and go between runs. Fails, replacing nothing, when a body is
     not a JSON object with a data list or when no body holds a record.
     """
     lake = _as_lake(lake)
@@ -101,7 +102,7 @@ def bronze_job(
         raise EmptyFeedError("the API responses hold no card record; bronze left as it was")
     records = parse_records(_distinct_responses(responses, response_key), keep=())
     bronze = stamp_ingestion(records_to_table(records, fields=fields), stamp)
-    n = overwrite_table(bronze, lake.bronze, lake.format)
+    n = replace_table(bronze, lake.bronze, lake.format)
     log.info("bronze: %d card records landed at %s", n, lake.bronze)
     return n
 
@@ -130,7 +131,7 @@ def validated_bronze_job(
     n_bad = overwrite_table(rejected, lake.quarantine, lake.format)
     valid = checked.filter("valid").select("record")
     bronze = stamp_ingestion(records_to_table(valid, fields=fields), stamp)
-    n = overwrite_table(bronze, lake.bronze, lake.format)
+    n = replace_table(bronze, lake.bronze, lake.format)
     log.info("bronze: %d valid card records landed, %d quarantined", n, n_bad)
     return n, n_bad
 

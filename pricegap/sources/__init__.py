@@ -12,6 +12,7 @@ from pricegap.sources.tables import (
     is_complete,
     overwrite_merge_schema,
     overwrite_table,
+    replace_table,
     scan_table,
     sql_over_files,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "parse_records",
     "record_field_names",
     "records_to_table",
+    "replace_table",
     "scan_table",
     "sql_over_files",
     "unnest_envelope",

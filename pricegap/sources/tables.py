@@ -79,6 +79,15 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> int:
     return write_counted(df, path, format, "overwrite")
 
 
+def replace_table(df: DataFrame, path: str, format: str = "parquet") -> int:
+    """Replace the table at ``path`` with ``df``, rows and schema alike.
+
+    For layers whose schema is found from the data on every run, such as bronze, where the API
+    may add or drop optional fields between runs. Returns the number of rows written.
+    """
+    return write_counted(df, path, format, "overwrite")
+
+
 def overwrite_merge_schema(df: DataFrame, path: str, format: str = "parquet") -> int:
     """Replace every row of the table at ``path``, widening its schema with ``df``'s new columns.
 
