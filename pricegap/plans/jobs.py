@@ -12,7 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.operators.contract import validate_records
@@ -64,13 +64,11 @@ def _distinct_responses(responses: DataFrame, key: str | None) -> DataFrame:
     return slim.dropDuplicates([key]) if key and key in responses.columns else slim
 
 
-def _check_feed(responses: DataFrame, validate: bool) -> tuple[int, list[str]]:
-    """Parse every body once without writing: fail on a bad body, count records (valid ones
-    when validating) and collect the field names records carry. Copies of a response change
-    none of these, so this pass needs no shuffle of the bodies."""
+def _check_feed(responses: DataFrame) -> tuple[int, list[str]]:
+    """Parse every body once without writing: fail on a bad body, count the records and collect
+    the field names they carry. Copies of a response change none of these, so this pass needs
+    no shuffle of the bodies."""
     records = parse_records(responses, keep=())
-    if validate:
-        records = validate_records(records).filter("valid")
     row = records.agg(
         F.count(F.lit(1)).alias("n"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(field_names(F.col("record")))))).alias("fields"),
@@ -97,7 +95,7 @@ def bronze_job(
     """
     lake = _as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
-    n_records, fields = _check_feed(responses, validate=False)
+    n_records, fields = _check_feed(responses)
     if n_records == 0:
         raise EmptyFeedError("the API responses hold no card record; bronze left as it was")
     records = parse_records(_distinct_responses(responses, response_key), keep=())
@@ -118,19 +116,32 @@ def validated_bronze_job(
 
     Records that break it go, with their failing field paths, to the quarantine table
     (``response_id, position, record, errors``) and nowhere else. Fails, leaving bronze
-    untouched, when a body is bad or no record is valid. Returns (bronze rows, quarantined rows).
+    untouched, when a body is bad or no record is valid. The bodies are parsed twice: once
+    while the quarantine is written, once while bronze is. Returns (bronze rows, quarantined
+    rows).
     """
     lake = _as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
-    n_valid, fields = _check_feed(responses, validate=True)
-    if n_valid == 0:
-        raise EmptyFeedError("no API record meets the card contract; bronze left as it was")
     keep = [response_key] if response_key in responses.columns else []
     checked = validate_records(parse_records(_distinct_responses(responses, response_key), keep=keep))
-    rejected = checked.filter(~F.col("valid")).select(*keep, "position", F.to_json("record").alias("record"), "errors")
+    # The quarantine write is also the check pass: while it runs, count the valid records and
+    # collect their field names for bronze's schema.
+    seen = Observation()
+    valid = F.col("valid")
+    watched = checked.observe(
+        seen,
+        F.count(F.when(valid, F.lit(1))).alias("n_valid"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(valid, field_names(F.col("record"))))))).alias(
+            "fields"
+        ),
+    )
+    rejected = watched.filter(~valid).select(*keep, "position", F.to_json("record").alias("record"), "errors")
     n_bad = overwrite_table(rejected, lake.quarantine, lake.format)
-    valid = checked.filter("valid").select("record")
-    bronze = stamp_ingestion(records_to_table(valid, fields=fields), stamp)
+    metrics = seen.get
+    if not metrics["n_valid"]:
+        raise EmptyFeedError("no API record meets the card contract; bronze left as it was")
+    records = checked.filter(valid).select("record")
+    bronze = stamp_ingestion(records_to_table(records, fields=list(metrics["fields"] or [])), stamp)
     n = replace_table(bronze, lake.bronze, lake.format)
     log.info("bronze: %d valid card records landed, %d quarantined", n, n_bad)
     return n, n_bad

@@ -48,7 +48,10 @@ class CatalogApiReader(DataSourceReader):
 
     def partitions(self):
         step = self.per_partition
-        return [_UrlSlice(self.urls[i : i + step]) for i in range(0, len(self.urls), step)] or [_UrlSlice([])]
+        urls, self.urls = self.urls, []
+        # Each task gets its own slice; the reader shipped with every task no longer carries
+        # the whole list.
+        return [_UrlSlice(urls[i : i + step]) for i in range(0, len(urls), step)] or [_UrlSlice([])]
 
     def read(self, partition):
         for url in partition.urls:
