@@ -18,6 +18,7 @@ from pricegap.operators import (
     dedup_by_key,
     filter_opportunities,
     flatten_catalog,
+    gap_summary,
     gold_rows,
     layer_counts,
     preview,
@@ -132,6 +133,16 @@ SELECT * FROM ({GOLD_OF_SILVER_SQL}) AS gold
 WHERE price_diff > 15 AND price_tcg <> 0
 """
 
+ARCHETYPE_GAPS_SQL = f"""
+SELECT archetype, count(*) AS n_opportunities,
+       count(*) FILTER (WHERE price_tcg < price_cm) AS n_tcg_cheaper,
+       count(*) FILTER (WHERE price_tcg > price_cm) AS n_cm_cheaper,
+       CAST(sum(price_diff) AS DECIMAL(22,2)) AS total_gap,
+       max(price_diff) AS max_gap
+FROM ({GOLD_OF_SILVER_SQL}) AS gold
+GROUP BY archetype
+"""
+
 LAYER_COUNTS_SQL = f"""
 SELECT 'bronze' AS layer, count(*) AS n_rows FROM card_records
 UNION ALL SELECT 'silver', count(*) FROM card_silver
@@ -242,6 +253,11 @@ def screen_silver_opportunities(spark: SparkSession, folder: str) -> DataFrame:
     return screen_opportunities(gold_of_silver(spark, folder), min_diff=15, max_diff=None)
 
 
+def archetype_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per archetype, the gold opportunities of card_silver: count, cheaper market, total and largest gap."""
+    return gap_summary(gold_of_silver(spark, folder), by=("archetype",))
+
+
 def screen_written_gold(spark: SparkSession, folder: str) -> DataFrame:
     """Write gold from card_silver, then screen the stored gold files, largest gap first."""
     lake = Lakehouse(new_workspace(spark, "screen"))

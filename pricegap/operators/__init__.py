@@ -4,6 +4,7 @@
 from pricegap.operators.explore import layer_counts, preview
 from pricegap.operators.pricing import (
     filter_opportunities,
+    gap_summary,
     gold_rows,
     price_diff,
     price_gap_pct,
@@ -19,6 +20,7 @@ __all__ = [
     "dedup_by_key",
     "filter_opportunities",
     "flatten_catalog",
+    "gap_summary",
     "gold_rows",
     "layer_counts",
     "preview",

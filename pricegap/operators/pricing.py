@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -108,6 +109,23 @@ def top_gaps(gold: DataFrame, k: int = 20) -> DataFrame:
     return sort_by_gap(gold).limit(k)
 
 
+def gap_summary(gold: DataFrame, by: Sequence[str] = ("archetype",)) -> DataFrame:
+    """Per group of gold rows: how many opportunities, in which direction, and how large.
+
+    ``n_tcg_cheaper`` counts rows where tcgplayer is the cheaper market and ``n_cm_cheaper``
+    where cardmarket is, restoring the direction the absolute gap drops; ``total_gap`` and
+    ``max_gap`` sum and maximise ``price_diff``. Every measure combines map-side, so a group
+    holding most of the rows is pre-aggregated in each task before the shuffle.
+    """
+    return gold.groupBy(*by).agg(
+        F.count(F.lit(1)).alias("n_opportunities"),
+        F.count(F.when(F.col("price_tcg") < F.col("price_cm"), F.lit(1))).alias("n_tcg_cheaper"),
+        F.count(F.when(F.col("price_tcg") > F.col("price_cm"), F.lit(1))).alias("n_cm_cheaper"),
+        F.sum("price_diff").alias("total_gap"),
+        F.max("price_diff").alias("max_gap"),
+    )
+
+
 def screen_opportunities(gold: DataFrame, min_diff=15, max_diff=None) -> DataFrame:
     """Keep gold rows with ``min_diff < price_diff < max_diff`` and a nonzero tcgplayer price.
 

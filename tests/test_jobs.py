@@ -126,3 +126,18 @@ def test_validated_bronze_fails_when_nothing_is_valid(spark, workdir):
     lake = Lakehouse(workdir)
     with pytest.raises(EmptyFeedError):
         validated_bronze_job(spark, made_up_feed(spark, '{"data": [{"id": "x"}]}'), lake, at=STAMP)
+
+
+def test_failed_fetch_fails_bronze_before_replacing_it(spark, workdir):
+    from pricegap.sources import api_source
+
+    lake = Lakehouse(os.path.join(workdir, "lake"))
+    page = os.path.join(workdir, "page.json")
+    with open(page, "w", encoding="utf-8") as fh:
+        fh.write('{"data": [{"id": 1, "name": "Amber Golem"}]}')
+    bronze_job(spark, api_source(spark, ["file://" + page]), lake, at=STAMP)
+    before = rows_of(spark, lake.bronze)
+    missing = "file://" + os.path.join(workdir, "missing.json")
+    with pytest.raises(Exception):
+        bronze_job(spark, api_source(spark, ["file://" + page, missing]), lake, at=STAMP)
+    assert rows_of(spark, lake.bronze) == before
