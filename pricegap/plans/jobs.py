@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -183,8 +184,13 @@ def gold_job(
     ``price_diff`` descending order.
     """
     rows = scan_table(spark, silver, format, require_complete=True)
-    table = sort_by_gap(gold_rows(rows, min_price, min_gap_pct))
-    n = overwrite_table(table, gold, format)
+    # The global sort samples its input before shuffling it. Keeping the filtered rows, a
+    # small part of silver, lets the sample and the shuffle share one scan of silver.
+    kept = gold_rows(rows, min_price, min_gap_pct).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n = overwrite_table(sort_by_gap(kept), gold, format)
+    finally:
+        kept.unpersist()
     log.info("gold: %d opportunities at %s", n, gold)
     return n
 
