@@ -25,7 +25,11 @@ def stamp_text(at=None, time_zone: str | None = None) -> str:
     for the current time in ``time_zone``.
     """
     if at is None:
-        at = datetime.now(ZoneInfo(time_zone) if time_zone else None)
+        try:
+            zone = ZoneInfo(time_zone) if time_zone else None
+        except (KeyError, ValueError):
+            zone = None  # an offset such as "+01:00" is not a zone name; use the local clock
+        at = datetime.now(zone)
     if isinstance(at, datetime):
         return at.strftime("%Y-%m-%d %H:%M:%S")
     if isinstance(at, str):

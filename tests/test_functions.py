@@ -112,3 +112,37 @@ def test_arithmetic_helpers(spark, ansi):
     assert out[1].p is None and out[1].r is None
     assert [r.r for r in out] == [Decimal("50.0"), None, Decimal("31.3")]
     assert [r["in"] for r in out] == [True, True, False]
+
+
+def _python_money(text: str):
+    """The decimal(10,2) value of a price text by Python's decimal rules, or None."""
+    from decimal import ROUND_HALF_UP, InvalidOperation
+
+    try:
+        value = Decimal(text.strip())
+    except InvalidOperation:
+        return None
+    if not value.is_finite():
+        return None
+    rounded = value.quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    return rounded if abs(rounded) < Decimal("1e8") else None
+
+
+def test_to_money_matches_python_decimals_on_generated_texts(spark):
+    import random
+
+    rnd = random.Random(11)
+    texts = set()
+    for _ in range(3000):
+        digits = str(rnd.randint(0, 10 ** rnd.randint(0, 10)))
+        frac = "".join(rnd.choice("0123456789") for _ in range(rnd.randint(0, 4)))
+        sign = rnd.choice(["", "", "-", "+"])
+        text = sign + digits + ("." + frac if frac or rnd.random() < 0.2 else "")
+        if rnd.random() < 0.1:
+            text = f"{text}e{rnd.randint(-3, 3)}"
+        if rnd.random() < 0.1:
+            text = f"  {text} "
+        texts.add(text)
+    df = spark.createDataFrame([(t,) for t in sorted(texts)], "raw string")
+    got = dict(df.select("raw", to_money("raw")).collect())
+    assert got == {t: _python_money(t) for t in texts}
