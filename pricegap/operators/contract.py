@@ -7,7 +7,8 @@ An absent or null required field fails, a JSON number where text is required fai
 fields are ignored and an empty quote list is valid.
 
 The checks read each field's JSON kind with ``schema_of_variant``, so a number is never mistaken
-for text the way a typed parse would coerce it. Failing fields are reported as sorted, distinct
+for text the way a typed parse would coerce it; object and list checks are casts that read no
+nested values. Failing fields are reported as sorted, distinct
 dot paths with 0-based quote indexes, e.g. ``card_prices.1.ebay_price``.
 """
 
@@ -28,6 +29,11 @@ def _kind(v: Column, key: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(v, f"$.{key}", "variant"))
 
 
+def _is_object(v: Column) -> Column:
+    # Casting to an empty struct succeeds for any JSON object and reads none of its fields.
+    return F.try_variant_get(v, "$", "struct<>").isNotNull()
+
+
 def _fails(cond: Column, path: Column | str) -> Column:
     # NULL (not failing) unless cond is true.
     return F.when(cond, path if isinstance(path, Column) else F.lit(path))
@@ -42,19 +48,19 @@ def _id_ok(v: Column) -> Column:
 def contract_errors(record: Column) -> Column:
     """Sorted distinct paths of the fields of ``record`` (a VARIANT) that break the contract."""
     v = record
-    is_object = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    is_object = _is_object(v)
     checks = [_fails(~F.coalesce(_id_ok(v), F.lit(False)), "id")]
     checks += [_fails(F.coalesce(_kind(v, k) != "STRING", F.lit(True)), k) for k in REQUIRED_TEXT]
     checks += [
         _fails(_kind(v, k).isNotNull() & ~_kind(v, k).isin("STRING", "VOID"), k) for k in OPTIONAL_TEXT
     ]
-    prices_kind = _kind(v, "card_prices")
-    checks.append(_fails(~F.coalesce(prices_kind.startswith("ARRAY"), F.lit(False)), "card_prices"))
-    quotes = F.coalesce(F.try_variant_get(v, "$.card_prices", "array<variant>"), F.array().cast("array<variant>"))
+    listed = F.try_variant_get(v, "$.card_prices", "array<variant>")
+    checks.append(_fails(listed.isNull(), "card_prices"))
+    quotes = F.coalesce(listed, F.array().cast("array<variant>"))
 
     def quote_errors(q: Column, i: Column) -> Column:
         prefix = F.concat(F.lit("card_prices."), i.cast("string"))
-        q_object = F.coalesce(F.schema_of_variant(q).startswith("OBJECT"), F.lit(False))
+        q_object = _is_object(q)
         per_market = F.array(
             *[
                 _fails(F.coalesce(_kind(q, m) != "STRING", F.lit(True)), F.concat(prefix, F.lit("." + m)))

@@ -19,12 +19,17 @@ from pyspark.sql import functions as F
 from pricegap.operators.contract import validate_records
 from pricegap.operators.pricing import gold_rows, sort_by_gap
 from pricegap.operators.refine import dedup_by_key, flatten_catalog, stamp_ingestion, stamp_text
-from pricegap.sources.envelope import field_names, parse_records, records_to_table
+from pricegap.sources.envelope import bronze_records, field_names, parse_records, records_to_table, survey_bodies
 from pricegap.sources.tables import overwrite_merge_schema, overwrite_table, replace_table, scan_table
 
 log = logging.getLogger("pricegap")
 
 
+# Most quarantined (response, position) keys an anti join may broadcast: 12 bytes of key each,
+# so the broadcast stays within tens of megabytes.
+BROADCAST_KEY_ROWS = 2_000_000
+
+
 class EmptyFeedError(RuntimeError):
     """The responses hold no record (or no valid record) to land."""
 
@@ -65,18 +70,6 @@ def _distinct_responses(responses: DataFrame, key: str | None) -> DataFrame:
     return slim.dropDuplicates([key]) if key and key in responses.columns else slim
 
 
-def _check_feed(responses: DataFrame) -> tuple[int, list[str]]:
-    """Parse every body once without writing: fail on a bad body, count the records and collect
-    the field names they carry. Copies of a response change none of these, so this pass needs
-    no shuffle of the bodies."""
-    records = parse_records(responses, keep=())
-    row = records.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(field_names(F.col("record")))))).alias("fields"),
-    ).first()
-    return int(row["n"]), list(row["fields"] or [])
-
-
 def bronze_job(
     spark: SparkSession,
     responses: DataFrame,
@@ -96,11 +89,11 @@ def bronze_job(
     """
     lake = _as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
-    n_records, fields = _check_feed(responses)
+    n_records, fields = survey_bodies(responses)
     if n_records == 0:
         raise EmptyFeedError("the API responses hold no card record; bronze left as it was")
-    records = parse_records(_distinct_responses(responses, response_key), keep=())
-    bronze = stamp_ingestion(records_to_table(records, fields=fields), stamp)
+    records = bronze_records(_distinct_responses(responses, response_key), fields)
+    bronze = stamp_ingestion(records, stamp)
     n = replace_table(bronze, lake.bronze, lake.format)
     log.info("bronze: %d card records landed at %s", n, lake.bronze)
     return n
@@ -117,14 +110,18 @@ def validated_bronze_job(
 
     Records that break it go, with their failing field paths, to the quarantine table
     (``response_id, position, record, errors``) and nowhere else. Fails, leaving bronze
-    untouched, when a body is bad or no record is valid. The bodies are parsed twice: once
-    while the quarantine is written, once while bronze is. Returns (bronze rows, quarantined
-    rows).
+    untouched, when a body is bad or no record is valid. Returns (bronze rows, quarantined rows).
+
+    The bodies are parsed twice. The first pass reads them as VARIANT, checks every record and
+    writes the quarantine. The second reads them on the fast typed path and drops the
+    quarantined (response, position) keys with an anti join, which broadcasts the keys only
+    when the quarantine's row count, known from its write, is small enough.
     """
     lake = _as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
     keep = [response_key] if response_key in responses.columns else []
-    checked = validate_records(parse_records(_distinct_responses(responses, response_key), keep=keep))
+    unique = _distinct_responses(responses, response_key)
+    checked = validate_records(parse_records(unique, keep=keep))
     # The quarantine write is also the check pass: while it runs, count the valid records and
     # collect their field names for bronze's schema.
     seen = Observation()
@@ -141,8 +138,16 @@ def validated_bronze_job(
     metrics = seen.get
     if not metrics["n_valid"]:
         raise EmptyFeedError("no API record meets the card contract; bronze left as it was")
-    records = checked.filter(valid).select("record")
-    bronze = stamp_ingestion(records_to_table(records, fields=list(metrics["fields"] or [])), stamp)
+    fields = list(metrics["fields"] or [])
+    if keep:
+        bad = scan_table(spark, lake.quarantine, lake.format, require_complete=True).select(*keep, "position")
+        if n_bad <= BROADCAST_KEY_ROWS:
+            bad = F.broadcast(bad)
+        typed = bronze_records(unique, fields, keep=keep, with_position=True)
+        records = typed.join(bad, [*keep, "position"], "left_anti").drop(*keep, "position")
+    else:
+        records = records_to_table(checked.filter(valid).select("record"), fields=fields)
+    bronze = stamp_ingestion(records, stamp)
     n = replace_table(bronze, lake.bronze, lake.format)
     log.info("bronze: %d valid card records landed, %d quarantined", n, n_bad)
     return n, n_bad

@@ -3,9 +3,11 @@
 from pricegap.sources.api import api_source, fetch_bodies
 from pricegap.sources.envelope import (
     BRONZE_FIELDS,
+    bronze_records,
     parse_records,
     record_field_names,
     records_to_table,
+    survey_bodies,
     unnest_envelope,
 )
 from pricegap.sources.tables import (
@@ -20,6 +22,7 @@ from pricegap.sources.tables import (
 __all__ = [
     "BRONZE_FIELDS",
     "api_source",
+    "bronze_records",
     "fetch_bodies",
     "is_complete",
     "overwrite_merge_schema",
@@ -30,5 +33,6 @@ __all__ = [
     "replace_table",
     "scan_table",
     "sql_over_files",
+    "survey_bodies",
     "unnest_envelope",
 ]
