@@ -5,7 +5,7 @@ Two entry points share one fetch routine:
 * :func:`api_source` takes a list of URLs and reads them through a Python data source whose
   input partitions each hold a slice of the list, so executors do the fetching in parallel.
 * :func:`fetch_bodies` takes a DataFrame of URLs, for URL sets too large to hold on the driver,
-  and fetches each Arrow batch inside ``mapInPandas``.
+  spreads them over many tasks and fetches each Arrow batch inside ``mapInPandas``.
 
 Any URL that cannot be read, or that answers with an HTTP error status, fails the whole read.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import urllib.request
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -97,13 +98,28 @@ def api_source(
     )
 
 
-def fetch_bodies(urls: DataFrame, url_col: str = "url", timeout: float = DEFAULT_TIMEOUT) -> DataFrame:
-    """Fetch every URL of a DataFrame on the executors holding it; one output row per input row."""
+def fetch_bodies(
+    urls: DataFrame,
+    url_col: str = "url",
+    timeout: float = DEFAULT_TIMEOUT,
+    partitions: int | None = None,
+    concurrency: int = 8,
+) -> DataFrame:
+    """Fetch every URL of a DataFrame on the executors; one output row per input row.
+
+    The URLs are first spread round-robin over ``partitions`` tasks (default: the cluster's
+    default parallelism), so a URL table stored in a few files is still fetched by many
+    executors; within a task, ``concurrency`` requests are in flight at once. Any failed request
+    fails the task, and with it the read.
+    """
     ship_code()
+    n = partitions or urls.sparkSession.sparkContext.defaultParallelism
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            batch_urls = pdf[url_col].tolist()
-            yield pd.DataFrame({"url": batch_urls, "body": [fetch(u, timeout) for u in batch_urls]})
+        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+            for pdf in batches:
+                batch_urls = pdf[url_col].tolist()
+                bodies = list(pool.map(lambda u: fetch(u, timeout), batch_urls))
+                yield pd.DataFrame({"url": batch_urls, "body": bodies})
 
-    return urls.select(url_col).mapInPandas(fetch_batches, BODY_SCHEMA)
+    return urls.select(url_col).repartition(n).mapInPandas(fetch_batches, BODY_SCHEMA)
