@@ -43,7 +43,7 @@ from pricegap.plans import (
     validated_full_refresh,
 )
 from pricegap.session import new_workspace
-from pricegap.sources import bronze_records, parse_records, scan_table, sql_over_files, survey_bodies, unnest_envelope
+from pricegap.sources import bronze_records, distinct_responses, parse_records, scan_table, sql_over_files, survey_bodies, unnest_envelope
 from pricegap.streaming import bronze_stream_ingest, run_until_caught_up, silver_stream_dedup
 
 # The run stamp used by the ready-made refreshes, so that two runs give identical tables.
@@ -63,7 +63,7 @@ def _responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
-    return _responses(spark, folder).select("response_id", "body").dropDuplicates(["response_id"])
+    return distinct_responses(_responses(spark, folder), "response_id")
 
 
 def _sorted_gold(spark: SparkSession, path: str) -> DataFrame:

@@ -19,7 +19,14 @@ from pyspark.sql import functions as F
 from pricegap.operators.contract import validate_records
 from pricegap.operators.pricing import gold_rows, sort_by_gap
 from pricegap.operators.refine import dedup_by_key, flatten_catalog, stamp_ingestion, stamp_text
-from pricegap.sources.envelope import bronze_records, field_names, parse_records, records_to_table, survey_bodies
+from pricegap.sources.envelope import (
+    bronze_records,
+    distinct_responses,
+    field_names,
+    parse_records,
+    records_to_table,
+    survey_bodies,
+)
 from pricegap.sources.tables import overwrite_merge_schema, overwrite_table, replace_table, scan_table
 
 log = logging.getLogger("pricegap")
@@ -62,14 +69,6 @@ def _as_lake(lake: Lakehouse | str) -> Lakehouse:
     return lake if isinstance(lake, Lakehouse) else Lakehouse(lake)
 
 
-def _distinct_responses(responses: DataFrame, key: str | None) -> DataFrame:
-    """One row per response. Copies of a response share its key; Spark drops them map-side
-    before the shuffle, and only the key and body travel."""
-    cols = [c for c in (key, "body") if c and c in responses.columns]
-    slim = responses.select(*cols)
-    return slim.dropDuplicates([key]) if key and key in responses.columns else slim
-
-
 def bronze_job(
     spark: SparkSession,
     responses: DataFrame,
@@ -92,7 +91,7 @@ def bronze_job(
     n_records, fields = survey_bodies(responses)
     if n_records == 0:
         raise EmptyFeedError("the API responses hold no card record; bronze left as it was")
-    records = bronze_records(_distinct_responses(responses, response_key), fields)
+    records = bronze_records(distinct_responses(responses, response_key), fields)
     bronze = stamp_ingestion(records, stamp)
     n = replace_table(bronze, lake.bronze, lake.format)
     log.info("bronze: %d card records landed at %s", n, lake.bronze)
@@ -120,7 +119,7 @@ def validated_bronze_job(
     lake = _as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
     keep = [response_key] if response_key in responses.columns else []
-    unique = _distinct_responses(responses, response_key)
+    unique = distinct_responses(responses, response_key)
     checked = validate_records(parse_records(unique, keep=keep))
     # The quarantine write is also the check pass: while it runs, count the valid records and
     # collect their field names for bronze's schema.

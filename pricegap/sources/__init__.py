@@ -4,6 +4,7 @@ from pricegap.sources.api import api_source, fetch_bodies
 from pricegap.sources.envelope import (
     BRONZE_FIELDS,
     bronze_records,
+    distinct_responses,
     parse_records,
     record_field_names,
     records_to_table,
@@ -23,6 +24,7 @@ __all__ = [
     "BRONZE_FIELDS",
     "api_source",
     "bronze_records",
+    "distinct_responses",
     "fetch_bodies",
     "is_complete",
     "overwrite_merge_schema",
