@@ -43,7 +43,7 @@ from pricegap.plans import (
     validated_full_refresh,
 )
 from pricegap.session import new_workspace
-from pricegap.sources import bronze_records, distinct_responses, parse_records, scan_table, sql_over_files, survey_bodies, unnest_envelope
+from pricegap.sources import bronze_records, distinct_responses, parse_records, scan_table, sql_over_files, check_bodies, unnest_envelope
 from pricegap.streaming import bronze_stream_ingest, run_until_caught_up, silver_stream_dedup
 
 # The run stamp used by the ready-made refreshes, so that two runs give identical tables.
@@ -365,7 +365,7 @@ def unnest_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 def responses_to_table(spark: SparkSession, folder: str) -> DataFrame:
     """Every record of every distinct response as one table keeping every field."""
-    _, fields = survey_bodies(_responses(spark, folder))
+    _, fields = check_bodies(_responses(spark, folder))
     return bronze_records(_distinct_responses(spark, folder), fields)
 
 

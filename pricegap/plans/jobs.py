@@ -25,7 +25,7 @@ from pricegap.sources.envelope import (
     field_names,
     parse_records,
     records_to_table,
-    survey_bodies,
+    check_bodies,
 )
 from pricegap.sources.tables import overwrite_merge_schema, overwrite_table, replace_table, scan_table
 
@@ -88,7 +88,7 @@ def bronze_job(
     """
     lake = _as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
-    n_records, fields = survey_bodies(responses)
+    n_records, fields = check_bodies(responses)
     if n_records == 0:
         raise EmptyFeedError("the API responses hold no card record; bronze left as it was")
     records = bronze_records(distinct_responses(responses, response_key), fields)

@@ -8,7 +8,7 @@ from pricegap.sources.envelope import (
     parse_records,
     record_field_names,
     records_to_table,
-    survey_bodies,
+    check_bodies,
     unnest_envelope,
 )
 from pricegap.sources.tables import (
@@ -35,6 +35,6 @@ __all__ = [
     "replace_table",
     "scan_table",
     "sql_over_files",
-    "survey_bodies",
+    "check_bodies",
     "unnest_envelope",
 ]
