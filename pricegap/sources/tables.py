@@ -52,6 +52,12 @@ def stored_schema(spark: SparkSession, path: str, format: str = "parquet") -> St
         return None
 
 
+def _committed_schema(spark: SparkSession, path: str, format: str) -> StructType | None:
+    if format != "delta" and not is_complete(spark, path):
+        return None
+    return stored_schema(spark, path, format)
+
+
 def _shape(schema: StructType) -> list[tuple[str, str]]:
     # Names and types only: files written by Spark read back as nullable.
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
@@ -68,9 +74,10 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet") -> int:
     """Replace every row of the table at ``path`` with ``df``, keeping the table's schema.
 
     A write that adds, drops, renames or retypes a column is refused before anything is touched,
-    so the previous contents stay readable. Returns the number of rows written.
+    so the previous contents stay readable. Leftovers of a write that never finished are not a
+    table and are simply replaced. Returns the number of rows written.
     """
-    old = stored_schema(df.sparkSession, path, format)
+    old = _committed_schema(df.sparkSession, path, format)
     if old is not None and _shape(old) != _shape(df.schema):
         raise ValueError(
             f"schema of the write differs from the table at {path}: "
@@ -93,12 +100,13 @@ def overwrite_merge_schema(df: DataFrame, path: str, format: str = "parquet") ->
 
     The result has the table's columns in their order, then the new ones. Columns only the old
     table had are kept and are NULL in every row. A column whose type changes is refused before
-    anything is touched. Returns the number of rows written.
+    anything is touched. Leftovers of a write that never finished are replaced, not merged.
+    Returns the number of rows written.
     """
     spark = df.sparkSession
     if format == "delta":
         return write_counted(df, path, format, "overwrite", mergeSchema="true")
-    old = stored_schema(spark, path, format)
+    old = _committed_schema(spark, path, format)
     if old is None:
         return write_counted(df, path, format, "overwrite")
     new_types = {f.name: f.dataType for f in df.schema.fields}

@@ -69,3 +69,14 @@ def test_sql_over_files_binds_names(spark, workdir):
     overwrite_table(spark.range(5), path)
     assert sql_over_files(spark, "SELECT count(*) AS n FROM {t}", t=path).first().n == 5
     assert sql_over_files(spark, "SELECT sum(id) AS s FROM layer_t", layer_t=path).first().s == 10
+
+
+def test_leftovers_of_an_unfinished_write_are_replaced(spark, workdir):
+    path = os.path.join(workdir, "t")
+    overwrite_table(spark.createDataFrame([(1, "x")], "a int, b string"), path)
+    os.remove(os.path.join(path, "_SUCCESS"))
+    assert overwrite_table(spark.createDataFrame([(2.5,)], "c double"), path) == 1
+    assert [tuple(r) for r in scan_table(spark, path, require_complete=True).collect()] == [(2.5,)]
+    os.remove(os.path.join(path, "_SUCCESS"))
+    assert overwrite_merge_schema(spark.createDataFrame([(7,)], "d int"), path) == 1
+    assert scan_table(spark, path).columns == ["d"]
