@@ -128,6 +128,8 @@ def validated_bronze_job(
     watched = checked.observe(
         seen,
         F.count(F.when(valid, F.lit(1))).alias("n_valid"),
+        # Variant objects keep their keys sorted, so the set holds one entry per distinct
+        # combination of fields, not one per record.
         F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(valid, field_names(F.col("record"))))))).alias(
             "fields"
         ),
