@@ -43,7 +43,15 @@ from pricegap.plans import (
     validated_full_refresh,
 )
 from pricegap.session import new_workspace
-from pricegap.sources import bronze_records, distinct_responses, parse_records, scan_table, sql_over_files, check_bodies, unnest_envelope
+from pricegap.sources import (
+    bronze_records,
+    check_bodies,
+    distinct_responses,
+    parse_records,
+    scan_table,
+    sql_over_files,
+    unnest_envelope,
+)
 from pricegap.streaming import bronze_stream_ingest, run_until_caught_up, silver_stream_dedup
 
 # The run stamp used by the ready-made refreshes, so that two runs give identical tables.

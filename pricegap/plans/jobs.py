@@ -21,11 +21,11 @@ from pricegap.operators.pricing import gold_rows, sort_by_gap
 from pricegap.operators.refine import dedup_by_key, flatten_catalog, stamp_ingestion, stamp_text
 from pricegap.sources.envelope import (
     bronze_records,
+    check_bodies,
     distinct_responses,
     field_names,
     parse_records,
     records_to_table,
-    check_bodies,
 )
 from pricegap.sources.tables import overwrite_merge_schema, overwrite_table, replace_table, scan_table
 

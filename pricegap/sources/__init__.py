@@ -4,11 +4,12 @@ from pricegap.sources.api import api_source, fetch_bodies
 from pricegap.sources.envelope import (
     BRONZE_FIELDS,
     bronze_records,
+    check_bodies,
     distinct_responses,
+    envelope_texts,
     parse_records,
     record_field_names,
     records_to_table,
-    check_bodies,
     unnest_envelope,
 )
 from pricegap.sources.tables import (
@@ -24,7 +25,9 @@ __all__ = [
     "BRONZE_FIELDS",
     "api_source",
     "bronze_records",
+    "check_bodies",
     "distinct_responses",
+    "envelope_texts",
     "fetch_bodies",
     "is_complete",
     "overwrite_merge_schema",
@@ -35,6 +38,5 @@ __all__ = [
     "replace_table",
     "scan_table",
     "sql_over_files",
-    "check_bodies",
     "unnest_envelope",
 ]
