@@ -165,10 +165,9 @@ STAMP_BRONZE_SQL = "SELECT * REPLACE ('2026-04-01 00:00:00' AS ingested_at) FROM
 
 
 def _money_sql(expr: str) -> str:
-    return (
-        f"CASE WHEN regexp_matches(trim({expr}), '{MONEY_SQL_PATTERN}') "
-        f"THEN TRY_CAST(trim({expr}) AS DECIMAL(10,2)) END"
-    )
+    # Outer white space of any kind is dropped, as Spark's cast does.
+    bare = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"CASE WHEN regexp_matches({bare}, '{MONEY_SQL_PATTERN}') THEN TRY_CAST({bare} AS DECIMAL(10,2)) END"
 
 
 FLATTEN_BRONZE_SQL = f"""
