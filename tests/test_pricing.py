@@ -136,3 +136,18 @@ def test_raising_thresholds_never_adds_rows(spark):
         if prev is not None:
             assert ids <= prev
         prev = ids
+
+
+def test_extreme_prices_fit_without_overflow(spark):
+    rows = [(1, D("0.00"), D("99999999.99")), (2, D("-99999999.99"), D("99999999.99")), (3, D("-5.00"), D("5.00"))]
+    df = spark.createDataFrame(rows, "id int, price_cm decimal(10,2), price_tcg decimal(10,2)")
+    got = {r.id: (r.price_diff, r.price_gap_pct) for r in price_gap_pct(price_diff(df)).collect()}
+    assert got[1] == (D("99999999.99"), None)
+    assert got[2][0] == D("199999999.98") and got[2][1] == D("-200")
+    assert got[3] == (D("10.00"), D("-200"))
+
+
+def test_raising_the_screen_floor_never_adds_rows(spark):
+    gold = gold_rows(case_silver(spark))
+    sizes = [screen_opportunities(gold, min_diff=m).count() for m in (0, 5, 15, 15.01, 100, 10**9)]
+    assert sizes == sorted(sizes, reverse=True)
