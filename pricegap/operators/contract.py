@@ -80,6 +80,6 @@ def validate_records(records: DataFrame, record: str = "record") -> DataFrame:
     """Add ``valid`` and ``errors`` (empty when valid) to every record row."""
     col = F.col(record)
     if not isinstance(records.schema[record].dataType, VariantType):
-        col = F.parse_json(col)
+        col = F.try_parse_json(col)  # text that is not JSON fails every required field
     errors = contract_errors(col)
     return records.withColumn("errors", errors).withColumn("valid", F.size("errors") == 0)
