@@ -4,6 +4,7 @@
     python -m pricegap bronze --urls urls.txt --root lake/
     python -m pricegap silver --root lake/
     python -m pricegap gold --root lake/ [--min-price 1 --min-gap-pct 20]
+    python -m pricegap counts --root lake/
 
 Responses come either from landed files (``--responses``, a Parquet table with ``body`` and
 ``response_id`` columns) or straight from the catalog API (``--urls``, a text file with one URL
@@ -29,7 +30,8 @@ from pricegap.plans import (
     validated_bronze_job,
     validated_full_refresh,
 )
-from pricegap.sources import api_source
+from pricegap.operators import layer_counts
+from pricegap.sources import api_source, scan_table
 
 
 def _responses(spark: SparkSession, args):
@@ -45,7 +47,8 @@ def _responses(spark: SparkSession, args):
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="pricegap", description=__doc__.split("\n")[0])
     parser.add_argument(
-        "job", choices=["bronze", "validated-bronze", "silver", "gold", "silver-gold", "refresh", "validated-refresh"]
+        "job",
+        choices=["bronze", "validated-bronze", "silver", "gold", "silver-gold", "refresh", "validated-refresh", "counts"],
     )
     parser.add_argument("--root", required=True, help="folder holding the bronze, silver and gold layers")
     parser.add_argument("--responses", help="landed API responses (a table with body and response_id)")
@@ -74,6 +77,9 @@ def main(argv=None) -> None:
         result = silver_gold_refresh(spark, lake.bronze, lake, **thresholds)
     elif args.job == "refresh":
         result = full_refresh(spark, _responses(spark, args), lake, args.at, **thresholds)
+    elif args.job == "counts":
+        layers = {n: scan_table(spark, getattr(lake, n), lake.format) for n in ("bronze", "silver", "gold")}
+        result = {r["layer"]: r["n_rows"] for r in layer_counts(layers).collect()}
     else:
         result = validated_full_refresh(spark, _responses(spark, args), lake, args.at, **thresholds)
     print(json.dumps(result))
