@@ -49,10 +49,14 @@ class CatalogApiReader(DataSourceReader):
 
     def partitions(self):
         step = self.per_partition
-        urls, self.urls = self.urls, []
-        # Each task gets its own slice; the reader shipped with every task no longer carries
-        # the whole list.
-        return [_UrlSlice(urls[i : i + step]) for i in range(0, len(urls), step)] or [_UrlSlice([])]
+        return [_UrlSlice(self.urls[i : i + step]) for i in range(0, len(self.urls), step)] or [_UrlSlice([])]
+
+    def __getstate__(self):
+        # Each task reads its own slice from its partition; the reader shipped with every task
+        # leaves the whole list behind.
+        state = dict(self.__dict__)
+        state["urls"] = []
+        return state
 
     def read(self, partition):
         for url in partition.urls:

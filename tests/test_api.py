@@ -1,6 +1,7 @@
 """The API source, against local file URLs (no network or server is needed)."""
 
 import io
+import json
 import os
 import urllib.request
 
@@ -64,3 +65,16 @@ def test_error_status_raises(monkeypatch):
         fetch("http://catalog.invalid/page", timeout=1)
     monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: _Answer(200))
     assert fetch("http://catalog.invalid/page", timeout=1) == "{}"
+
+
+def test_reader_shipped_to_tasks_leaves_the_url_list_behind():
+    import pickle
+
+    from pricegap.sources.api import CatalogApiReader
+
+    urls = [f"file:///made-up/{i}.json" for i in range(1000)]
+    reader = CatalogApiReader({"urls": json.dumps(urls), "urls_per_partition": "10"})
+    parts = reader.partitions()
+    assert [u for p in parts for u in p.urls] == urls and len(parts) == 100
+    assert pickle.loads(pickle.dumps(reader)).urls == []
+    assert reader.partitions() == parts or [p.urls for p in reader.partitions()] == [p.urls for p in parts]
