@@ -77,4 +77,4 @@ def test_reader_shipped_to_tasks_leaves_the_url_list_behind():
     parts = reader.partitions()
     assert [u for p in parts for u in p.urls] == urls and len(parts) == 100
     assert pickle.loads(pickle.dumps(reader)).urls == []
-    assert reader.partitions() == parts or [p.urls for p in reader.partitions()] == [p.urls for p in parts]
+    assert [p.urls for p in reader.partitions()] == [p.urls for p in parts]
