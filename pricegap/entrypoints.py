@@ -24,6 +24,7 @@ from pricegap.operators import (
     preview,
     price_diff,
     price_gap_pct,
+    price_moves,
     report_columns,
     screen_opportunities,
     sort_by_gap,
@@ -170,6 +171,25 @@ def _money_sql(expr: str) -> str:
     return f"CASE WHEN regexp_matches({bare}, '{MONEY_SQL_PATTERN}') THEN TRY_CAST({bare} AS DECIMAL(10,2)) END"
 
 
+PRICE_MOVES_SQL = f"""
+WITH typed AS (
+  SELECT id, TRY_STRPTIME(ingested_at, '%Y-%m-%d %H:%M:%S') AS ts,
+         {_money_sql("card_prices[1].cardmarket_price")} AS price_cm,
+         {_money_sql("card_prices[1].tcgplayer_price")} AS price_tcg
+  FROM card_records
+), ranked AS (
+  SELECT *,
+         row_number() OVER (PARTITION BY id ORDER BY ts, price_cm NULLS FIRST, price_tcg NULLS FIRST) AS up,
+         row_number() OVER (PARTITION BY id ORDER BY ts DESC, price_cm DESC NULLS LAST, price_tcg DESC NULLS LAST) AS down,
+         count(DISTINCT ts) OVER (PARTITION BY id) AS n_runs
+  FROM typed WHERE ts IS NOT NULL
+)
+SELECT f.id, f.n_runs, f.ts AS first_run, l.ts AS last_run,
+       f.price_cm AS first_cm, l.price_cm AS last_cm, CAST(l.price_cm - f.price_cm AS DECIMAL(11,2)) AS cm_change,
+       f.price_tcg AS first_tcg, l.price_tcg AS last_tcg, CAST(l.price_tcg - f.price_tcg AS DECIMAL(11,2)) AS tcg_change
+FROM ranked f JOIN ranked l ON f.id = l.id AND f.up = 1 AND l.down = 1
+"""
+
 FLATTEN_BRONZE_SQL = f"""
 SELECT CAST(id AS INTEGER) AS id, name, type, race, archetype,
        {_money_sql("card_prices[1].cardmarket_price")} AS price_cm,
@@ -312,6 +332,11 @@ def flatten_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return flatten_catalog(read_table(spark, folder, "card_records"))
 
 
+def card_price_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Per card id of card_records, its first-quote prices at its first and last run."""
+    return price_moves(flatten_catalog(read_table(spark, folder, "card_records")))
+
+
 def dedup_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """One whole bronze row per (id, name)."""
     return dedup_by_key(read_table(spark, folder, "card_records"), ("id", "name"))

@@ -2,6 +2,7 @@
 ``DataFrame.transform``. None of them performs I/O or collects rows to the driver."""
 
 from pricegap.operators.explore import layer_counts, preview
+from pricegap.operators.history import price_moves
 from pricegap.operators.pricing import (
     filter_opportunities,
     gap_summary,
@@ -26,6 +27,7 @@ __all__ = [
     "preview",
     "price_diff",
     "price_gap_pct",
+    "price_moves",
     "report_columns",
     "screen_opportunities",
     "sort_by_gap",
