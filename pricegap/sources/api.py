@@ -46,6 +46,7 @@ class CatalogApiReader(DataSourceReader):
         self.urls = json.loads(options["urls"])
         self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
         self.per_partition = max(1, int(options.get("urls_per_partition", 1)))
+        self.concurrency = max(1, int(options.get("concurrency", 1)))
 
     def partitions(self):
         step = self.per_partition
@@ -59,8 +60,13 @@ class CatalogApiReader(DataSourceReader):
         return state
 
     def read(self, partition):
-        for url in partition.urls:
-            yield (url, fetch(url, self.timeout))
+        if self.concurrency == 1 or len(partition.urls) < 2:
+            for url in partition.urls:
+                yield (url, fetch(url, self.timeout))
+            return
+        with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
+            bodies = pool.map(lambda u: fetch(u, self.timeout), partition.urls)
+            yield from zip(partition.urls, bodies)
 
 
 class CatalogApiSource(DataSource):
@@ -81,23 +87,31 @@ def api_source(
     spark: SparkSession,
     urls: Sequence[str] | DataFrame,
     timeout: float = DEFAULT_TIMEOUT,
-    urls_per_partition: int = 1,
+    urls_per_partition: int | None = None,
+    concurrency: int = 8,
 ) -> DataFrame:
     """One row per URL (a URL listed twice gives two rows): ``url`` as given, ``body`` as served.
 
-    ``urls`` may be a list (read through the ``catalog_api`` data source, ``urls_per_partition``
-    URLs per task) or a DataFrame with a ``url`` column (fetched by :func:`fetch_bodies`).
-    Each request is bounded by ``timeout`` seconds.
+    ``urls`` may be a list (read through the ``catalog_api`` data source) or a DataFrame with a
+    ``url`` column (fetched by :func:`fetch_bodies`). A list is cut into slices of
+    ``urls_per_partition`` URLs, one task each; by default into about two slices per core of
+    the cluster, and never fewer URLs than one per task. Within a task ``concurrency``
+    requests are in flight at once, each bounded by ``timeout`` seconds.
     """
     if isinstance(urls, DataFrame):
-        return fetch_bodies(urls, timeout=timeout)
+        return fetch_bodies(urls, timeout=timeout, concurrency=concurrency)
+    urls = list(urls)
+    if urls_per_partition is None:
+        slices = 2 * spark.sparkContext.defaultParallelism
+        urls_per_partition = max(1, -(-len(urls) // slices))
     ship_code()
     spark.dataSource.register(CatalogApiSource)
     return (
         spark.read.format("catalog_api")
-        .option("urls", json.dumps(list(urls)))
+        .option("urls", json.dumps(urls))
         .option("timeout", str(timeout))
         .option("urls_per_partition", str(urls_per_partition))
+        .option("concurrency", str(concurrency))
         .load()
     )
 

@@ -78,3 +78,11 @@ def test_reader_shipped_to_tasks_leaves_the_url_list_behind():
     assert [u for p in parts for u in p.urls] == urls and len(parts) == 100
     assert pickle.loads(pickle.dumps(reader)).urls == []
     assert [p.urls for p in reader.partitions()] == [p.urls for p in parts]
+
+
+def test_many_urls_are_sliced_and_fetched_concurrently(spark, endpoints):
+    urls = endpoints * 20
+    df = api_source(spark, urls, concurrency=4)
+    assert 1 < df.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+    got = [(r.url, r.body) for r in df.collect()]
+    assert sorted(got) == sorted(zip(urls, BODIES * 20))
