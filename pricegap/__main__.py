@@ -5,6 +5,8 @@
     python -m pricegap silver --root lake/
     python -m pricegap gold --root lake/ [--min-price 1 --min-gap-pct 20]
     python -m pricegap counts --root lake/
+    python -m pricegap stream-bronze --responses landing/ --root lake/ [--once]
+    python -m pricegap stream-silver --root lake/ [--once]
 
 Responses come either from landed files (``--responses``, a Parquet table with ``body`` and
 ``response_id`` columns) or straight from the catalog API (``--urls``, a text file with one URL
@@ -32,6 +34,7 @@ from pricegap.plans import (
 )
 from pricegap.operators import layer_counts
 from pricegap.sources import api_source, scan_table
+from pricegap.streaming import bronze_stream_ingest, run_until_caught_up, silver_stream_dedup
 
 
 def _responses(spark: SparkSession, args):
@@ -48,7 +51,18 @@ def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="pricegap", description=__doc__.split("\n")[0])
     parser.add_argument(
         "job",
-        choices=["bronze", "validated-bronze", "silver", "gold", "silver-gold", "refresh", "validated-refresh", "counts"],
+        choices=[
+            "bronze",
+            "validated-bronze",
+            "silver",
+            "gold",
+            "silver-gold",
+            "refresh",
+            "validated-refresh",
+            "counts",
+            "stream-bronze",
+            "stream-silver",
+        ],
     )
     parser.add_argument("--root", required=True, help="folder holding the bronze, silver and gold layers")
     parser.add_argument("--responses", help="landed API responses (a table with body and response_id)")
@@ -58,6 +72,8 @@ def main(argv=None) -> None:
     parser.add_argument("--timeout", type=float, default=30.0)
     parser.add_argument("--min-price", type=Decimal, default=Decimal(1))
     parser.add_argument("--min-gap-pct", type=Decimal, default=Decimal(20))
+    parser.add_argument("--checkpoint", help="checkpoint folder of a stream (default: under --root)")
+    parser.add_argument("--once", action="store_true", help="stream what has landed, then stop")
     args = parser.parse_args(argv)
 
     logging.basicConfig(level=logging.INFO, format="%(asctime)s %(name)s %(message)s")
@@ -77,6 +93,17 @@ def main(argv=None) -> None:
         result = silver_gold_refresh(spark, lake.bronze, lake, **thresholds)
     elif args.job == "refresh":
         result = full_refresh(spark, _responses(spark, args), lake, args.at, **thresholds)
+    elif args.job in ("stream-bronze", "stream-silver"):
+        bronze_stream = args.job == "stream-bronze"
+        checkpoint = args.checkpoint or f"{args.root}/_checkpoints/{args.job}"
+        if bronze_stream:
+            if not args.responses:
+                raise SystemExit("stream-bronze reads landed responses: give --responses")
+            query = bronze_stream_ingest(spark, args.responses, lake.bronze, checkpoint, args.format, available_now=args.once)
+        else:
+            query = silver_stream_dedup(spark, lake.bronze, lake.silver, checkpoint, args.format, available_now=args.once)
+        run_until_caught_up(query)
+        result = {"stream": args.job, "batches": query.lastProgress["batchId"] + 1 if query.lastProgress else 0}
     elif args.job == "counts":
         layers = {n: scan_table(spark, getattr(lake, n), lake.format) for n in ("bronze", "silver", "gold")}
         result = {r["layer"]: r["n_rows"] for r in layer_counts(layers).collect()}
