@@ -1,6 +1,8 @@
 """Stamping and key deduplication."""
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pricegap.operators import dedup_by_key, stamp_ingestion
@@ -63,3 +65,21 @@ def test_dedup_over_map_columns_and_custom_order(spark):
     assert len(out) == 1 and out[0].card_prices == [{"cardmarket_price": "1.00"}]
     latest = dedup_by_key(df, order_by=[-F.col("n")]).collect()
     assert latest[0].n == 9
+
+
+names = st.sampled_from(["Amber Golem", "amber golem", "Amber Golem ", "Ämber Golem", None])
+prices = st.one_of(st.none(), st.decimals(min_value=-5, max_value=5, places=2))
+rows = st.lists(st.tuples(st.integers(1, 4), names, prices, st.sampled_from(["a", "b", None])), max_size=60)
+
+
+@settings(max_examples=5, deadline=None)
+@given(rows)
+def test_dedup_properties_on_generated_rows(spark, data):
+    df = spark.createDataFrame(data, "id bigint, name string, price decimal(10,2), v string")
+    once = dedup_by_key(df)
+    got = sorted_rows(once)
+    keys = {(r[0], r[1]) for r in data}
+    assert len(got) == len(keys) and {(r[0], r[1]) for r in got} == keys
+    assert all(r in set(map(tuple, data)) for r in got)
+    assert sorted_rows(dedup_by_key(once)) == got
+    assert sorted_rows(dedup_by_key(df.repartition(3))) == got
