@@ -160,15 +160,18 @@ def silver_job(
     silver: str,
     format: str = "parquet",
     id_type: str = "int",
+    require_complete: bool = True,
 ) -> int:
     """Refine bronze into silver: one typed row per (id, name).
 
     Flattens with :func:`pricegap.operators.flatten_catalog` (first-quote prices as
     ``decimal(10,2)``, 32-bit ids, stamp as timestamp) and keeps one whole converted row per key
     with :func:`pricegap.operators.dedup_by_key`, the same survivors on every run. Overwrites
-    silver, widening its schema; columns only the old table had stay NULL.
+    silver, widening its schema; columns only the old table had stay NULL. With
+    ``require_complete`` (the default) a bronze folder without Spark's commit marker is refused;
+    turn it off for inputs written by other tools.
     """
-    rows = scan_table(spark, bronze, format, require_complete=True)
+    rows = scan_table(spark, bronze, format, require_complete=require_complete)
     table = dedup_by_key(flatten_catalog(rows, id_type=id_type), ("id", "name"))
     n = overwrite_merge_schema(table, silver, format)
     log.info("silver: %d cards at %s", n, silver)
@@ -182,14 +185,15 @@ def gold_job(
     format: str = "parquet",
     min_price=1,
     min_gap_pct=20,
+    require_complete: bool = True,
 ) -> int:
     """Publish the price-gap opportunities of silver as the gold table.
 
     Keeps cards with ``price_cm > min_price`` whose gap exceeds ``min_gap_pct`` percent of
     ``price_cm`` (exact, before rounding), reports the seven gold columns and stores them in
-    ``price_diff`` descending order.
+    ``price_diff`` descending order. ``require_complete`` is as in :func:`silver_job`.
     """
-    rows = scan_table(spark, silver, format, require_complete=True)
+    rows = scan_table(spark, silver, format, require_complete=require_complete)
     # The global sort samples its input before shuffling it. Keeping the filtered rows, a
     # small part of silver, lets the sample and the shuffle share one scan of silver.
     kept = gold_rows(rows, min_price, min_gap_pct).persist(StorageLevel.MEMORY_AND_DISK)
