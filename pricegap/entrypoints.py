@@ -158,7 +158,8 @@ UNION ALL SELECT 'silver', count(*) FROM card_silver
 UNION ALL SELECT 'gold', count(*) FROM ({GOLD_OF_SILVER_SQL}) AS gold
 """
 
-SCAN_SILVER_SQL = "SELECT * FROM card_silver"
+# Stored instants are read back as wall-clock timestamps in UTC, as Spark hands them out.
+SCAN_SILVER_SQL = "SELECT * REPLACE (CAST(ingested_at AS TIMESTAMP) AS ingested_at) FROM card_silver"
 
 SELECT_ALL_BRONZE_SQL = "SELECT * FROM card_records"
 
@@ -228,7 +229,7 @@ FROM card_records
 """
 
 FETCH_STAMPS_SQL = """
-SELECT DISTINCT fetched_at, strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS text
+SELECT DISTINCT CAST(fetched_at AS TIMESTAMP) AS fetched_at, strftime(fetched_at, '%Y-%m-%d %H:%M:%S') AS text
 FROM feed_responses
 """
 
