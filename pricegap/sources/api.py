@@ -25,6 +25,8 @@ from pricegap._workers import ship_code
 
 BODY_SCHEMA = "url string, body string"
 DEFAULT_TIMEOUT = 30.0
+# Longest URL list carried inside the data source's options; longer lists become a DataFrame.
+OPTION_LIST_LIMIT = 10_000
 
 
 def fetch(url: str, timeout: float = DEFAULT_TIMEOUT) -> str:
@@ -89,6 +91,7 @@ def api_source(
     timeout: float = DEFAULT_TIMEOUT,
     urls_per_partition: int | None = None,
     concurrency: int = 8,
+    list_limit: int = OPTION_LIST_LIMIT,
 ) -> DataFrame:
     """One row per URL (a URL listed twice gives two rows): ``url`` as given, ``body`` as served.
 
@@ -96,11 +99,16 @@ def api_source(
     ``url`` column (fetched by :func:`fetch_bodies`). A list is cut into slices of
     ``urls_per_partition`` URLs, one task each; by default into about two slices per core of
     the cluster, and never fewer URLs than one per task. Within a task ``concurrency``
-    requests are in flight at once, each bounded by ``timeout`` seconds.
+    requests are in flight at once, each bounded by ``timeout`` seconds. A list longer than
+    ``list_limit`` is not packed into the read's options (which every planner sees) but turned
+    into a DataFrame and fetched by :func:`fetch_bodies`.
     """
     if isinstance(urls, DataFrame):
         return fetch_bodies(urls, timeout=timeout, concurrency=concurrency)
     urls = list(urls)
+    if len(urls) > list_limit:
+        frame = spark.createDataFrame([(u,) for u in urls], "url string")
+        return fetch_bodies(frame, timeout=timeout, concurrency=concurrency)
     if urls_per_partition is None:
         slices = 2 * spark.sparkContext.defaultParallelism
         urls_per_partition = max(1, -(-len(urls) // slices))

@@ -86,3 +86,9 @@ def test_many_urls_are_sliced_and_fetched_concurrently(spark, endpoints):
     assert 1 < df.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
     got = [(r.url, r.body) for r in df.collect()]
     assert sorted(got) == sorted(zip(urls, BODIES * 20))
+
+
+def test_long_url_lists_are_fetched_as_a_dataframe(spark, endpoints):
+    urls = endpoints * 4
+    df = api_source(spark, urls, list_limit=5)
+    assert sorted((r.url, r.body) for r in df.collect()) == sorted(zip(urls, BODIES * 4))
