@@ -92,3 +92,12 @@ def test_long_url_lists_are_fetched_as_a_dataframe(spark, endpoints):
     urls = endpoints * 4
     df = api_source(spark, urls, list_limit=5)
     assert sorted((r.url, r.body) for r in df.collect()) == sorted(zip(urls, BODIES * 4))
+
+
+def test_unreadable_url_in_a_url_table_fails_the_read(spark, endpoints, workdir):
+    from pricegap.sources import fetch_bodies
+
+    missing = "file://" + os.path.join(workdir, "missing.json")
+    urls = spark.createDataFrame([(u,) for u in endpoints + [missing]], "url string")
+    with pytest.raises(Exception):
+        fetch_bodies(urls, partitions=2, concurrency=2).collect()
