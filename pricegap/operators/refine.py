@@ -139,11 +139,12 @@ def dedup_by_key(
     if not rest:
         return df.select(*keys).dropDuplicates(keys)
     row = F.struct(*[F.col(f.name) for f in rest])
-    canonical = F.struct(*[_orderable(F.col(f.name), f.dataType).alias(f.name) for f in rest])
-    if order_by is None and all(_is_orderable(f.dataType) for f in rest):
-        survivor = F.min(row)
+    ranks = [c.alias(f"_k{i}") for i, c in enumerate(order_by or [])]
+    if all(_is_orderable(f.dataType) for f in rest):
+        # The row itself breaks ties, so one struct is both the ordering and the survivor.
+        survivor = F.min(F.struct(*ranks, row.alias("_row")))["_row"] if ranks else F.min(row)
     else:
-        rank = canonical if order_by is None else F.struct(*order_by, canonical)
-        survivor = F.min_by(row, rank)
+        canonical = F.struct(*[_orderable(F.col(f.name), f.dataType).alias(f.name) for f in rest])
+        survivor = F.min_by(row, F.struct(*ranks, canonical.alias("_row")))
     out = df.groupBy(*keys).agg(survivor.alias("_survivor"))
     return out.select(*[F.col(c) if c in keys else F.col("_survivor")[c].alias(c) for c in df.columns])

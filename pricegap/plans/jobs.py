@@ -161,18 +161,23 @@ def silver_job(
     format: str = "parquet",
     id_type: str = "int",
     require_complete: bool = True,
+    latest_first: bool = True,
 ) -> int:
     """Refine bronze into silver: one typed row per (id, name).
 
     Flattens with :func:`pricegap.operators.flatten_catalog` (first-quote prices as
     ``decimal(10,2)``, 32-bit ids, stamp as timestamp) and keeps one whole converted row per key
-    with :func:`pricegap.operators.dedup_by_key`, the same survivors on every run. Overwrites
+    with :func:`pricegap.operators.dedup_by_key`, the same survivors on every run. With
+    ``latest_first`` the survivor comes from the key's latest run stamp, so silver carries the
+    most recent prices a bronze holding several runs knows; rows without a valid stamp come
+    last. Overwrites
     silver, widening its schema; columns only the old table had stay NULL. With
     ``require_complete`` (the default) a bronze folder without Spark's commit marker is refused;
     turn it off for inputs written by other tools.
     """
     rows = scan_table(spark, bronze, format, require_complete=require_complete)
-    table = dedup_by_key(flatten_catalog(rows, id_type=id_type), ("id", "name"))
+    latest = [F.coalesce(-F.unix_micros("ingested_at"), F.lit(2**63 - 1))] if latest_first else None
+    table = dedup_by_key(flatten_catalog(rows, id_type=id_type), ("id", "name"), order_by=latest)
     n = overwrite_merge_schema(table, silver, format)
     log.info("silver: %d cards at %s", n, silver)
     return n

@@ -141,3 +141,19 @@ def test_failed_fetch_fails_bronze_before_replacing_it(spark, workdir):
     with pytest.raises(Exception):
         bronze_job(spark, api_source(spark, ["file://" + page, missing]), lake, at=STAMP)
     assert rows_of(spark, lake.bronze) == before
+
+
+def test_silver_keeps_the_latest_run_of_each_key(spark, workdir):
+    lake = Lakehouse(workdir)
+    bronze = data_folder("odd") + "/card_records.parquet"
+    silver_job(spark, bronze, lake.silver)
+    from pricegap.operators import flatten_catalog
+
+    latest = {}
+    for r in flatten_catalog(spark.read.parquet(bronze)).collect():
+        key = (r.id, r.name)
+        if r.ingested_at is not None and (key not in latest or r.ingested_at > latest[key]):
+            latest[key] = r.ingested_at
+    got = {(r.id, r.name): r.ingested_at for r in spark.read.parquet(lake.silver).collect()}
+    assert set(latest) <= set(got)
+    assert all(got[k] == v for k, v in latest.items())
