@@ -28,3 +28,24 @@ def test_silver_combines_duplicates_before_its_one_shuffle(spark):
     assert "EvalPython" not in p
     read_schema = p.split("ReadSchema:")[1].split("\n")[0]
     assert "desc" not in read_schema and "ebay_price" not in read_schema
+
+
+def test_bronze_drops_copies_map_side_and_parses_in_the_jvm(spark):
+    from pricegap.sources import bronze_records, distinct_responses
+
+    feed = spark.read.parquet(data_folder("sf0.01") + "/feed_responses.parquet")
+    p = plan(bronze_records(distinct_responses(feed), ["promo"]))
+    assert p.count("Exchange") == 1 and "hashpartitioning(response_id" in p
+    assert p.index("Exchange") < p.rindex("partial_first")
+    assert "EvalPython" not in p and "from_json" in p
+    read_schema = p.split("ReadSchema:")[1].split("\n")[0]
+    assert "url" not in read_schema and "fetched_at" not in read_schema
+
+
+def test_price_moves_pre_aggregates_per_run_then_per_card(spark):
+    from pricegap.operators import flatten_catalog, price_moves
+
+    records = spark.read.parquet(data_folder("sf0.01") + "/card_records.parquet")
+    p = plan(price_moves(flatten_catalog(records)))
+    assert p.count("Exchange") == 2
+    assert p.rindex("partial_min") > p.rindex("Exchange")
