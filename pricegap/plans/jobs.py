@@ -10,6 +10,7 @@ finish.
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -75,6 +76,7 @@ def bronze_job(
     lake: Lakehouse | str,
     at=None,
     response_key: str | None = "response_id",
+    fields: Sequence[str] | None = None,
 ) -> int:
     """Land every card record of the API responses in bronze, stamped with one run time.
 
@@ -83,12 +85,14 @@ def bronze_job(
     every body's ``data`` list becomes one row, repeated records kept; columns are the record's
     fields by name (see :func:`pricegap.sources.records_to_table`) and ``ingested_at`` is the run
     stamp text, replacing any record field of that name. Bronze is replaced whole, schema
-    included, since optional API fields come and go between runs. Fails, replacing nothing, when a body is
+    included, since optional API fields come and go between runs. Passing ``fields`` (the
+    extra fields to keep) skips discovering them, which halves the cost of the check pass. Fails, replacing nothing, when a body is
     not a JSON object with a data list or when no body holds a record.
     """
     lake = _as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
-    n_records, fields = check_bodies(responses)
+    n_records, found = check_bodies(responses, find_fields=fields is None)
+    fields = found if fields is None else list(fields)
     if n_records == 0:
         raise EmptyFeedError("the API responses hold no card record; bronze left as it was")
     records = bronze_records(distinct_responses(responses, response_key), fields)

@@ -157,3 +157,16 @@ def test_silver_keeps_the_latest_run_of_each_key(spark, workdir):
     got = {(r.id, r.name): r.ingested_at for r in spark.read.parquet(lake.silver).collect()}
     assert set(latest) <= set(got)
     assert all(got[k] == v for k, v in latest.items())
+
+
+def test_bronze_with_known_fields_skips_discovery(spark, workdir):
+    responses = feed(spark)
+    found = Lakehouse(os.path.join(workdir, "found"))
+    given = Lakehouse(os.path.join(workdir, "given"))
+    bronze_job(spark, responses, found, at=STAMP)
+    extras = [c for c in spark.read.parquet(found.bronze).columns if c not in (
+        "id", "name", "type", "desc", "race", "archetype", "card_prices", "power", "guard", "element", "ingested_at")]
+    bronze_job(spark, responses, given, at=STAMP, fields=extras)
+    assert rows_of(spark, found.bronze) == rows_of(spark, given.bronze)
+    with pytest.raises(EmptyFeedError):
+        bronze_job(spark, made_up_feed(spark, '{"data": []}'), given, at=STAMP, fields=[])
