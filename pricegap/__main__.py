@@ -72,6 +72,7 @@ def main(argv=None) -> None:
     parser.add_argument("--timeout", type=float, default=30.0)
     parser.add_argument("--min-price", type=Decimal, default=Decimal(1))
     parser.add_argument("--min-gap-pct", type=Decimal, default=Decimal(20))
+    parser.add_argument("--fields", help="comma-separated extra record fields to keep (default: all found)")
     parser.add_argument("--checkpoint", help="checkpoint folder of a stream (default: under --root)")
     parser.add_argument("--once", action="store_true", help="stream what has landed, then stop")
     args = parser.parse_args(argv)
@@ -80,8 +81,9 @@ def main(argv=None) -> None:
     spark = SparkSession.builder.appName(f"pricegap-{args.job}").getOrCreate()
     lake = Lakehouse(args.root, args.format)
     thresholds = {"min_price": args.min_price, "min_gap_pct": args.min_gap_pct}
+    fields = None if args.fields is None else [f for f in args.fields.split(",") if f]
     if args.job == "bronze":
-        result = {"bronze": bronze_job(spark, _responses(spark, args), lake, args.at)}
+        result = {"bronze": bronze_job(spark, _responses(spark, args), lake, args.at, fields=fields)}
     elif args.job == "validated-bronze":
         n, bad = validated_bronze_job(spark, _responses(spark, args), lake, args.at)
         result = {"bronze": n, "quarantine": bad}
@@ -92,7 +94,7 @@ def main(argv=None) -> None:
     elif args.job == "silver-gold":
         result = silver_gold_refresh(spark, lake.bronze, lake, **thresholds)
     elif args.job == "refresh":
-        result = full_refresh(spark, _responses(spark, args), lake, args.at, **thresholds)
+        result = full_refresh(spark, _responses(spark, args), lake, args.at, fields=fields, **thresholds)
     elif args.job in ("stream-bronze", "stream-silver"):
         bronze_stream = args.job == "stream-bronze"
         checkpoint = args.checkpoint or f"{args.root}/_checkpoints/{args.job}"

@@ -222,7 +222,14 @@ def silver_gold_refresh(spark: SparkSession, bronze: str, lake: Lakehouse | str,
     return counts
 
 
-def full_refresh(spark: SparkSession, responses: DataFrame, lake: Lakehouse | str, at=None, **gold_args) -> dict[str, int]:
+def full_refresh(
+    spark: SparkSession,
+    responses: DataFrame,
+    lake: Lakehouse | str,
+    at=None,
+    fields: Sequence[str] | None = None,
+    **gold_args,
+) -> dict[str, int]:
     """Rebuild bronze, silver and gold in order from the API responses.
 
     Stops at the first failed stage with its error; earlier layers are not rolled back. Every
@@ -230,7 +237,7 @@ def full_refresh(spark: SparkSession, responses: DataFrame, lake: Lakehouse | st
     three, and two runs on one input and stamp give identical tables.
     """
     lake = _as_lake(lake)
-    counts = {"bronze": bronze_job(spark, responses, lake, at)}
+    counts = {"bronze": bronze_job(spark, responses, lake, at, fields=fields)}
     counts.update(silver_gold_refresh(spark, lake.bronze, lake, **gold_args))
     return counts
 
