@@ -51,19 +51,19 @@ class Lakehouse:
 
     @property
     def bronze(self) -> str:
-        return f"{self.root}/bronze/cards"
+        return f"{self.root.rstrip('/')}/bronze/cards"
 
     @property
     def silver(self) -> str:
-        return f"{self.root}/silver/cards"
+        return f"{self.root.rstrip('/')}/silver/cards"
 
     @property
     def gold(self) -> str:
-        return f"{self.root}/gold/arbitrage_opportunities"
+        return f"{self.root.rstrip('/')}/gold/arbitrage_opportunities"
 
     @property
     def quarantine(self) -> str:
-        return f"{self.root}/quarantine/cards"
+        return f"{self.root.rstrip('/')}/quarantine/cards"
 
 
 def _as_lake(lake: Lakehouse | str) -> Lakehouse:
