@@ -5,6 +5,11 @@ overwrite, and returns the number of rows it wrote, counted during the write. Jo
 API responses check every body first, in a pass that writes nothing, so a bad or empty feed
 fails before the bronze table is touched. A job never reads a layer whose last write did not
 finish.
+
+What a failure leaves behind: an error raised while Spark computes the stages before the write
+(a shuffle's map side) leaves the old layer as it was; an error while the final stage writes
+leaves the layer without its commit marker, so later jobs refuse it until a rerun replaces it.
+Either way, running the refresh again rebuilds every layer from the responses.
 """
 
 from __future__ import annotations
