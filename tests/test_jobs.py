@@ -170,3 +170,12 @@ def test_bronze_with_known_fields_skips_discovery(spark, workdir):
     assert rows_of(spark, found.bronze) == rows_of(spark, given.bronze)
     with pytest.raises(EmptyFeedError):
         bronze_job(spark, made_up_feed(spark, '{"data": []}'), given, at=STAMP, fields=[])
+
+
+def test_known_fields_still_fail_on_a_bad_body(spark, workdir):
+    lake = Lakehouse(workdir)
+    bronze_job(spark, made_up_feed(spark, '{"data": [{"id": 1, "name": "A"}]}'), lake, at=STAMP, fields=[])
+    before = rows_of(spark, lake.bronze)
+    with pytest.raises(Exception, match="data list"):
+        bronze_job(spark, made_up_feed(spark, '{"data": [{"id": 2}]}', "[1, 2]"), lake, at=STAMP, fields=[])
+    assert rows_of(spark, lake.bronze) == before
