@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A word is a run of anything but ASCII white space.
@@ -36,3 +36,11 @@ def count_characters(text: Column, characters: str) -> Column:
     """How often any of these characters occurs in the text."""
     lost = [F.length(text) - F.length(F.replace(text, F.lit(c), F.lit(""))) for c in characters]
     return reduce(lambda a, b: a + b, lost)
+
+
+def broadcast_if_small(rows: DataFrame, max_rows: int = 500_000) -> DataFrame:
+    """``rows``, marked for broadcast if there are at most ``max_rows``; otherwise left to shuffle.
+
+    ``rows`` should be cheap to compute, or checkpointed, and hold narrow columns.
+    """
+    return F.broadcast(rows) if rows.limit(max_rows + 1).count() <= max_rows else rows
