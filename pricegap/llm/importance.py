@@ -11,57 +11,51 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm.ngram_ratio import bucket, log_ratios, trusted_ids
+from pricegap.llm.ngram_ratio import bucket, bucket_counts, log_ratio, log_ratios, trusted_ids
 from pricegap.llm.text import let, text_of, words
 from pricegap.session import shared_dir
 
 N_BUCKETS = 1 << 20
 
 
-def _repeats(w: Column) -> Column:
-    """For each word whether it equals one of the two before it."""
-    return F.transform(
-        w,
-        lambda x, i: F.coalesce(x == F.get(w, i - 1), F.lit(False)) | F.coalesce(x == F.get(w, i - 2), F.lit(False)),
-    )
-
-
 def _lower_words(text: Column) -> Column:
     return words(F.lower(text))
 
 
+def _following(w: Column) -> Column:
+    return F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0)))
+
+
 def log_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``log_weight``, the text's log importance weight.
 
-    Texts are seen in two ways: which words they hold, hashed into 2^20 buckets, and how often a
-    word comes again at once. Each way has its own pair of models; the lower weight counts, so a
-    text must look trusted in both. Empty and null texts weigh 0.
+    Texts are seen in two ways: which words they hold, hashed into 2^20 buckets, and how often the
+    next word is the same again. Each way has its own pair of models; the lower weight counts, so
+    a text must look trusted in both. Empty and null texts weigh 0.
     """
     rows = docs.select(F.col(id_col).alias("trusted_id"), _lower_words(text_of(text_col)).alias("w"))
     rows = rows.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "trusted_id", "left")
-    word_ratios = log_ratios(
-        rows.select("trusted", F.explode("w").alias("x")).select(
-            "trusted", bucket(F.xxhash64("x"), N_BUCKETS).alias("bucket")
-        ),
-        N_BUCKETS,
-    )
-    repeat_ratios = log_ratios(
-        rows.select("trusted", F.explode(let(F.col("w"), _repeats)).alias("x")).select(
-            "trusted", F.col("x").cast("int").alias("bucket")
-        ),
-        2,
+    pairs = F.arrays_zip(F.col("w").alias("a"), _following(F.col("w")).alias("b"))
+    seen = rows.select("trusted", F.explode(pairs).alias("x")).select(
+        "trusted", bucket(F.xxhash64("x.a"), N_BUCKETS).alias("bucket"), (F.col("x.a") == F.col("x.b")).alias("again")
     )
+    again, trusted_again = F.count_if("again"), F.count_if(F.col("again") & F.col("trusted").isNotNull())
+    counts = bucket_counts(seen, again.alias("again"), trusted_again.alias("trusted_again"))
+    word_ratios = log_ratios(counts, N_BUCKETS)
+
+    n = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns[1:]]).first()
+    share = n.n_trusted / max(n.n_all, 1)
+    if_again = log_ratio(F.lit(n.trusted_again), F.lit(n.again), share)
+    if_new = log_ratio(F.lit(n.n_trusted - n.trusted_again), F.lit(n.n_all - n.again), share)
 
     def weight(w: Column) -> Column:
-        by_word = F.aggregate(
-            w, F.lit(0.0), lambda t, x: t + F.get("word_ratios", bucket(F.xxhash64(x), N_BUCKETS))
-        )
-        n_repeats = F.size(F.filter(_repeats(w), lambda x: x))
-        by_repeats = n_repeats * F.get("repeat_ratios", F.lit(1)) + (F.size(w) - n_repeats) * F.get("repeat_ratios", F.lit(0))
-        return F.least(by_word, by_repeats)
-
-    weighed = docs.withColumns({"word_ratios": word_ratios, "repeat_ratios": repeat_ratios})
-    return weighed.withColumn("log_weight", let(_lower_words(text_of(text_col)), weight)).drop("word_ratios", "repeat_ratios")
+        by_word = F.aggregate(w, F.lit(0.0), lambda t, x: t + F.get("word_ratios", bucket(F.xxhash64(x), N_BUCKETS)))
+        same = F.zip_with(w, _following(w), lambda a, b: F.coalesce(a == b, F.lit(False)))
+        n_again = F.size(w) - F.size(F.array_remove(same, True))
+        return F.least(by_word, n_again * if_again + (F.size(w) - n_again) * if_new)
+
+    weighed = docs.withColumn("word_ratios", word_ratios)
+    return weighed.withColumn("log_weight", let(_lower_words(text_of(text_col)), weight)).drop("word_ratios")
 
 
 def gumbel_noise(*columns: Column, seed: int) -> Column:

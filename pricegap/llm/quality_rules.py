@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm.ngram_ratio import bucket, log_ratios, trusted_ids
+from pricegap.llm.ngram_ratio import bucket, bucket_counts, log_ratios, trusted_ids
 from pricegap.llm.text import WORD, count_characters, let, text_of, words
 
 N_BUCKETS = 1 << 14
@@ -113,7 +113,7 @@ def quality_rules(
     no trusted text every ratio is 0. An empty table gives an empty result. Other columns of
     ``docs`` are neither read nor returned, so their names don't matter.
     """
-    ratios = log_ratios(_corpus_ngrams(docs, trusted, id_col, text_col), N_BUCKETS)
+    ratios = log_ratios(bucket_counts(_corpus_ngrams(docs, trusted, id_col, text_col)), N_BUCKETS)
     rows = docs.select(F.col(id_col).alias("id"), text_of(text_col).alias("text")).withColumn("ratios", ratios)
     measured = rows.select("id", _measures(F.col("text"), F.col("ratios")).alias("m")).select("id", "m.*")
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_pct * F.col("n_words"))
