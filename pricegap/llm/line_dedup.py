@@ -74,14 +74,16 @@ def remove_repeated_passages(
     equal ids count as one document: each keeps its text. An empty table gives an empty result. An
     input column named ``n_removed_lines`` is replaced.
     """
-    shared_dir(docs.sparkSession)
-    columns = [c for c in docs.columns if c != "n_removed_lines"]
+    others = [c for c in docs.columns if c not in (id_col, text_col, "n_removed_lines")]
     keyed = docs.select(
-        F.col(id_col).alias("key_id"), F.xxhash64(text_of(text_col)).alias("key_text"), F.struct(*columns).alias("row"),
-        text_of(text_col).alias("body"),
+        F.col(id_col).alias("key_id"),
+        F.xxhash64(text_of(text_col)).alias("key_text"),
+        F.col(text_col).cast("string").alias("body"),
+        *([F.struct(*others).alias("others")] if others else []),
     )
+    lines = split_lines(text_of("body"))
     key = ["key_id", "key_text"]
-    chunks = keyed.select(*key, F.explode(let(split_lines(F.col("body")), _chunks)).alias("chunk"))
+    chunks = keyed.select(*key, F.explode(let(lines, _chunks)).alias("chunk"))
     repeated = chunks.groupBy(F.col("chunk.hash").alias("hash")).count().where("count > 1").select("hash")
     candidates = chunks.join(repeated, F.col("chunk.hash") == F.col("hash"), "left_semi")
     candidates = candidates.groupBy(*key).agg(F.collect_set(F.struct("chunk.start", "chunk.length")).alias("chunks"))
@@ -90,10 +92,12 @@ def remove_repeated_passages(
         return a["key_id"].eqNullSafe(b["key_id"]) & (a["key_text"] == b["key_text"])
 
     found = keyed.join(candidates, same(keyed, candidates), "left").select(keyed["*"], "chunks")
-    pieces = let(split_lines(F.col("body")), lambda x: F.transform("chunks", lambda c: F.struct(c["start"].alias("start"), _piece(x, c).alias("piece"))))
+    pieces = let(
+        lines, lambda x: F.transform("chunks", lambda c: F.struct(c["start"].alias("start"), _piece(x, c).alias("piece")))
+    )
     texts = found.where("chunks IS NOT NULL").select(*key, F.explode(pieces).alias("p")).where(F.length("p.piece") >= min_chars)
     place = F.struct("key_id", "key_text", "p.start")
-    by_text = texts.groupBy("p.piece").agg(F.min(place).alias("first"), (F.min(place) != F.max(place)).alias("twice"))
+    by_text = texts.groupBy("p.piece").agg(F.min(place).alias("first"))
     stays = by_text.groupBy("first.key_id", "first.key_text").agg(F.collect_set("first.start").alias("stays"))
 
     joined = found.join(stays, same(found, stays), "left").select(found["*"], "stays")
@@ -109,13 +113,13 @@ def remove_repeated_passages(
         text = F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "")
         return F.struct(text.alias("text"), F.size(places).alias("n"))
 
-    cut = F.when(F.col("chunks").isNotNull(), let(split_lines(F.col("body")), without_repeats))
-    result = joined.select("row", cut.alias("cut"))
-    text = F.when(F.coalesce("cut.n", F.lit(0)) > 0, F.col("cut.text")).otherwise(F.col("row")[text_col])
-    return result.select(
-        *[text.alias(c) if c == text_col else F.col("row")[c].alias(c) for c in columns],
-        F.coalesce("cut.n", F.lit(0)).alias("n_removed_lines"),
-    )
+    cut = F.when(F.col("chunks").isNotNull(), let(lines, without_repeats))
+    result = joined.withColumn("cut", cut)
+    n_removed = F.coalesce("cut.n", F.lit(0))
+    columns = {c: F.col("others")[c] for c in others}
+    columns |= {id_col: F.col("key_id"), text_col: F.when(n_removed > 0, F.col("cut.text")).otherwise(F.col("body"))}
+    order = [c for c in docs.columns if c != "n_removed_lines"]
+    return result.select(*[columns[c].alias(c) for c in order], n_removed.alias("n_removed_lines"))
 
 
 def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
