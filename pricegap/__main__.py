@@ -27,6 +27,7 @@ from pricegap.plans import (
     bronze_job,
     full_refresh,
     gold_job,
+    land_responses,
     silver_gold_refresh,
     silver_job,
     validated_bronze_job,
@@ -52,6 +53,7 @@ def main(argv=None) -> None:
     parser.add_argument(
         "job",
         choices=[
+            "land",
             "bronze",
             "validated-bronze",
             "silver",
@@ -82,7 +84,9 @@ def main(argv=None) -> None:
     lake = Lakehouse(args.root, args.format)
     thresholds = {"min_price": args.min_price, "min_gap_pct": args.min_gap_pct}
     fields = None if args.fields is None else [f for f in args.fields.split(",") if f]
-    if args.job == "bronze":
+    if args.job == "land":
+        result = {"responses": land_responses(spark, _responses(spark, args), lake)}
+    elif args.job == "bronze":
         result = {"bronze": bronze_job(spark, _responses(spark, args), lake, args.at, fields=fields)}
     elif args.job == "validated-bronze":
         n, bad = validated_bronze_job(spark, _responses(spark, args), lake, args.at)

@@ -21,6 +21,7 @@ from pricegap.operators import (
     gap_summary,
     gold_rows,
     layer_counts,
+    opportunity_periods,
     preview,
     price_diff,
     price_gap_pct,
@@ -179,11 +180,11 @@ WITH typed AS (
          {_money_sql("card_prices[1].tcgplayer_price")} AS price_tcg
   FROM card_records
 ), ranked AS (
-  SELECT *,
-         row_number() OVER (PARTITION BY id ORDER BY ts, price_cm NULLS FIRST, price_tcg NULLS FIRST) AS up,
-         row_number() OVER (PARTITION BY id ORDER BY ts DESC, price_cm DESC NULLS LAST, price_tcg DESC NULLS LAST) AS down,
-         count(DISTINCT ts) OVER (PARTITION BY id) AS n_runs
-  FROM typed WHERE ts IS NOT NULL
+  SELECT id, ts, min(price_cm) AS price_cm, min(price_tcg) AS price_tcg,
+         row_number() OVER (PARTITION BY id ORDER BY ts) AS up,
+         row_number() OVER (PARTITION BY id ORDER BY ts DESC) AS down,
+         count(*) OVER (PARTITION BY id) AS n_runs
+  FROM typed WHERE ts IS NOT NULL GROUP BY id, ts
 )
 SELECT f.id, f.n_runs, f.ts AS first_run, l.ts AS last_run,
        f.price_cm AS first_cm, l.price_cm AS last_cm, CAST(l.price_cm - f.price_cm AS DECIMAL(11,2)) AS cm_change,
@@ -338,6 +339,17 @@ def card_price_moves(spark: SparkSession, folder: str) -> DataFrame:
     return price_moves(flatten_catalog(read_table(spark, folder, "card_records")))
 
 
+def landed_opportunity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When each card of card_landings was a price-gap opportunity, by the run that landed it."""
+    quote = first_quote("card_prices")
+    typed = read_table(spark, folder, "card_landings").select(
+        "id", "landing_id", "run_at",
+        to_money(quote_field(quote, "cardmarket_price")).alias("price_cm"),
+        to_money(quote_field(quote, "tcgplayer_price")).alias("price_tcg"),
+    )
+    return opportunity_periods(typed)
+
+
 def dedup_bronze(spark: SparkSession, folder: str) -> DataFrame:
     """One whole bronze row per (id, name)."""
     return dedup_by_key(read_table(spark, folder, "card_records"), ("id", "name"))

@@ -60,14 +60,12 @@ def contract_errors(record: Column) -> Column:
 
     def quote_errors(q: Column, i: Column) -> Column:
         prefix = F.concat(F.lit("card_prices."), i.cast("string"))
-        q_object = _is_object(q)
-        per_market = F.array(
+        return F.array(
             *[
                 _fails(F.coalesce(_kind(q, m) != "STRING", F.lit(True)), F.concat(prefix, F.lit("." + m)))
                 for m in MARKETS
             ]
         )
-        return F.when(q_object, per_market).otherwise(F.array(prefix))
 
     quote_paths = F.flatten(F.transform(quotes, quote_errors))
     all_paths = F.concat(F.array(*checks), quote_paths)

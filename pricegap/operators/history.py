@@ -2,26 +2,31 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pricegap.functions import abs_diff, percent_of
+
 
 def price_moves(typed: DataFrame, key: str = "id") -> DataFrame:
     """Per card, its prices at the first and the last ingestion run it appears in.
 
     ``typed`` holds records converted to silver's columns (``price_cm``, ``price_tcg``,
     ``ingested_at`` as a timestamp), every run kept. Rows without a valid run stamp are left
-    out. Within one run the row with the smallest prices counts at the first run and the one
-    with the largest at the last, so the result does not depend on row order. Changes are
-    ``last - first``, exact, NULL when either price is NULL.
+    out. A run's price in a market is the card's lowest there, so a card that was seen in one run
+    only never moves, and row order does not matter. Changes are ``last - first``, exact, NULL
+    when either price is NULL.
 
-    Everything is a min, max or count per card, combined map-side: a card that holds a third
-    of all records still leaves each task as one row.
+    Both groupings combine map-side: a card that holds a third of all records leaves each task as
+    one row per run.
     """
     stamped = typed.where(F.col("ingested_at").isNotNull())
+    per_run = stamped.groupBy(key, "ingested_at").agg(
+        F.min("price_cm").alias("price_cm"), F.min("price_tcg").alias("price_tcg")
+    )
     run = F.struct("ingested_at", "price_cm", "price_tcg")
-    per_card = stamped.groupBy(key).agg(
-        F.countDistinct("ingested_at").alias("n_runs"),
+    per_card = per_run.groupBy(key).agg(
+        F.count(F.lit(1)).alias("n_runs"),
         F.min(run).alias("_first"),
         F.max(run).alias("_last"),
     )
@@ -37,3 +42,29 @@ def price_moves(typed: DataFrame, key: str = "id") -> DataFrame:
         F.col("_last.price_tcg").alias("last_tcg"),
         (F.col("_last.price_tcg") - F.col("_first.price_tcg")).alias("tcg_change"),
     )
+
+
+def opportunity_periods(typed: DataFrame, min_price=1, min_gap_pct=20) -> DataFrame:
+    """``id, opened_at, closed_at, max_price_diff`` of each unbroken time a card was an opportunity.
+
+    ``typed`` holds landed records with silver's prices, ``landing_id`` and ``run_at``; rows that
+    share a landing_id are one record. A card's prices in a run are those of its latest record
+    there. A period opens with the first run whose prices pass the gold filter and closes with the
+    card's next run whose prices don't; ``closed_at`` is NULL while there is none.
+
+    The latest record is a max per card and run, combined map-side, so the windows see at most one
+    row per card and run.
+    """
+    latest = F.max_by(F.struct("price_cm", "price_tcg"), "landing_id")
+    runs = typed.groupBy("id", "run_at").agg(latest.alias("p")).select("id", "run_at", "p.*")
+    gap = abs_diff("price_cm", "price_tcg")
+    passes = (F.col("price_cm") > F.lit(min_price)) & (percent_of(gap, "price_cm") > F.lit(min_gap_pct))
+    runs = runs.select("id", "run_at", gap.alias("gap"), F.coalesce(passes, F.lit(False)).alias("passes"))
+    by_run = Window.partitionBy("id").orderBy("run_at")
+    fails_at = F.when(~F.col("passes"), F.col("run_at"))
+    placed = runs.withColumn("n_failed", F.count(fails_at).over(by_run)).withColumn(
+        "closed_at", F.min(fails_at).over(by_run.rowsBetween(1, Window.unboundedFollowing))
+    )
+    return placed.where("passes").groupBy("id", "n_failed", "closed_at").agg(
+        F.min("run_at").alias("opened_at"), F.max("gap").alias("max_price_diff")
+    ).select("id", "opened_at", "closed_at", "max_price_diff")

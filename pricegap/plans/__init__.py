@@ -6,6 +6,7 @@ from pricegap.plans.jobs import (
     bronze_job,
     full_refresh,
     gold_job,
+    land_responses,
     silver_gold_refresh,
     silver_job,
     validated_bronze_job,
@@ -18,6 +19,7 @@ __all__ = [
     "bronze_job",
     "full_refresh",
     "gold_job",
+    "land_responses",
     "silver_gold_refresh",
     "silver_job",
     "validated_bronze_job",

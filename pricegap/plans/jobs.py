@@ -15,7 +15,9 @@ Either way, running the refresh again rebuilds every layer from the responses.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -33,16 +35,11 @@ from pricegap.sources.envelope import (
     parse_records,
     records_to_table,
 )
-from pricegap.sources.tables import overwrite_merge_schema, overwrite_table, replace_table, scan_table
+from pricegap.sources.tables import delete_folder, overwrite_merge_schema, overwrite_table, replace_table, scan_table
 
 log = logging.getLogger("pricegap")
 
 
-# Most quarantined (response, position) keys an anti join may broadcast: 12 bytes of key each,
-# so the broadcast stays within tens of megabytes.
-BROADCAST_KEY_ROWS = 2_000_000
-
-
 class EmptyFeedError(RuntimeError):
     """The responses hold no record (or no valid record) to land."""
 
@@ -54,6 +51,10 @@ class Lakehouse:
     root: str
     format: str = "parquet"
 
+    @property
+    def responses(self) -> str:
+        return f"{self.root.rstrip('/')}/landed/responses"
+
     @property
     def bronze(self) -> str:
         return f"{self.root.rstrip('/')}/bronze/cards"
@@ -75,6 +76,42 @@ def _as_lake(lake: Lakehouse | str) -> Lakehouse:
     return lake if isinstance(lake, Lakehouse) else Lakehouse(lake)
 
 
+@contextmanager
+def stored(responses: DataFrame, lake: Lakehouse) -> Iterator[DataFrame]:
+    """The responses as stored rows, so that a job can check them and then read the same again.
+
+    Rows that come from files are used as they are. Others, such as answers still to be fetched,
+    are computed once into a new folder of the lake, which goes when the job is done.
+    """
+    if responses.inputFiles():
+        yield responses
+        return
+    spark = responses.sparkSession
+    path = f"{lake.root.rstrip('/')}/_landing/{uuid.uuid4().hex}"
+    responses.write.parquet(path)
+    try:
+        yield spark.read.parquet(path)
+    finally:
+        delete_folder(spark, path)
+
+
+def land_responses(spark: SparkSession, answers: DataFrame, lake: Lakehouse | str) -> int:
+    """Fetch each answer once and store all as the lake's table of landed responses.
+
+    ``answers`` has ``url`` and ``body``, as :func:`pricegap.sources.api_source` gives them. The
+    table adds ``response_id``, unique in it, and ``fetched_at``. Answers are stored apart and
+    checked before the last run's table is replaced, so one that fails or is not a JSON object
+    with a data list leaves that table, and bronze, as they were. Returns the number of responses.
+    """
+    lake = _as_lake(lake)
+    rows = answers.select(
+        F.monotonically_increasing_id().alias("response_id"), "url", F.current_timestamp().alias("fetched_at"), "body"
+    )
+    with stored(rows, lake) as landed:
+        check_bodies(landed, find_fields=False)
+        return replace_table(landed, lake.responses, lake.format)
+
+
 def bronze_job(
     spark: SparkSession,
     responses: DataFrame,
@@ -92,9 +129,15 @@ def bronze_job(
     stamp text, replacing any record field of that name. Bronze is replaced whole, schema
     included, since optional API fields come and go between runs. Passing ``fields`` (the
     extra fields to keep) skips discovering them, which halves the cost of the check pass. Fails, replacing nothing, when a body is
-    not a JSON object with a data list or when no body holds a record.
+    not a JSON object with a data list or when no body holds a record. Responses that are not
+    stored yet are fetched once, by :func:`stored`.
     """
     lake = _as_lake(lake)
+    with stored(responses, lake) as landed:
+        return _bronze_of_stored(spark, landed, lake, at, response_key, fields)
+
+
+def _bronze_of_stored(spark, responses, lake, at, response_key, fields) -> int:
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
     n_records, found = check_bodies(responses, find_fields=fields is None)
     fields = found if fields is None else list(fields)
@@ -122,10 +165,14 @@ def validated_bronze_job(
 
     The bodies are parsed twice. The first pass reads them as VARIANT, checks every record and
     writes the quarantine. The second reads them on the fast typed path and drops the
-    quarantined (response, position) keys with an anti join, which broadcasts the keys only
-    when the quarantine's row count, known from its write, is small enough.
+    quarantined (response, position) keys with an anti join.
     """
     lake = _as_lake(lake)
+    with stored(responses, lake) as landed:
+        return _valid_bronze_of_stored(spark, landed, lake, at, response_key)
+
+
+def _valid_bronze_of_stored(spark, responses, lake, at, response_key) -> tuple[int, int]:
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
     keep = [response_key] if response_key in responses.columns else []
     unique = distinct_responses(responses, response_key)
@@ -151,8 +198,6 @@ def validated_bronze_job(
     fields = list(metrics["fields"] or [])
     if keep:
         bad = scan_table(spark, lake.quarantine, lake.format, require_complete=True).select(*keep, "position")
-        if n_bad <= BROADCAST_KEY_ROWS:
-            bad = F.broadcast(bad)
         typed = bronze_records(unique, fields, keep=keep, with_position=True)
         records = typed.join(bad, [*keep, "position"], "left_anti").drop(*keep, "position")
     else:

@@ -7,12 +7,16 @@ last write finished (:func:`is_complete`).
 
 from __future__ import annotations
 
+from urllib.parse import urlsplit
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 SUCCESS_MARKER = "_SUCCESS"
+# A stream's file sink lists its committed files here instead, and readers then see only those.
+STREAM_LOG = "_spark_metadata"
 
 
 def _status(spark: SparkSession, path: str):
@@ -24,14 +28,15 @@ def _status(spark: SparkSession, path: str):
         return False, False, False
     if fs.getFileStatus(hpath).isFile():
         return True, True, False
-    return True, False, fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, SUCCESS_MARKER))
+    return True, False, any(fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, m)) for m in (SUCCESS_MARKER, STREAM_LOG))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
     """True when ``path`` is a single file, or a folder whose last write committed.
 
     Spark's file committer leaves a ``_SUCCESS`` marker only after every task of a write has
-    committed, so a folder without it is a half-written or emptied table.
+    committed, so a folder without it is a half-written or emptied table. A stream's output has
+    its own log of committed files.
     """
     exists, single_file, committed = _status(spark, path)
     return exists and (single_file or committed)
@@ -63,8 +68,36 @@ def _shape(schema: StructType) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def hides_batch_rows(spark: SparkSession, path: str) -> bool:
+    """True when a stream into ``path`` would hide what is there: files that no stream's log lists."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath) or fs.exists(jvm.org.apache.hadoop.fs.Path(hpath, STREAM_LOG)):
+        return False
+    return len(fs.listStatus(hpath)) > 0
+
+
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job made itself."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
+def _refuse_own_input(df: DataFrame, path: str) -> None:
+    """An overwrite deletes the old files first, so rows still to be read from them would be lost."""
+    spark = df.sparkSession
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    target = fs.makeQualified(hpath).toUri().getPath().rstrip("/")
+    if any(urlsplit(f).path.startswith(f"{target}/") or urlsplit(f).path == target for f in df.inputFiles()):
+        raise ValueError(f"the rows to write are read from {path} itself; write them elsewhere first")
+
+
 def write_counted(df: DataFrame, path: str, format: str = "parquet", mode: str = "overwrite", **options) -> int:
     """Write ``df`` and return the number of rows written, counted during the write itself."""
+    if mode == "overwrite" and format != "delta":
+        _refuse_own_input(df, path)
     obs = Observation()
     df.observe(obs, F.count(F.lit(1)).alias("n_rows")).write.format(format).mode(mode).options(**options).save(path)
     return int(obs.get["n_rows"])
@@ -92,7 +125,7 @@ def replace_table(df: DataFrame, path: str, format: str = "parquet") -> int:
     For layers whose schema is found from the data on every run, such as bronze, where the API
     may add or drop optional fields between runs. Returns the number of rows written.
     """
-    return write_counted(df, path, format, "overwrite")
+    return write_counted(df, path, format, "overwrite", **({"overwriteSchema": "true"} if format == "delta" else {}))
 
 
 def overwrite_merge_schema(df: DataFrame, path: str, format: str = "parquet") -> int:

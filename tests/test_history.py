@@ -3,7 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from pricegap.operators import price_moves
+from pricegap.operators import opportunity_periods, price_moves
 
 
 def test_first_and_last_run_with_ties_and_missing_stamps(spark):
@@ -16,6 +16,7 @@ def test_first_and_last_run_with_ties_and_missing_stamps(spark):
         (1, "A ", D("2.00"), D("1.00"), t3),
         (1, "A", D("9.99"), D("9.99"), None),
         (2, "B", None, D("5.00"), t2),
+        (2, "B", None, D("7.00"), t2),
     ]
     df = spark.createDataFrame(
         rows, "id int, name string, price_cm decimal(10,2), price_tcg decimal(10,2), ingested_at timestamp"
@@ -23,9 +24,26 @@ def test_first_and_last_run_with_ties_and_missing_stamps(spark):
     got = {r.id: r for r in price_moves(df).collect()}
     one = got[1]
     assert (one.n_runs, one.first_run, one.last_run) == (3, t1, t3)
-    # Within the first run the smallest prices count, within the last the largest.
+    # The lowest price of each market counts in either run.
     assert (one.first_cm, one.first_tcg) == (D("0.90"), D("2.50"))
-    assert (one.last_cm, one.last_tcg) == (D("3.00"), D("4.00"))
-    assert (one.cm_change, one.tcg_change) == (D("2.10"), D("1.50"))
+    assert (one.last_cm, one.last_tcg) == (D("2.00"), D("1.00"))
+    assert (one.cm_change, one.tcg_change) == (D("1.10"), D("-1.50"))
     two = got[2]
     assert two.n_runs == 1 and two.first_cm is None and two.cm_change is None and two.tcg_change == D("0.00")
+
+
+def test_opportunity_periods_open_and_close(spark):
+    runs = [dt.datetime(2026, 1, d) for d in (5, 12, 19, 26)]
+    prices = {"pass": (D("10.00"), D("15.00")), "more": (D("10.00"), D("3.00")), "fail": (D("10.00"), D("11.00")), "null": (None, D("9.00"))}
+    cards = {1: ["pass", "more", "fail", "pass"], 2: ["null", None, "pass", None], 3: ["fail"] * 4, 4: ["pass", None, "pass", "null"]}
+    rows = [(c, 10 * c + k, runs[k], *prices[p]) for c, ps in cards.items() for k, p in enumerate(ps) if p]
+    # An older record of the same run must not count, and copies are one record.
+    rows += [(3, 1, runs[0], *prices["pass"]), rows[0], rows[0]]
+    df = spark.createDataFrame(rows, "id long, landing_id long, run_at timestamp, price_cm decimal(10,2), price_tcg decimal(10,2)")
+    got = sorted((r.id, r.opened_at, r.closed_at, r.max_price_diff) for r in opportunity_periods(df).collect())
+    assert got == [
+        (1, runs[0], runs[2], D("7.00")),
+        (1, runs[3], None, D("5.00")),
+        (2, runs[2], None, D("5.00")),
+        (4, runs[0], runs[3], D("5.00")),
+    ]
