@@ -34,6 +34,7 @@ from pricegap.operators import (
     with_gap_metrics,
 )
 from pricegap.operators.contract import validate_records
+from pricegap.operators.refine import SILVER_MARKETS
 from pricegap.plans import (
     Lakehouse,
     bronze_job,
@@ -341,13 +342,10 @@ def card_price_moves(spark: SparkSession, folder: str) -> DataFrame:
 
 def landed_opportunity_periods(spark: SparkSession, folder: str) -> DataFrame:
     """When each card of card_landings was a price-gap opportunity, by the run that landed it."""
-    quote = first_quote("card_prices")
-    typed = read_table(spark, folder, "card_landings").select(
-        "id", "landing_id", "run_at",
-        to_money(quote_field(quote, "cardmarket_price")).alias("price_cm"),
-        to_money(quote_field(quote, "tcgplayer_price")).alias("price_tcg"),
-    )
-    return opportunity_periods(typed)
+    landings = read_table(spark, folder, "card_landings")
+    quote, quote_type = first_quote("card_prices"), landings.schema["card_prices"].dataType.elementType
+    prices = [to_money(quote_field(quote, key, quote_type)).alias(name) for name, key in SILVER_MARKETS]
+    return opportunity_periods(landings.select("id", "landing_id", "run_at", *prices))
 
 
 def dedup_bronze(spark: SparkSession, folder: str) -> DataFrame:
