@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm.text import let, text_of
+from pricegap.llm.text import broadcast_if_small, let, text_of
 from pricegap.session import shared_dir
 
 LINE_ENDS = ("\n", ". ", "! ", "? ")
@@ -85,6 +85,8 @@ def remove_repeated_passages(
     key = ["key_id", "key_text"]
     chunks = keyed.select(*key, F.explode(let(lines, _chunks)).alias("chunk"))
     repeated = chunks.groupBy(F.col("chunk.hash").alias("hash")).count().where("count > 1").select("hash")
+    # Checkpointed, the hashes are a plain input of the join, so Spark can split a very common one.
+    repeated = broadcast_if_small(repeated.checkpoint())
     candidates = chunks.join(repeated, F.col("chunk.hash") == F.col("hash"), "left_semi")
     candidates = candidates.groupBy(*key).agg(F.collect_set(F.struct("chunk.start", "chunk.length")).alias("chunks"))
 
