@@ -10,6 +10,7 @@ covering radius plus the distance allowed in a half), 16 for each half, and is c
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -34,21 +35,13 @@ def simhash(text: str | None, shingle_words: int = 3) -> int:
     parts = (text or "").encode("utf-8", "replace").lower().split()
     if not parts:
         return 0
-    joined = b" ".join(parts)
-    if len(parts) <= shingle_words:
-        hashes = np.array([xxhash.xxh64_intdigest(joined, 42)], dtype=np.uint64)
-    else:
-        lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
-        ends = np.cumsum(lengths + 1) - 1
-        starts = ends - lengths
-        spans = zip(starts[: 1 - shingle_words].tolist(), ends[shingle_words - 1 :].tolist(), strict=True)
-        digest = xxhash.xxh64_intdigest
-        hashes = np.fromiter((digest(joined[a:b], 42) for a, b in spans), dtype=np.uint64)
+    n = max(len(parts) - shingle_words + 1, 1)
+    shingles = map(b" ".join, zip(*(parts[k : k + n] for k in range(shingle_words)))) if n > 1 else [b" ".join(parts)]
+    hashes = np.frombuffer(b"".join(map(xxhash.xxh64_digest, shingles, repeat(42))), dtype=np.uint8).reshape(-1, 8)
     ones = np.zeros(64, dtype=np.int64)
-    for at in range(0, len(hashes), 1 << 16):
-        octets = hashes[at : at + (1 << 16)].view(np.uint8).reshape(-1, 8)
-        ones += np.unpackbits(octets, axis=1, bitorder="little").sum(axis=0, dtype=np.int64)
-    return int(np.packbits(2 * ones > len(hashes), bitorder="little").view(np.int64)[0])
+    for at in range(0, n, 1 << 16):
+        ones += np.unpackbits(hashes[at : at + (1 << 16)], axis=1).sum(axis=0, dtype=np.int64)
+    return int(np.packbits(2 * ones > n).view(">i8")[0])
 
 
 def anchors(prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
