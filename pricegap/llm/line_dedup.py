@@ -1,13 +1,15 @@
 """Passages that repeat across documents, found as content-defined chunks of lines.
 
-A rolling hash over each two neighbouring lines decides, from those lines alone, whether a chunk
-may start at the first and whether one may end after the second. So a passage is cut in the same
-places wherever it stands, whatever is before and after it. Lines are pieces that end with a line
-break or a full stop, so a passage is also found inside a long paragraph.
+From every line a chunk runs on, and to every line one runs up, until it holds enough characters.
+So where a chunk is cut depends on its own lines alone, and each line of a passage that is long
+enough lies in a chunk within the passage, wherever it stands. Lines are pieces that end with a
+line break or a full stop, so a passage is also found inside a long paragraph.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +17,6 @@ from pricegap.llm.text import broadcast_if_small, let, text_of
 from pricegap.session import shared_dir
 
 LINE_ENDS = ("\n", ". ", "! ", "? ")
-# Half of all lines may start a chunk, three quarters may end one.
-START_BITS, END_BITS = 0b1, 0b110
 # Stands for the cut between two lines: a character that texts are not expected to hold, and
 # that is given back unchanged if they do.
 CUT = "\x1e"
@@ -32,32 +32,66 @@ def split_lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(CUT)), odd).otherwise(plain)
 
 
-def _chunks(lines: Column) -> Column:
-    """``(hash, start, length)`` of each chunk: two to five lines."""
+def _reach(sizes: Column, min_chars: int) -> Column:
+    """``(n, chars)`` of the first lines, two or more, that hold ``min_chars``; of all if none do."""
+
+    def add(acc: Column, size: Column) -> Column:
+        more = F.struct((acc["n"] + 1).alias("n"), (acc["chars"] + size).alias("chars"))
+        return F.when((acc["n"] >= 2) & (acc["chars"] >= min_chars), acc).otherwise(more)
+
+    return F.aggregate(sizes, F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars")), add)
+
+
+def _chunks(lines: Column, min_chars: int) -> Column:
+    """``(hash, place)`` of each chunk: the fewest lines from a line on, or up to it, that suffice."""
+    most = max(min_chars, 2)  # no line is empty, so more lines are never needed
+
+    def of_lines(h: Column, sizes: Column) -> Column:
+        def reached(i: Column, step: int, search: Callable[[], Column], result: Callable[[Column, int], Column]) -> Column:
+            """Most chunks have few lines, which plain sums find faster than a search."""
+            total, found = F.get(sizes, i), F
+            for n in range(2, 6):
+                total = total + F.get(sizes, i + step * (n - 1))
+                found = found.when(total >= min_chars, result(total, n))
+            return found.when(F.get(sizes, i + 5 * step).isNotNull(), search())
+
+        def onward(size: Column, i: Column) -> Column:
+            def search() -> Column:
+                after = _reach(F.slice(sizes, i + 1, F.lit(most)), min_chars)
+                return let(after, lambda r: F.when(r["chars"] >= min_chars, r["n"]))
+
+            return reached(i, 1, search, lambda total, n: F.lit(n))
+
+        def upto(size: Column, i: Column) -> Column:
+            # A chunk that needs its last line is also the one that runs on from its first.
+            def search() -> Column:
+                before = F.slice(sizes, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most)))
+                return let(_reach(F.reverse(before), min_chars), lambda r: F.when(r["chars"] - size >= min_chars, r["n"]))
+
+            return reached(i, -1, search, lambda total, n: F.when((total - size >= min_chars) & F.lit(n > 2), n))
+
+        def chunk(start: Column, length: Column) -> Column:
+            content = F.xxhash64(F.slice(h, start + 1, length))
+            return F.when(length.isNotNull(), F.struct(content.alias("hash"), _place(start, length).alias("place")))
+
+        first = F.transform(F.transform(sizes, onward), lambda n, i: chunk(i, n))
+        last = F.transform(F.transform(sizes, upto), lambda n, i: chunk(i + 1 - n, n))
+        return F.array_compact(F.concat(first, last))
 
-    def of_rolling(h: Column, rolling: Column) -> Column:
-        def may_end(i: Column) -> Column:
-            return F.coalesce(F.get(rolling, i).bitwiseAND(F.lit(END_BITS)) != 0, F.lit(True))
+    return let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: let(F.transform(lines, F.length), lambda n: of_lines(h, n)))
 
-        def chunk(r: Column, i: Column) -> Column:
-            length = F.when(may_end(i), 2).when(may_end(i + 1), 3).when(may_end(i + 2), 4).otherwise(5)
-            length = F.least(length, F.size(h) - i)
-            content = F.xxhash64(F.slice(h, i + 1, length))
-            found = F.struct(content.alias("hash"), i.alias("start"), length.alias("length"))
-            return F.when(r.bitwiseAND(F.lit(START_BITS)) != 0, found)
 
-        return F.array_compact(F.transform(rolling, chunk))
+def _place(start: Column, length: Column) -> Column:
+    """First line and number of lines in one number, which sets of places can hash."""
+    return F.shiftleft(start.cast("long"), 32) + length
 
-    def of_hashes(h: Column) -> Column:
-        n_pairs = F.greatest(F.size(h) - 1, F.lit(0))
-        rolling = F.zip_with(F.slice(h, F.lit(1), n_pairs), F.slice(h, F.lit(2), n_pairs), lambda a, b: F.xxhash64(a, b))
-        return let(rolling, lambda r: of_rolling(h, r))
 
-    return let(F.transform(lines, lambda x: F.xxhash64(x)), of_hashes)
+def _start(place: Column) -> Column:
+    return F.shiftright(place, 32).cast("int")
 
 
-def _piece(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["start"] + 1, chunk["length"]), "")
+def _length(place: Column) -> Column:
+    return place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
 
 
 def remove_repeated_passages(
@@ -83,34 +117,33 @@ def remove_repeated_passages(
     )
     lines = split_lines(text_of("body"))
     key = ["key_id", "key_text"]
-    chunks = keyed.select(*key, F.explode(let(lines, _chunks)).alias("chunk"))
+    chunks = keyed.select(*key, F.explode(let(lines, lambda x: _chunks(x, min_chars))).alias("chunk"))
     repeated = chunks.groupBy(F.col("chunk.hash").alias("hash")).count().where("count > 1").select("hash")
     # Checkpointed, the hashes are a plain input of the join, so Spark can split a very common one.
     repeated = broadcast_if_small(repeated.checkpoint())
     candidates = chunks.join(repeated, F.col("chunk.hash") == F.col("hash"), "left_semi")
-    candidates = candidates.groupBy(*key).agg(F.collect_set(F.struct("chunk.start", "chunk.length")).alias("chunks"))
+    candidates = candidates.groupBy(*key).agg(F.collect_set("chunk.place").alias("chunks"))
 
     def same(a: DataFrame, b: DataFrame) -> Column:
         return a["key_id"].eqNullSafe(b["key_id"]) & (a["key_text"] == b["key_text"])
 
     found = keyed.join(candidates, same(keyed, candidates), "left").select(keyed["*"], "chunks")
     pieces = let(
-        lines, lambda x: F.transform("chunks", lambda c: F.struct(c["start"].alias("start"), _piece(x, c).alias("piece")))
+        lines,
+        lambda x: F.transform(
+            "chunks",
+            lambda c: F.struct(c.alias("place"), F.array_join(F.slice(x, _start(c) + 1, _length(c)), "").alias("piece")),
+        ),
     )
-    texts = found.where("chunks IS NOT NULL").select(*key, F.explode(pieces).alias("p")).where(F.length("p.piece") >= min_chars)
-    place = F.struct("key_id", "key_text", "p.start")
-    by_text = texts.groupBy("p.piece").agg(F.min(place).alias("first"))
-    stays = by_text.groupBy("first.key_id", "first.key_text").agg(F.collect_set("first.start").alias("stays"))
+    texts = found.where("chunks IS NOT NULL").select(*key, F.explode(pieces).alias("p"))
+    by_text = texts.groupBy("p.piece").agg(F.min(F.struct("key_id", "key_text", "p.place")).alias("first"))
+    stays = by_text.groupBy("first.key_id", "first.key_text").agg(F.collect_set("first.place").alias("stays"))
 
     joined = found.join(stays, same(found, stays), "left").select(found["*"], "stays")
 
     def without_repeats(lines: Column) -> Column:
-        goes = F.filter(
-            F.coalesce("chunks", F.array().cast("array<struct<start:int,length:int>>")),
-            lambda c: ~F.array_contains(F.coalesce("stays", F.array().cast("array<int>")), c["start"])
-            & (F.length(_piece(lines, c)) >= min_chars),
-        )
-        places = F.array_distinct(F.flatten(F.transform(goes, lambda c: F.sequence(c["start"], c["start"] + c["length"] - 1))))
+        goes = F.array_except("chunks", F.coalesce("stays", F.array().cast("array<bigint>")))
+        places = F.array_distinct(F.flatten(F.transform(goes, lambda c: F.sequence(_start(c), _start(c) + _length(c) - 1))))
         rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
         text = F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "")
         return F.struct(text.alias("text"), F.size(places).alias("n"))

@@ -122,6 +122,19 @@ def test_repeated_passage_stays_once(spark):
     assert all(texts[k][:200] in got[k] and texts[k][-200:] in got[k] for k in texts)
 
 
+def test_every_line_of_a_repeated_passage_goes(spark):
+    """Passages of two to seven lines, long and short ones; each stands in two documents."""
+    rng = random.Random(6)
+    rows, alone = [], {}
+    for k in range(60):
+        lines = [" ".join(f"p{k}x{j}y{rng.randint(0, 9)}" for _ in range(rng.choice([1, 2, 8]))) + ". " for j in range(2 + k % 6)]
+        lines[k % 2] = f"p{k} " * 20 + "end. "
+        alone[2 * k + 1] = f"before {k} here. ", f"after {k} here."
+        rows += [(2 * k, f"first {k}. " + "".join(lines) + f"last {k}."), (2 * k + 1, "".join(lines).join(alone[2 * k + 1]))]
+    got = {r.doc_id: r.text for r in remove_repeated_passages(documents(spark, rows)).collect()}
+    assert got == {i: "".join(alone[i]) if i in alone else t for i, t in rows}
+
+
 def test_repeated_passages_in_odd_rows(spark):
     docs = documents(spark, ODD)
     got = remove_repeated_passages(docs)
