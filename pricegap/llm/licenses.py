@@ -9,38 +9,40 @@ from pyspark.sql import functions as F
 
 from pricegap.llm.text import let, text_of
 
-# Sentence identifiers and what they match: whole sentences in lower case, words and digits only,
-# single spaces.
+# Sentence identifiers and how the sentences read in lower case, words and digits only. A space
+# stands for anything between two words, also a line break or a full stop as in "v. 2.0"; "..." for
+# up to 30 words; "$" for the end of a sentence or line.
 SENTENCES = {
-    "spdx": r"spdx license identifier .+",
-    "apache2-short": r".*\b(licensed|released|distributed|available) under (the )?apache (software )?licen[cs]e( version)? 2( 0)?( the license)?",
+    "spdx": r"spdx license identifier \w+",
+    "apache2-short": r"(licensed|released|distributed|available) under (the )?apache (software )?licen[cs]e( version)? 2( 0)?( the license)?$",
     "apache2-comply": r"you may not use this file except in compliance with the license",
-    "apache2-copy": r"you may obtain a copy of the license at .*",
-    "apache2-asis": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis.*",
+    "apache2-copy": r"you may obtain a copy of the license at",
+    "apache2-asis": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
     "apache2-see": r"see the license for the specific language governing permissions and limitations under the license",
-    "mit-short": r".*\b(licensed|released|distributed|available) under (the )?(terms of the )?mit licen[cs]e",
-    "mit-grant": r".*permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files.*",
+    "mit-short": r"(licensed|released|distributed|available) under (the )?(terms of the )?mit licen[cs]e$",
+    "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
-    "mit-asis": r"the software is provided as is without warranty of any kind.*",
-    "mit-liable": r"in no event shall the authors or copyright holders be liable for any claim damages or other liability.*",
-    "isc-grant": r"permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted.*",
-    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that.*",
-    "bsd-source": r"(1 )?redistributions of source code must retain the above copyright notice.*",
-    "bsd-binary": r"(2 )?redistributions in binary form must reproduce the above copyright notice.*",
-    "bsd-endorse": r"(3 )?neither the name of .* may be used to endorse or promote products derived from this software.*",
-    "bsd-asis": r"this software is provided by the .* as is and any express or implied warranties.*",
-    "gpl3-short": r".*\b(licensed|released|distributed|available) under (the )?(terms of the )?(gnu )?(general public license|gpl)( version| v)? ?3( 0)?( or later)?",
-    "gpl2-short": r".*\b(licensed|released|distributed|available) under (the )?(terms of the )?(gnu )?(general public license|gpl)( version| v)? ?2( 0)?( or later)?",
-    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license.*",
-    "gpl-hope": r"this program is distributed in the hope that it will be useful.*",
-    "gpl-copy": r"you should have received a copy of the gnu general public license along with this program.*",
+    "mit-asis": r"the software is provided as is without warranty of any kind",
+    "mit-liable": r"in no event shall the authors or copyright holders be liable for any claim damages or other liability",
+    "isc-grant": r"permission to use copy modify and( or)? distribute this software for any purpose with or without fee is hereby granted",
+    "isc-asis": r"the software is provided as is and ... disclaims? all warranties",
+    "bsd-grant": r"redistribution and use in source and binary forms with or without modification are permitted provided that",
+    "bsd-source": r"redistributions of source code must retain the above copyright notice",
+    "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
+    "bsd-endorse": r"neither the name of ... may be used to endorse or promote products derived from this software",
+    "bsd-asis": r"this software is provided by the ... as is and any express or implied warranties",
+    "gpl3-short": r"(licensed|released|distributed|available) under (the )?(terms of the )?(gnu )?(general public license|gpl)( version| v)? ?3( 0)?( or later)?$",
+    "gpl2-short": r"(licensed|released|distributed|available) under (the )?(terms of the )?(gnu )?(general public license|gpl)( version| v)? ?2( 0)?( or later)?$",
+    "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
+    "gpl-hope": r"this program is distributed in the hope that it will be useful",
+    "gpl-copy": r"you should have received a copy of the gnu general public license along with this program",
     "mpl2": r"this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-nc-sa": r".*\b(licensed|released|available) under (a )?(cc|creative commons) by nc sa( \d 0)?.*",
-    "cc-by-nc-nd": r".*\b(licensed|released|available) under (a )?(cc|creative commons) by nc nd( \d 0)?.*",
-    "cc-by-nc": r".*\b(licensed|released|available) under (a )?(cc|creative commons) by nc( \d 0)?",
-    "cc-by-sa": r".*\b(licensed|released|available) under (a )?(cc|creative commons) by sa( \d 0)?.*",
-    "cc-by": r".*\b(licensed|released|available) under (a )?(cc|creative commons) by( \d 0)?",
-    "public-domain": r".*this is free and unencumbered software released into the public domain",
+    "cc-by-nc-sa": r"(licensed|released|available) under (a )?(cc|creative commons) by nc sa( \d 0)?",
+    "cc-by-nc-nd": r"(licensed|released|available) under (a )?(cc|creative commons) by nc nd( \d 0)?",
+    "cc-by-nc": r"(licensed|released|available) under (a )?(cc|creative commons) by nc( \d 0)?$",
+    "cc-by-sa": r"(licensed|released|available) under (a )?(cc|creative commons) by sa( \d 0)?",
+    "cc-by": r"(licensed|released|available) under (a )?(cc|creative commons) by( \d 0)?$",
+    "public-domain": r"this is free and unencumbered software released into the public domain",
 }
 
 # Licences and the sentence identifiers that they need, in order. Longer rules come first, and
@@ -48,7 +50,7 @@ SENTENCES = {
 RULES = [
     ("MIT", "mit-grant mit-notice mit-asis mit-liable"),
     ("MIT", "mit-grant mit-notice mit-asis"),
-    ("ISC", "isc-grant mit-asis"),
+    ("ISC", "isc-grant isc-asis"),
     ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorse bsd-asis"),
     ("BSD-2-Clause", "bsd-grant bsd-source bsd-binary bsd-asis"),
     ("Apache-2.0", "apache2-short apache2-comply apache2-copy apache2-asis apache2-see"),
@@ -67,22 +69,30 @@ RULES = [
     ("Unlicense", "public-domain"),
     ("SPDX-tagged", "spdx"),
 ]
-# Stands between two lines that are not one sentence.
+# Stands where a sentence may end.
 CUT = "\x1e"
+GAP = f"[ {CUT}]"
 HINTS = ("licens", "licenc", "permission", "redistribut", "warrant", "free software", "public domain")
 
 
-def _sentences(text: Column) -> Column:
-    """The text's sentences, normalised. A line that starts with a capital or mark starts one too,
-    so that a notice below a heading stands alone, while wrapped lines are joined."""
-    marked = F.regexp_replace(text, r"\r?\n(?![\s#*/;-]*[a-z(])", CUT)
-    pieces = F.split(marked, r"[.!?;:](?=\s|$)|" + CUT)
-    plain = F.transform(pieces, lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
-    return F.filter(plain, lambda s: reduce(lambda a, b: a | b, [F.contains(s, F.lit(h)) for h in (*HINTS, "software", "copy")]))
+def _regex(pattern: str) -> str:
+    some_words = f"{GAP}(?:[^ {CUT}]+{GAP}){{1,30}}?"
+    return some_words.join(part.replace(" ", GAP) for part in pattern.split(" ... ")).replace("$", f"(?={CUT}|$)")
 
 
-def _identifier(sentence: Column) -> Column:
-    return F.coalesce(*[F.when(sentence.rlike(f"^(?:{pattern})$"), F.lit(name)) for name, pattern in SENTENCES.items()])
+def _identifiers(text: Column) -> Column:
+    """Identifiers of the licence sentences, in their order.
+
+    Wrapped lines, lists and abbreviations make it unsure where a sentence ends, so sentences are
+    looked for across such places, and only the short ones have to end at one."""
+    marked = F.regexp_replace(text, r"\r?\n(?![\s#*/;-]*[a-z(])|[.!?;:](?=\s|$)", CUT)
+    plain = F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{CUT}]+", " ")
+    plain = F.regexp_replace(plain, f" ?{CUT}{GAP}*", CUT)
+    any_sentence = "|".join(map(_regex, SENTENCES.values()))
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{any_sentence})(?![\p{{L}}\p{{N}}])"), F.lit(0))
+    return F.transform(
+        found, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{_regex(p)})$"), F.lit(name)) for name, p in SENTENCES.items()])
+    )
 
 
 def _licences(sequence: Column) -> Column:
@@ -110,7 +120,7 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     text = text_of(text_col)
     lower = F.lower(text)
     hinted = reduce(lambda a, b: a | b, [F.contains(lower, F.lit(h)) for h in HINTS])
-    ids = F.array_compact(F.transform(_sentences(text), _identifier))
+    ids = F.array_compact(_identifiers(text))
     none = F.array().cast("array<string>")
     found = let(
         F.when(hinted, ids).otherwise(none),

@@ -9,7 +9,7 @@ import pytest
 from pricegap.llm.decontaminate import contained_items
 from pricegap.llm.html_text import extract_main_text, main_text
 from pricegap.llm.importance import kth_largest, resample
-from pricegap.llm.licenses import scan_licences
+from pricegap.llm.licenses import RULES, scan_licences
 from pricegap.llm.line_dedup import remove_repeated_passages, split_lines
 from pricegap.llm.personal_data import KINDS, base_spans, find_personal_data
 from pricegap.llm.quality_rules import quality_rules
@@ -218,3 +218,77 @@ def test_licences_need_their_sentences_in_order(spark):
     df = spark.createDataFrame(list(texts.items()), "name string, text string")
     got = {r.name: r.licences for r in scan_licences(df).collect()}
     assert got == {"full": ["MIT"], "swapped": [], "short": ["Apache-2.0"], "none": [], "null": []}
+
+
+NOTICES = {
+    "SPDX-tagged": "// SPDX-License-Identifier: MIT\nint main() {}",
+    "MIT": MIT_TEXT + """ IN NO EVENT SHALL THE
+AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY.""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies.
+
+THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES
+WITH REGARD TO THIS SOFTWARE.""",
+    "BSD-3-Clause": """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation.
+
+3. Neither the name of the copyright holder nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY ARE DISCLAIMED.""",
+    "Apache-2.0": """# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law or agreed to in writing, software
+# distributed under the License is distributed on an "AS IS" BASIS,
+# WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.
+# See the License for the specific language governing permissions and
+# limitations under the License.""",
+    "GPL-notice": """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU General Public License as published by
+the Free Software Foundation, either version 3 of the License, or
+(at your option) any later version.
+
+This program is distributed in the hope that it will be useful,
+but WITHOUT ANY WARRANTY; without even the implied warranty of
+MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+GNU General Public License for more details.
+
+You should have received a copy of the GNU General Public License
+along with this program.  If not, see <https://www.gnu.org/licenses/>.""",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public
+License, v. 2.0. If a copy of the MPL was not distributed with this
+file, You can obtain one at https://mozilla.org/MPL/2.0/.""",
+    "Unlicense": "This is free and unencumbered software released into the public domain.",
+    "GPL-3.0": "Released under the GNU General Public License v3 or later.",
+    "GPL-2.0": "Licensed under the terms of the\nGPL version 2.",
+    "CC-BY-NC-SA": "This text is licensed under CC BY-NC-SA 4.0.",
+    "CC-BY-NC-ND": "This text is licensed under CC BY-NC-ND 4.0.",
+    "CC-BY-NC": "This text is licensed under CC BY-NC 4.0.",
+    "CC-BY-SA": "This text is available under a Creative Commons BY-SA 4.0 licence.",
+    "CC-BY": "This text is licensed under CC BY 4.0.",
+}
+
+
+def test_standard_notices_are_recognised(spark):
+    texts = {name: f"Heading\n\nCopyright (c) 2020 Someone\n{text}\n\nMore text" for name, text in NOTICES.items()}
+    third = NOTICES["BSD-3-Clause"].index("3. Neither"), NOTICES["BSD-3-Clause"].index("THIS SOFTWARE")
+    texts["BSD-2-Clause"] = NOTICES["BSD-3-Clause"][: third[0]] + NOTICES["BSD-3-Clause"][third[1] :]
+    texts["GPL-notice "] = NOTICES["GPL-notice"].replace("software: you", "software; you")
+    df = spark.createDataFrame(list(texts.items()), "name string, text string")
+    got = {r.name: r.licences for r in scan_licences(df).collect()}
+    assert got == {name: [name.strip()] for name in texts}
+    assert {name for name, _ in RULES} == {name.strip() for name in texts}
