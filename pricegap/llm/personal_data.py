@@ -9,6 +9,7 @@ passes back and forth between contexts and values a few times before it is used.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,15 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 HAS_SEED = re.compile(r"[0-9@]")
 NOT_LOCAL = re.compile(r"[^A-Za-z0-9._%+-]")
-# Something that could be an identifier: one word with at least four digits.
-VALUE = re.compile(r"[^\s\"'<>()|,;]*[0-9][^\s\"'<>()|,;]*")
+# Something that could be an identifier: a word with digits, and further groups of digits that
+# single spaces, hyphens, dots or brackets join to it.
+IN_WORD = r"[^\s\"'<>()|,;]"
+WORD_VALUE = re.compile(f"{IN_WORD}*[0-9]{IN_WORD}*")
+VALUE = re.compile(
+    rf"(?:\((?=[0-9]+\)[ .-]?[0-9]))?{WORD_VALUE.pattern}(?:(?<=[0-9])(?: |\)[ .-]?|[ .-]?\()(?=[0-9]){IN_WORD}*)*"
+)
+# Longer runs are lists of numbers, whose words are looked at one by one.
+MIN_DIGITS, MAX_DIGITS = 4, 40
 
 SPAN = "struct<kind:int,start:int,stop:int>"
 FOUND = f"base array<{SPAN}>, seen array<struct<context:string,value:string,kind:int,start:int,stop:int>>"
@@ -75,20 +83,34 @@ def _context(text: str, start: int) -> str:
     return " ".join(before[-2:]) if len(before) >= 2 else ""
 
 
+def _free(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, bool]]:
+    """The spans, in order, and whether they touch none of those taken."""
+    at = 0
+    for start, stop in spans:
+        while at < len(taken) and taken[at][1] <= start:
+            at += 1
+        yield start, stop, at == len(taken) or taken[at][0] >= stop
+
+
+def _values(text: str, taken: list[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """Places of all possible identifiers outside those taken."""
+    parts: list[tuple[int, int]] = []
+    for a, b, free in _free((m.span() for m in VALUE.finditer(text)), taken):
+        whole = free and sum(map(str.isdigit, text[a:b])) <= MAX_DIGITS
+        parts += [(a, b)] if whole else [m.span() for m in WORD_VALUE.finditer(text, a, b)]
+    for a, b, free in _free(parts, taken):
+        if free and sum(map(str.isdigit, text[a:b])) >= MIN_DIGITS:
+            yield a, b
+
+
 def find_spans(text: str | None) -> dict:
     """Base spans, and every possible identifier with its context; kind -1 is not known yet."""
     text = text or ""
     base = base_spans(text)
     seen = [{"context": _context(text, a), "value": text[a:b], "kind": k, "start": a, "stop": b} for k, a, b in base]
     if HAS_SEED.search(text):
-        taken = sorted((a, b) for _, a, b in base)
-        at = 0
-        for m in VALUE.finditer(text):
-            while at < len(taken) and taken[at][1] <= m.start():
-                at += 1
-            free = at == len(taken) or taken[at][0] >= m.end()
-            if free and sum(map(str.isdigit, m[0])) >= 4:
-                seen.append({"context": _context(text, m.start()), "value": m[0], "kind": -1, "start": m.start(), "stop": m.end()})
+        for a, b in _values(text, sorted((a, b) for _, a, b in base)):
+            seen.append({"context": _context(text, a), "value": text[a:b], "kind": -1, "start": a, "stop": b})
     spans = [{"kind": k, "start": a, "stop": b} for k, a, b in base]
     return {"base": spans, "seen": [s for s in seen if s["context"]]}
 

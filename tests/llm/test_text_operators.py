@@ -11,7 +11,7 @@ from pricegap.llm.html_text import extract_main_text, main_text
 from pricegap.llm.importance import kth_largest, resample
 from pricegap.llm.licenses import RULES, scan_licences
 from pricegap.llm.line_dedup import remove_repeated_passages, split_lines
-from pricegap.llm.personal_data import KINDS, base_spans, find_personal_data
+from pricegap.llm.personal_data import KINDS, base_spans, find_personal_data, find_spans
 from pricegap.llm.quality_rules import quality_rules
 
 VOCABULARY = [f"w{k}" for k in range(400)]
@@ -183,6 +183,15 @@ def test_contexts_of_known_identifiers_find_others(spark):
     assert len(found[3].base) == 1 and not found[900].base
 
 
+def test_possible_identifiers_span_groups_of_digits():
+    """Made-up numbers; the card number fails its checksum."""
+    for value in ("(555) 010-7788", "555 010 7788", "4539 5787 6362 1487", "555.010.7788", "0555 (010) 7788", "AB-123456"):
+        seen = find_spans(f"please call phone: {value} today")["seen"]
+        assert [(s["value"], s["context"], s["kind"]) for s in seen] == [(value, "call phone:", -1)]
+    seen = find_spans("my numbers are 5550 +1 555 010 7788 and (1234)")["seen"]
+    assert [s["value"] for s in seen] == ["+1 555 010 7788", "5550", "1234"]
+
+
 def test_main_text_leaves_clutter_out(spark):
     """A made-up page."""
     page = (
