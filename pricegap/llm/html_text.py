@@ -9,6 +9,7 @@ The article is the element around them, and all its blocks belong to the text, s
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -25,25 +26,30 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 CLUTTER = frozenset(
     "head nav footer aside form script style noscript template iframe svg canvas button select textarea dialog menu object".split()
 )
-# Words in a class, id or role that mark such elements too.
+# Words in a class, id or role that such elements often have; prose and page wrappers have them too.
 CLUTTER_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer menu modal nav navbar "
     "navigation newsletter notice popup promo related respond share sharing sidebar social sponsor sponsored subscribe toolbar widget".split()
 )
+PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
 SECTIONS = frozenset("html body main article section div td table blockquote".split())
 # A new one of these ends an open one of the same group.
 ENDS_OPEN = {"p": ("p",), "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr", "td", "th"), "td": ("td", "th"), "th": ("td", "th")}
 # These can't stand in a paragraph, so they end it.
 ENDS_PARAGRAPH = frozenset("address article aside blockquote div dl fieldset figure footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
+# Path of tags, numbers of the same elements, text.
+Block = tuple[tuple[str, ...], tuple[int, ...], str]
+
 
 class _Blocks(HTMLParser):
-    """Collects ``(path, element ids, text)`` of each block outside clutter."""
+    """Collects each block outside clutter, and the elements named like clutter."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.open: list[tuple[str, int, bool]] = []
-        self.blocks: list[tuple[tuple[str, ...], tuple[int, ...], str]] = []
+        self.blocks: list[Block] = []
+        self.named: set[int] = set()
         self.text: list[str] = []
         self.n_elements = 0
 
@@ -67,9 +73,11 @@ class _Blocks(HTMLParser):
             self.open.pop()
         inside = bool(self.open) and self.open[-1][2]
         words = {w for k, v in attrs if k in ("class", "id", "role") and v for w in re.split(r"[^a-z0-9]+", v.lower())}
-        clutter = tag in CLUTTER or bool(words & CLUTTER_NAMES) or (tag == "header" and "article" not in names)
+        clutter = tag in CLUTTER or (tag == "header" and "article" not in names)
         self.n_elements += 1
-        self.open.append((tag, self.n_elements, inside or (clutter and tag not in ("html", "body", "article", "main"))))
+        if words & CLUTTER_NAMES and tag not in ("html", "body", "article", "main"):
+            self.named.add(self.n_elements)
+        self.open.append((tag, self.n_elements, inside or clutter))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in INLINE:
@@ -98,6 +106,64 @@ def path_scores(paths: list[tuple[str, ...]], texts: list[str]) -> dict[tuple[st
     return dict(zip(sums, smooth[:, 0] * (1 + smooth[:, 1]), strict=True))
 
 
+def _held(blocks: list[Block]) -> Counter[int]:
+    """Characters that each element holds; 0 stands for the whole page."""
+    held: Counter[int] = Counter()
+    for _, elements, text in blocks:
+        for element in (0, *elements):
+            held[element] += len(text)
+    return held
+
+
+def _set_apart(blocks: list[Block], named: set[int]) -> set[int]:
+    """Elements named like clutter, without those that hold most of the article or page."""
+    held, found = _held(blocks), {}
+    for path, elements, _ in blocks:
+        for at, (tag, element) in enumerate(zip(path, elements, strict=True)):
+            if tag in ("article", "main"):
+                found[element] = (named.isdisjoint(elements[:at]), tag == "article", held[element])
+    core = max(found, key=found.get, default=0)
+    in_core = _held([b for b in blocks if core in (0, *b[1])])
+    return {e for e in named if 2 * in_core[e] <= in_core[0]}
+
+
+def _article(blocks: list[Block], content: set[tuple[str, ...]]) -> tuple[int, bool]:
+    """The element around the content, and whether it is marked up as an article.
+
+    From the innermost element with most of the content it goes out to the article, or else as far
+    as what is added is mostly content, headings and paragraphs.
+    """
+    on_paths = _held([b for b in blocks if b[0] in content])
+    sections = {e for path, elements, _ in blocks for tag, e in zip(path, elements, strict=True) if tag in SECTIONS}
+    inner = max((e for e in sections if on_paths[e] >= 0.8 * on_paths[0]), default=0)
+    if not inner:
+        return 0, False
+    path, elements, _ = next(b for b in blocks if inner in b[1])
+    outside = list(zip(path, elements, strict=True))[: elements.index(inner) + 1]
+    for kind in ("article", "main"):
+        for tag, element in outside:
+            if tag == kind:
+                return element, True
+    held = _held(blocks)
+    wanted = _held([b for b in blocks if b[0] in content or not PROSE.isdisjoint(b[0][-1:])])
+    for _, element in reversed(outside):
+        if 2 * (wanted[element] - wanted[inner]) < held[element] - held[inner]:
+            break
+        inner = element
+    return inner, False
+
+
+def _prose_apart(blocks: list[Block], apart: set[int], least_score: float) -> set[int]:
+    """Those of the outermost elements set apart whose text mostly stands on paths with this score."""
+    first = [min(apart.intersection(elements)) for _, elements, _ in blocks]
+    paths = [(str(e), *path) for e, (path, _, _) in zip(first, blocks, strict=True)]
+    scores = path_scores(paths, [b[2] for b in blocks]) if blocks else {}
+    balance: Counter[int] = Counter()
+    for element, path, (_, _, text) in zip(first, paths, blocks, strict=True):
+        balance[element] += len(text) if scores[path] >= least_score else -len(text)
+    return {e for e, n in balance.items() if n > 0}
+
+
 def main_text(html: str | None) -> str:
     """The article's blocks, one a line; empty for a page without text."""
     parser = _Blocks()
@@ -106,19 +172,31 @@ def main_text(html: str | None) -> str:
     parser.end_block()
     if not parser.blocks:
         return ""
-    paths, elements, texts = map(list, zip(*parser.blocks, strict=True))
-    scores = path_scores(paths, texts)
+    apart = _set_apart(parser.blocks, parser.named)
+    plain = [b for b in parser.blocks if apart.isdisjoint(b[1])]
+    if not plain:
+        apart, plain = set(), parser.blocks
+    scores = path_scores([b[0] for b in plain], [b[2] for b in plain])
     threshold = 0.5 * float(np.std(list(scores.values())))
-    held: dict[int, int] = {}
-    total = 0
-    for path, inside, text in zip(paths, elements, texts, strict=True):
-        if scores[path] >= threshold:
-            total += len(text)
-            for tag, element in zip(path, inside, strict=True):
-                if tag in SECTIONS:
-                    held[element] = held.get(element, 0) + len(text)
-    around = max((e for e, n in held.items() if n >= 0.8 * total), default=0)
-    return "\n".join(t for inside, t in zip(elements, texts, strict=True) if not around or around in inside)
+    content = {path for path, score in scores.items() if score >= threshold}
+    around, is_article = _article(plain, content)
+
+    on_path: Counter[tuple[str, ...]] = Counter()
+    for path, _, text in plain:
+        on_path[path] += len(text)
+    main_path = max(content, key=lambda path: (on_path[path], path))
+    # A name like clutter's halves a score.
+    named = [b for b in parser.blocks if not apart.isdisjoint(b[1]) and around in (0, *b[1])]
+    prose = _prose_apart(named, apart, max(2 * threshold, 0.5 * scores[main_path]))
+
+    def belongs(block: Block) -> bool:
+        path, elements, _ = block
+        first = min(apart.intersection(elements), default=None)
+        if first is not None:
+            return first in prose and around in (0, *elements)
+        return around in (0, *elements) or (not is_article and path in content)
+
+    return "\n".join(b[2] for b in parser.blocks if belongs(b))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -208,6 +208,25 @@ def test_main_text_leaves_clutter_out(spark):
     assert [r.text for r in extract_main_text(pages).orderBy("page_id").collect()] == ["", "", "plain", "open tags", "<"]
 
 
+LONG = "<p>A long paragraph, made up for the test, with many words, commas, and full stops. It goes on, and on.</p>" * 12
+
+
+def test_main_text_keeps_title_lead_and_short_sections():
+    for tag in ("article", "main", "div"):
+        page = f"<body><ul><li>Home<li>News</ul><{tag}><h1>Title</h1><p>The lead, in one sentence.</p><div>{LONG}</div></{tag}></body>"
+        assert main_text(page).startswith("Title\nThe lead, in one sentence.\nA long"), tag
+    page = f"<article><section>{LONG}</section><section><h2>End</h2><p>A short last section.</p></section></article>"
+    assert main_text(page).endswith("End\nA short last section.")
+
+
+def test_names_like_clutter_do_not_discard_prose():
+    share = "<div class=share-box>Share this</div>"
+    assert main_text(f"<body><div class='content has-sidebar'><h1>Title</h1>{LONG}{share}</div></body>").count("\n") == 12
+    section = "<section id=related-work><h2>Related work</h2><p>Others wrote about this, at length, and in many places. We name them here, one by one.</p></section>"
+    text = main_text(f"<article><h1>Title</h1>{LONG}{section}{share}</article>")
+    assert "Related work\nOthers wrote" in text and "Share" not in text
+
+
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal in the Software.
 
