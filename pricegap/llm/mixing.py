@@ -69,9 +69,9 @@ def mix_sources(
     bins = rows.groupBy("source", bin_of.alias("bin")).agg(F.sum("size").alias("size")).checkpoint()
 
     sources = weigh(bins.groupBy("source").agg(F.sum("size").alias("source_size")))
-    planned = water_fill(sources, max_epochs).withColumn("copies", F.floor(F.col("target") / F.greatest("source_size", F.lit(1))))
-    rest = (F.round("target") - F.col("copies") * F.col("source_size")).cast("long")
-    planned = planned.withColumn("rest", F.greatest(rest, F.lit(0))).checkpoint()
+    planned = water_fill(sources, max_epochs).withColumn("whole", F.round("target").cast("long"))
+    planned = planned.withColumn("copies", F.expr("whole DIV greatest(source_size, 1)"))
+    planned = planned.withColumn("rest", F.col("whole") - F.col("copies") * F.col("source_size")).drop("whole").checkpoint()
 
     by_bin = Window.partitionBy("source").orderBy("bin")
     summed = bins.withColumn("upto", F.sum("size").over(by_bin))
