@@ -32,10 +32,21 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, the document with the smallest id."""
-    groups = near_duplicates(docs).checkpoint()
-    others = groups.where("NOT doc_id <=> component_id").select("doc_id").distinct()
-    return docs.join(broadcast_if_small(others), docs["doc_id"].eqNullSafe(others["doc_id"]), "left_anti")
+    """Of each group of near-duplicates one row: that with the smallest id, if any row has one."""
+    # Rows without an id, or with the same one, are told apart by their text.
+    key = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    keyed = docs.withColumn("row_key", key)
+    groups = near_duplicates(keyed, id_col="row_key").select(
+        F.col("row_key").alias("key"), (F.col("row_key") == F.col("component_id")).alias("first")
+    )
+    counted = groups.groupBy("key").agg(F.bool_and("first").alias("first"), F.count(F.lit(1)).alias("n"))
+    special = counted.where("NOT first OR n > 1").select("key", "first").checkpoint()
+    keyed = docs.withColumn("key", key)
+    single = keyed.join(broadcast_if_small(special.select("key")), "key", "left_anti").select(docs.columns)
+    # Rows that are equal in id and text share a key; only these are gathered.
+    repeated = keyed.join(broadcast_if_small(special.where("first").select("key")), "key", "left_semi")
+    once = repeated.groupBy("key").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return single.unionByName(once)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
