@@ -40,7 +40,7 @@ from pricegap.streaming import bronze_stream_ingest, run_until_caught_up, silver
 
 def _responses(spark: SparkSession, args):
     if args.responses:
-        return spark.read.format(args.format).load(args.responses)
+        return args.responses
     if args.urls:
         with open(args.urls, encoding="utf-8") as fh:
             urls = [line.strip() for line in fh if line.strip()]
@@ -85,6 +85,8 @@ def main(argv=None) -> None:
     thresholds = {"min_price": args.min_price, "min_gap_pct": args.min_gap_pct}
     fields = None if args.fields is None else [f for f in args.fields.split(",") if f]
     if args.job == "land":
+        if not args.urls:
+            raise SystemExit("land fetches answers: give --urls")
         result = {"responses": land_responses(spark, _responses(spark, args), lake)}
     elif args.job == "bronze":
         result = {"bronze": bronze_job(spark, _responses(spark, args), lake, args.at, fields=fields)}

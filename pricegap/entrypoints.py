@@ -78,7 +78,7 @@ def _distinct_responses(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _sorted_gold(spark: SparkSession, path: str) -> DataFrame:
-    return sort_by_gap(spark.read.parquet(path))
+    return sort_by_gap(scan_table(spark, path))
 
 
 # Reference SQL, for DuckDB over the same tables registered as views under their names. DuckDB
@@ -432,7 +432,7 @@ def rejected_responses(spark: SparkSession, folder: str) -> DataFrame:
 def run_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land the responses in a fresh bronze table and return it."""
     lake = Lakehouse(new_workspace(spark, "bronze"))
-    bronze_job(spark, _responses(spark, folder), lake, at=RUN_STAMP)
+    bronze_job(spark, table_path(folder, "feed_responses"), lake, at=RUN_STAMP)
     return scan_table(spark, lake.bronze, require_complete=True)
 
 
@@ -453,21 +453,21 @@ def run_gold_job(spark: SparkSession, folder: str) -> DataFrame:
 def run_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild bronze, silver and gold from the responses and return gold."""
     lake = Lakehouse(new_workspace(spark, "refresh"))
-    full_refresh(spark, _responses(spark, folder), lake, at=RUN_STAMP)
+    full_refresh(spark, table_path(folder, "feed_responses"), lake, at=RUN_STAMP)
     return _sorted_gold(spark, lake.gold)
 
 
 def run_validated_bronze_job(spark: SparkSession, folder: str) -> DataFrame:
     """Land only contract-valid records in a fresh bronze table and return it."""
     lake = Lakehouse(new_workspace(spark, "validated-bronze"))
-    validated_bronze_job(spark, _responses(spark, folder), lake, at=RUN_STAMP)
+    validated_bronze_job(spark, table_path(folder, "feed_responses"), lake, at=RUN_STAMP)
     return scan_table(spark, lake.bronze, require_complete=True)
 
 
 def run_validated_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild all layers with validation on and return gold."""
     lake = Lakehouse(new_workspace(spark, "validated-refresh"))
-    validated_full_refresh(spark, _responses(spark, folder), lake, at=RUN_STAMP)
+    validated_full_refresh(spark, table_path(folder, "feed_responses"), lake, at=RUN_STAMP)
     return _sorted_gold(spark, lake.gold)
 
 

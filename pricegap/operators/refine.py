@@ -63,7 +63,9 @@ def flatten_catalog(
 
     ``id`` is narrowed by :func:`to_id`; name, type, race and archetype pass unchanged; each
     ``(column, key)`` of ``markets`` lifts that marketplace's price text from the first quote as
-    ``decimal(10,2)``; ``ingested_at`` becomes a timestamp. Everything else is dropped.
+    ``decimal(10,2)``; ``ingested_at`` becomes a timestamp. Everything else is dropped. Where
+    ``unreadable_id`` says that a card came with an id that is no integer, this is an error, as two
+    cards without an id would count as one.
     """
     quote_type: DataType | None = None
     if "card_prices" in df.columns:
@@ -75,8 +77,12 @@ def flatten_catalog(
         prices = [to_money(quote_field(quote, key, quote_type)).alias(name) for name, key in markets]
     else:
         prices = [F.lit(None).cast("decimal(10,2)").alias(name) for name, _ in markets]
+    card_id = to_id("id", id_type)
+    if "unreadable_id" in df.columns:
+        message = F.concat(F.lit("card id is not an integer: "), "unreadable_id")
+        card_id = F.when(F.col("unreadable_id").isNotNull(), F.raise_error(message).cast(id_type)).otherwise(card_id)
     return df.select(
-        to_id("id", id_type).alias("id"),
+        card_id.alias("id"),
         *[_column_or_null(df, c).alias(c) for c in SILVER_TEXT_COLUMNS],
         *prices,
         parse_stamp(_column_or_null(df, "ingested_at")).alias("ingested_at"),

@@ -1,15 +1,9 @@
 """The lakehouse jobs: responses to bronze, bronze to silver, silver to gold.
 
-Every job reads its input from a path or a DataFrame, writes one layer with a whole-table
-overwrite, and returns the number of rows it wrote, counted during the write. Jobs that parse
-API responses check every body first, in a pass that writes nothing, so a bad or empty feed
-fails before the bronze table is touched. A job never reads a layer whose last write did not
-finish.
-
-What a failure leaves behind: an error raised while Spark computes the stages before the write
-(a shuffle's map side) leaves the old layer as it was; an error while the final stage writes
-leaves the layer without its commit marker, so later jobs refuse it until a rerun replaces it.
-Either way, running the refresh again rebuilds every layer from the responses.
+Every job reads its input from a path or a DataFrame, writes one layer as a whole and returns the
+number of rows it wrote, counted during the write. A layer's old table stays until the new one is
+complete and then gives way in one step, so a job that fails, or a process that dies, leaves every
+layer readable. Running the refresh again rebuilds every layer from the responses.
 """
 
 from __future__ import annotations
@@ -21,7 +15,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.operators.contract import validate_records
@@ -31,9 +25,7 @@ from pricegap.sources.envelope import (
     bronze_records,
     check_bodies,
     distinct_responses,
-    field_names,
     parse_records,
-    records_to_table,
 )
 from pricegap.sources.tables import delete_folder, overwrite_merge_schema, overwrite_table, replace_table, scan_table
 
@@ -77,19 +69,26 @@ def _as_lake(lake: Lakehouse | str) -> Lakehouse:
 
 
 @contextmanager
-def stored(responses: DataFrame, lake: Lakehouse) -> Iterator[DataFrame]:
-    """The responses as stored rows, so that a job can check them and then read the same again.
+def stored(spark: SparkSession, responses: DataFrame | str, lake: Lakehouse, key: str | None = None) -> Iterator[DataFrame]:
+    """The responses as stored rows, so that a job can read them more than once.
 
-    Rows that come from files are used as they are. Others, such as answers still to be fetched,
-    are computed once into a new folder of the lake, which goes when the job is done.
+    A path names a table that is read as it is. The rows of a DataFrame, which may be answers still
+    to be fetched, are computed once into a new folder of the lake, which goes when the job is done.
+    With ``key`` that is done for a table too, and copies that share their key are dropped on the way;
+    rows that have no such column are numbered.
     """
-    if responses.inputFiles():
-        yield responses
-        return
-    spark = responses.sparkSession
+    if isinstance(responses, str):
+        responses = scan_table(spark, responses, lake.format)
+        if key is None:
+            yield responses
+            return
     path = f"{lake.root.rstrip('/')}/_landing/{uuid.uuid4().hex}"
-    responses.write.parquet(path)
+    if key in responses.columns:
+        responses = distinct_responses(responses, key)
+    elif key:
+        responses = responses.select(F.monotonically_increasing_id().alias(key), "body")
     try:
+        responses.write.parquet(path)
         yield spark.read.parquet(path)
     finally:
         delete_folder(spark, path)
@@ -99,22 +98,27 @@ def land_responses(spark: SparkSession, answers: DataFrame, lake: Lakehouse | st
     """Fetch each answer once and store all as the lake's table of landed responses.
 
     ``answers`` has ``url`` and ``body``, as :func:`pricegap.sources.api_source` gives them. The
-    table adds ``response_id``, unique in it, and ``fetched_at``. Answers are stored apart and
-    checked before the last run's table is replaced, so one that fails or is not a JSON object
-    with a data list leaves that table, and bronze, as they were. Returns the number of responses.
+    table adds ``response_id``, unique in it, and ``fetched_at``. The new answers are checked before
+    they take the place of the last run's, so one that fails or is not a JSON object with a data list
+    leaves that table, and bronze, as they were. Returns the number of responses.
     """
     lake = _as_lake(lake)
     rows = answers.select(
         F.monotonically_increasing_id().alias("response_id"), "url", F.current_timestamp().alias("fetched_at"), "body"
     )
-    with stored(rows, lake) as landed:
+    with stored(spark, rows, lake) as landed:
         check_bodies(landed, find_fields=False)
         return replace_table(landed, lake.responses, lake.format)
 
 
+def _refuse_empty(n_rows: int) -> None:
+    if n_rows == 0:
+        raise EmptyFeedError("the API responses hold no card record to land; bronze left as it was")
+
+
 def bronze_job(
     spark: SparkSession,
-    responses: DataFrame,
+    responses: DataFrame | str,
     lake: Lakehouse | str,
     at=None,
     response_key: str | None = "response_id",
@@ -122,37 +126,31 @@ def bronze_job(
 ) -> int:
     """Land every card record of the API responses in bronze, stamped with one run time.
 
-    ``responses`` has a ``body`` column (and ``response_key``, whose copies count once), as
-    read from :func:`pricegap.sources.api_source` or a landed response table. Every element of
-    every body's ``data`` list becomes one row, repeated records kept; columns are the record's
-    fields by name (see :func:`pricegap.sources.records_to_table`) and ``ingested_at`` is the run
-    stamp text, replacing any record field of that name. Bronze is replaced whole, schema
-    included, since optional API fields come and go between runs. Passing ``fields`` (the
-    extra fields to keep) skips discovering them, which halves the cost of the check pass. Fails, replacing nothing, when a body is
-    not a JSON object with a data list or when no body holds a record. Responses that are not
-    stored yet are fetched once, by :func:`stored`.
+    ``responses`` has a ``body`` column (and ``response_key``, whose copies count once). It is the
+    path of a table of landed responses, or a DataFrame such as
+    :func:`pricegap.sources.api_source` gives, whose rows are fetched or computed once and kept for
+    the time of the job. Every element of every body's ``data`` list becomes one row, repeated records
+    kept; columns are the record's fields by name (see :func:`pricegap.sources.records_to_table`) and
+    ``ingested_at`` is the run stamp text, replacing any record field of that name. Bronze is replaced
+    whole, schema included, since optional API fields come and go between runs. Finding these fields
+    takes a pass over the bodies of its own, which passing ``fields`` (the extra fields to keep) saves.
+    Fails, leaving bronze as it was, when a body is not a JSON object with a data list or when no body
+    holds a record.
     """
     lake = _as_lake(lake)
-    with stored(responses, lake) as landed:
-        return _bronze_of_stored(spark, landed, lake, at, response_key, fields)
-
-
-def _bronze_of_stored(spark, responses, lake, at, response_key, fields) -> int:
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
-    n_records, found = check_bodies(responses, find_fields=fields is None)
-    fields = found if fields is None else list(fields)
-    if n_records == 0:
-        raise EmptyFeedError("the API responses hold no card record; bronze left as it was")
-    records = bronze_records(distinct_responses(responses, response_key), fields)
-    bronze = stamp_ingestion(records, stamp)
-    n = replace_table(bronze, lake.bronze, lake.format)
+    with stored(spark, responses, lake) as landed:
+        if fields is None:
+            fields = check_bodies(landed)[1]
+        records = bronze_records(distinct_responses(landed, response_key), fields)
+        n = replace_table(stamp_ingestion(records, stamp), lake.bronze, lake.format, check=_refuse_empty)
     log.info("bronze: %d card records landed at %s", n, lake.bronze)
     return n
 
 
 def validated_bronze_job(
     spark: SparkSession,
-    responses: DataFrame,
+    responses: DataFrame | str,
     lake: Lakehouse | str,
     at=None,
     response_key: str = "response_id",
@@ -163,47 +161,22 @@ def validated_bronze_job(
     (``response_id, position, record, errors``) and nowhere else. Fails, leaving bronze
     untouched, when a body is bad or no record is valid. Returns (bronze rows, quarantined rows).
 
-    The bodies are parsed twice. The first pass reads them as VARIANT, checks every record and
-    writes the quarantine. The second reads them on the fast typed path and drops the
-    quarantined (response, position) keys with an anti join.
+    The distinct responses are stored once and then read twice. The first pass reads them as VARIANT,
+    checks every record and writes the quarantine. The second reads them on the fast typed path and
+    drops the quarantined (response, position) keys with an anti join.
     """
     lake = _as_lake(lake)
-    with stored(responses, lake) as landed:
-        return _valid_bronze_of_stored(spark, landed, lake, at, response_key)
-
-
-def _valid_bronze_of_stored(spark, responses, lake, at, response_key) -> tuple[int, int]:
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
-    keep = [response_key] if response_key in responses.columns else []
-    unique = distinct_responses(responses, response_key)
-    checked = validate_records(parse_records(unique, keep=keep))
-    # The quarantine write is also the check pass: while it runs, count the valid records and
-    # collect their field names for bronze's schema.
-    seen = Observation()
-    valid = F.col("valid")
-    watched = checked.observe(
-        seen,
-        F.count(F.when(valid, F.lit(1))).alias("n_valid"),
-        # Variant objects keep their keys sorted, so the set holds one entry per distinct
-        # combination of fields, not one per record.
-        F.array_sort(F.array_distinct(F.flatten(F.collect_set(F.when(valid, field_names(F.col("record"))))))).alias(
-            "fields"
-        ),
-    )
-    rejected = watched.filter(~valid).select(*keep, "position", F.to_json("record").alias("record"), "errors")
-    n_bad = overwrite_table(rejected, lake.quarantine, lake.format)
-    metrics = seen.get
-    if not metrics["n_valid"]:
-        raise EmptyFeedError("no API record meets the card contract; bronze left as it was")
-    fields = list(metrics["fields"] or [])
-    if keep:
-        bad = scan_table(spark, lake.quarantine, lake.format, require_complete=True).select(*keep, "position")
-        typed = bronze_records(unique, fields, keep=keep, with_position=True)
-        records = typed.join(bad, [*keep, "position"], "left_anti").drop(*keep, "position")
-    else:
-        records = records_to_table(checked.filter(valid).select("record"), fields=fields)
-    bronze = stamp_ingestion(records, stamp)
-    n = replace_table(bronze, lake.bronze, lake.format)
+    with stored(spark, responses, lake, response_key) as unique:
+        where = [response_key, "position"]
+        fields = check_bodies(unique)[1]
+        checked = validate_records(parse_records(unique, keep=[response_key]))
+        rejected = checked.filter(~F.col("valid")).select(*where, F.to_json("record").alias("record"), "errors")
+        n_bad = overwrite_table(rejected, lake.quarantine, lake.format)
+        bad = scan_table(spark, lake.quarantine, lake.format).select(*where)
+        typed = bronze_records(unique, fields, keep=[response_key], with_position=True)
+        bronze = stamp_ingestion(typed.join(bad, where, "left_anti").drop(*where), stamp)
+        n = replace_table(bronze, lake.bronze, lake.format, check=_refuse_empty)
     log.info("bronze: %d valid card records landed, %d quarantined", n, n_bad)
     return n, n_bad
 
@@ -274,7 +247,7 @@ def silver_gold_refresh(spark: SparkSession, bronze: str, lake: Lakehouse | str,
 
 def full_refresh(
     spark: SparkSession,
-    responses: DataFrame,
+    responses: DataFrame | str,
     lake: Lakehouse | str,
     at=None,
     fields: Sequence[str] | None = None,
@@ -293,7 +266,7 @@ def full_refresh(
 
 
 def validated_full_refresh(
-    spark: SparkSession, responses: DataFrame, lake: Lakehouse | str, at=None, **gold_args
+    spark: SparkSession, responses: DataFrame | str, lake: Lakehouse | str, at=None, **gold_args
 ) -> dict[str, int]:
     """:func:`full_refresh` with record validation on; bad records go to the quarantine."""
     lake = _as_lake(lake)

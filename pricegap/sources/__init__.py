@@ -13,17 +13,21 @@ from pricegap.sources.envelope import (
     unnest_envelope,
 )
 from pricegap.sources.tables import (
+    append_table,
     is_complete,
     overwrite_merge_schema,
     overwrite_table,
     replace_table,
+    restore_version,
     scan_table,
     sql_over_files,
+    table_versions,
 )
 
 __all__ = [
     "BRONZE_FIELDS",
     "api_source",
+    "append_table",
     "bronze_records",
     "check_bodies",
     "distinct_responses",
@@ -36,7 +40,9 @@ __all__ = [
     "record_field_names",
     "records_to_table",
     "replace_table",
+    "restore_version",
     "scan_table",
     "sql_over_files",
+    "table_versions",
     "unnest_envelope",
 ]

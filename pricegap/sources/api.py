@@ -1,32 +1,27 @@
 """The catalog API source: fetch JSON endpoints on executors, one body per URL.
 
-Two entry points share one fetch routine:
-
-* :func:`api_source` takes a list of URLs and reads them through a Python data source whose
-  input partitions each hold a slice of the list, so executors do the fetching in parallel.
-* :func:`fetch_bodies` takes a DataFrame of URLs, for URL sets too large to hold on the driver,
-  spreads them over many tasks and fetches each Arrow batch inside ``mapInPandas``.
-
-Any URL that cannot be read, or that answers with an HTTP error status, fails the whole read.
+The URLs are spread over the cluster's tasks. Each task keeps a few requests in flight and hands on
+the answers in groups of bounded size, so that it never holds more than one group and the requests
+that are under way. Any URL that cannot be read, or that answers with an HTTP error status, fails
+the whole read.
 """
 
 from __future__ import annotations
 
-import json
 import urllib.request
-from collections.abc import Iterator, Sequence
+from collections import deque
+from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from pricegap._workers import ship_code
 
 BODY_SCHEMA = "url string, body string"
 DEFAULT_TIMEOUT = 30.0
-# Longest URL list carried inside the data source's options; longer lists become a DataFrame.
-OPTION_LIST_LIMIT = 10_000
+# Characters of the bodies that a task hands on at once.
+GROUP_CHARS = 16 << 20
 
 
 def fetch(url: str, timeout: float = DEFAULT_TIMEOUT) -> str:
@@ -38,90 +33,44 @@ def fetch(url: str, timeout: float = DEFAULT_TIMEOUT) -> str:
         return resp.read().decode("utf-8")
 
 
-class _UrlSlice(InputPartition):
-    def __init__(self, urls: list[str]):
-        self.urls = urls
-
-
-class CatalogApiReader(DataSourceReader):
-    def __init__(self, options):
-        self.urls = json.loads(options["urls"])
-        self.timeout = float(options.get("timeout", DEFAULT_TIMEOUT))
-        self.per_partition = max(1, int(options.get("urls_per_partition", 1)))
-        self.concurrency = max(1, int(options.get("concurrency", 1)))
-
-    def partitions(self):
-        step = self.per_partition
-        return [_UrlSlice(self.urls[i : i + step]) for i in range(0, len(self.urls), step)] or [_UrlSlice([])]
-
-    def __getstate__(self):
-        # Each task reads its own slice from its partition; the reader shipped with every task
-        # leaves the whole list behind.
-        state = dict(self.__dict__)
-        state["urls"] = []
-        return state
-
-    def read(self, partition):
-        if self.concurrency == 1 or len(partition.urls) < 2:
-            for url in partition.urls:
-                yield (url, fetch(url, self.timeout))
-            return
-        with ThreadPoolExecutor(max_workers=self.concurrency) as pool:
-            bodies = pool.map(lambda u: fetch(u, self.timeout), partition.urls)
-            yield from zip(partition.urls, bodies)
-
-
-class CatalogApiSource(DataSource):
-    """``spark.read.format("catalog_api").option("urls", json_list).load()``"""
-
-    @classmethod
-    def name(cls):
-        return "catalog_api"
-
-    def schema(self):
-        return BODY_SCHEMA
-
-    def reader(self, schema):
-        return CatalogApiReader(self.options)
+def fetch_in_groups(
+    urls: Iterable[str], timeout: float = DEFAULT_TIMEOUT, concurrency: int = 8, group_chars: int = GROUP_CHARS
+) -> Iterator[pd.DataFrame]:
+    """``url, body`` frames in the order of ``urls``, each cut as soon as its bodies reach ``group_chars``."""
+    group: list[tuple[str, str]] = []
+    size = 0
+    with ThreadPoolExecutor(max_workers=concurrency) as pool:
+        waiting: deque = deque()
+        urls = iter(urls)
+        while True:
+            while len(waiting) < concurrency and (url := next(urls, None)) is not None:
+                waiting.append((url, pool.submit(fetch, url, timeout)))
+            if not waiting:
+                break
+            url, answer = waiting.popleft()
+            group.append((url, answer.result()))
+            size += len(group[-1][1])
+            if size >= group_chars:
+                yield pd.DataFrame(group, columns=["url", "body"])
+                group, size = [], 0
+    if group:
+        yield pd.DataFrame(group, columns=["url", "body"])
 
 
 def api_source(
     spark: SparkSession,
     urls: Sequence[str] | DataFrame,
     timeout: float = DEFAULT_TIMEOUT,
-    urls_per_partition: int | None = None,
     concurrency: int = 8,
-    list_limit: int = OPTION_LIST_LIMIT,
+    partitions: int | None = None,
 ) -> DataFrame:
     """One row per URL (a URL listed twice gives two rows): ``url`` as given, ``body`` as served.
 
-    ``urls`` may be a list (read through the ``catalog_api`` data source) or a DataFrame with a
-    ``url`` column (fetched by :func:`fetch_bodies`). A list is cut into slices of
-    ``urls_per_partition`` URLs, one task each; by default into about two slices per core of
-    the cluster, and never fewer URLs than one per task. Within a task ``concurrency``
-    requests are in flight at once, each bounded by ``timeout`` seconds. A list longer than
-    ``list_limit`` is not packed into the read's options (which every planner sees) but turned
-    into a DataFrame and fetched by :func:`fetch_bodies`.
+    ``urls`` is a list or a DataFrame with a ``url`` column; see :func:`fetch_bodies`.
     """
-    if isinstance(urls, DataFrame):
-        return fetch_bodies(urls, timeout=timeout, concurrency=concurrency)
-    urls = list(urls)
-    if len(urls) > list_limit:
-        frame = spark.createDataFrame([(u,) for u in urls], "url string")
-        return fetch_bodies(frame, timeout=timeout, concurrency=concurrency)
-    if urls_per_partition is None:
-        slices = 2 * spark.sparkContext.defaultParallelism
-        urls_per_partition = max(1, -(-len(urls) // slices))
-    ship_code()
-    spark.dataSource.register(CatalogApiSource)
-    return (
-        spark.read.format("catalog_api")
-        .option("urls", json.dumps(urls))
-        .option("timeout", str(timeout))
-        .option("urls_per_partition", str(urls_per_partition))
-        .option("concurrency", str(concurrency))
-        .load()
-    )
+    if not isinstance(urls, DataFrame):
+        urls = spark.createDataFrame([(u,) for u in urls], "url string")
+    return fetch_bodies(urls, timeout=timeout, concurrency=concurrency, partitions=partitions)
 
 
 def fetch_bodies(
@@ -133,19 +82,14 @@ def fetch_bodies(
 ) -> DataFrame:
     """Fetch every URL of a DataFrame on the executors; one output row per input row.
 
-    The URLs are first spread round-robin over ``partitions`` tasks (default: the cluster's
-    default parallelism), so a URL table stored in a few files is still fetched by many
-    executors; within a task, ``concurrency`` requests are in flight at once. Any failed request
-    fails the task, and with it the read.
+    The URLs are first spread evenly over ``partitions`` tasks (default: two per core of the
+    cluster), so a URL table stored in a few files is still fetched by many executors. Within a task
+    ``concurrency`` requests are in flight at once, each bounded by ``timeout`` seconds.
     """
     ship_code()
-    n = partitions or urls.sparkSession.sparkContext.defaultParallelism
+    n = partitions or 2 * urls.sparkSession.sparkContext.defaultParallelism
 
     def fetch_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
-            for pdf in batches:
-                batch_urls = pdf[url_col].tolist()
-                bodies = list(pool.map(lambda u: fetch(u, timeout), batch_urls))
-                yield pd.DataFrame({"url": batch_urls, "body": bodies})
+        yield from fetch_in_groups((url for batch in batches for url in batch["url"]), timeout, concurrency)
 
-    return urls.select(url_col).repartition(n).mapInPandas(fetch_batches, BODY_SCHEMA)
+    return urls.select(urls[url_col].alias("url")).repartition(n).mapInPandas(fetch_batches, BODY_SCHEMA)

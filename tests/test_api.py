@@ -1,14 +1,13 @@
 """The API source, against local file URLs (no network or server is needed)."""
 
 import io
-import json
 import os
 import urllib.request
 
 import pytest
 
 from pricegap.sources import api_source
-from pricegap.sources.api import fetch
+from pricegap.sources.api import fetch, fetch_in_groups
 
 # Made-up response bodies for the test.
 BODIES = [
@@ -29,15 +28,14 @@ def endpoints(workdir):
     return urls
 
 
-def test_one_partition_and_one_body_per_url(spark, endpoints):
+def test_one_body_per_url(spark, endpoints):
     df = api_source(spark, endpoints)
-    assert df.rdd.getNumPartitions() == 3
     got = {r.url: r.body for r in df.collect()}
     assert got == dict(zip(endpoints, BODIES))
 
 
 def test_url_listed_twice_gives_two_rows(spark, endpoints):
-    df = api_source(spark, endpoints + endpoints[:1], urls_per_partition=2)
+    df = api_source(spark, endpoints + endpoints[:1], partitions=2)
     assert sorted(r.url for r in df.collect()) == sorted(endpoints + endpoints[:1])
 
 
@@ -67,17 +65,18 @@ def test_error_status_raises(monkeypatch):
     assert fetch("http://catalog.invalid/page", timeout=1) == "{}"
 
 
-def test_reader_shipped_to_tasks_leaves_the_url_list_behind():
-    import pickle
-
-    from pricegap.sources.api import CatalogApiReader
-
-    urls = [f"file:///made-up/{i}.json" for i in range(1000)]
-    reader = CatalogApiReader({"urls": json.dumps(urls), "urls_per_partition": "10"})
-    parts = reader.partitions()
-    assert [u for p in parts for u in p.urls] == urls and len(parts) == 100
-    assert pickle.loads(pickle.dumps(reader)).urls == []
-    assert [p.urls for p in reader.partitions()] == [p.urls for p in parts]
+def test_bodies_are_handed_on_in_small_groups(endpoints):
+    urls = endpoints * 30
+    asked = []
+    groups = fetch_in_groups((asked.append(u) or u for u in urls), concurrency=4, group_chars=200)
+    first = next(groups)
+    # Only this group, and the few requests under way, have been asked for.
+    assert first["body"].str.len().sum() < 200 + max(map(len, BODIES)) and len(asked) <= len(first) + 4
+    rest = list(groups)
+    assert len(rest) > 10
+    got = [tuple(r) for g in [first, *rest] for r in g.itertuples(index=False)]
+    assert got == list(zip(urls, BODIES * 30))
+    assert list(fetch_in_groups([])) == []
 
 
 def test_many_urls_are_sliced_and_fetched_concurrently(spark, endpoints):
@@ -88,12 +87,6 @@ def test_many_urls_are_sliced_and_fetched_concurrently(spark, endpoints):
     assert sorted(got) == sorted(zip(urls, BODIES * 20))
 
 
-def test_long_url_lists_are_fetched_as_a_dataframe(spark, endpoints):
-    urls = endpoints * 4
-    df = api_source(spark, urls, list_limit=5)
-    assert sorted((r.url, r.body) for r in df.collect()) == sorted(zip(urls, BODIES * 4))
-
-
 def test_unreadable_url_in_a_url_table_fails_the_read(spark, endpoints, workdir):
     from pricegap.sources import fetch_bodies
 

@@ -19,7 +19,7 @@ from pricegap.plans import (
     validated_bronze_job,
     validated_full_refresh,
 )
-from pricegap.sources import scan_table
+from pricegap.sources import scan_table, table_versions
 
 from .conftest import data_folder
 
@@ -37,7 +37,7 @@ def made_up_feed(spark, *bodies):
 
 
 def rows_of(spark, path):
-    return sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=repr)
+    return sorted((tuple(r) for r in scan_table(spark, path).collect()), key=repr)
 
 
 def test_bronze_lands_every_record_of_distinct_responses(spark, workdir):
@@ -80,7 +80,7 @@ def test_refresh_stops_at_first_failed_stage(spark, workdir):
     bad = made_up_feed(spark, '{"data": [{"id": 2147483648, "name": "Overflow", "card_prices": []}]}')
     with pytest.raises(Exception, match="32-bit"):
         full_refresh(spark, bad, lake, at=STAMP)
-    assert spark.read.parquet(lake.bronze).count() == 1
+    assert scan_table(spark, lake.bronze).count() == 1
     assert rows_of(spark, lake.gold) == old_gold
     full_refresh(spark, feed(spark), lake, at=STAMP)
     assert rows_of(spark, lake.gold) == old_gold
@@ -91,7 +91,7 @@ def test_silver_has_one_row_per_key(spark, workdir):
     bronze = data_folder("odd") + "/card_records.parquet"
     n = silver_job(spark, bronze, lake.silver)
     records = spark.read.parquet(bronze)
-    silver = spark.read.parquet(lake.silver)
+    silver = scan_table(spark, lake.silver)
     assert n == silver.count() == records.select("id", "name").distinct().count()
     assert silver.select("id", "name").distinct().count() == n
     assert "desc" not in silver.columns and "power" not in silver.columns
@@ -102,7 +102,8 @@ def test_gold_is_stored_in_gap_order(spark, workdir):
     silver = data_folder("sf0.01") + "/card_silver.parquet"
     n = gold_job(spark, silver, lake.gold)
     diffs = []
-    for part in sorted(glob.glob(os.path.join(lake.gold, "part-*.parquet"))):
+    (folder,) = table_versions(spark, lake.gold)[-1].locations
+    for part in sorted(glob.glob(os.path.join(folder, "part-*.parquet"))):
         diffs += pq.read_table(part, columns=["price_diff"]).column(0).to_pylist()
     assert len(diffs) == n > 0
     assert diffs == sorted(diffs, reverse=True)
@@ -112,12 +113,12 @@ def test_validated_bronze_quarantines_bad_records(spark, workdir):
     lake = Lakehouse(workdir)
     responses = feed(spark, "sf0.01")
     n_ok, n_bad = validated_bronze_job(spark, responses, lake, at=STAMP)
-    quarantine = spark.read.parquet(lake.quarantine)
+    quarantine = scan_table(spark, lake.quarantine)
     assert quarantine.count() == n_bad > 0
     assert quarantine.filter(F.size("errors") == 0).count() == 0
     total = bronze_job(spark, responses, Lakehouse(os.path.join(workdir, "all")), at=STAMP)
     assert n_ok + n_bad == total
-    assert spark.read.parquet(lake.bronze).count() == n_ok
+    assert scan_table(spark, lake.bronze).count() == n_ok
     counts = validated_full_refresh(spark, responses, Lakehouse(os.path.join(workdir, "v")), at=STAMP)
     assert counts["bronze"] == n_ok and counts["quarantine"] == n_bad
 
@@ -154,7 +155,7 @@ def test_silver_keeps_the_latest_run_of_each_key(spark, workdir):
         key = (r.id, r.name)
         if r.ingested_at is not None and (key not in latest or r.ingested_at > latest[key]):
             latest[key] = r.ingested_at
-    got = {(r.id, r.name): r.ingested_at for r in spark.read.parquet(lake.silver).collect()}
+    got = {(r.id, r.name): r.ingested_at for r in scan_table(spark, lake.silver).collect()}
     assert set(latest) <= set(got)
     assert all(got[k] == v for k, v in latest.items())
 
@@ -164,7 +165,7 @@ def test_bronze_with_known_fields_skips_discovery(spark, workdir):
     found = Lakehouse(os.path.join(workdir, "found"))
     given = Lakehouse(os.path.join(workdir, "given"))
     bronze_job(spark, responses, found, at=STAMP)
-    extras = [c for c in spark.read.parquet(found.bronze).columns if c not in (
+    extras = [c for c in scan_table(spark, found.bronze).columns if c not in (
         "id", "name", "type", "desc", "race", "archetype", "card_prices", "power", "guard", "element", "ingested_at")]
     bronze_job(spark, responses, given, at=STAMP, fields=extras)
     assert rows_of(spark, found.bronze) == rows_of(spark, given.bronze)

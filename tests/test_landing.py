@@ -3,10 +3,9 @@
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
-from pricegap.plans import Lakehouse, bronze_job, land_responses
-from pricegap.sources import bronze_records, overwrite_table, parse_records, replace_table, scan_table
+from pricegap.plans import EmptyFeedError, Lakehouse, bronze_job, land_responses, silver_job, validated_bronze_job
+from pricegap.sources import api, api_source, bronze_records, parse_records, records_to_table, scan_table, unnest_envelope
 from pricegap.sources.envelope import check_bodies
 from pricegap.streaming import bronze_stream_ingest, run_until_caught_up
 
@@ -71,13 +70,70 @@ def test_price_numbers_keep_their_text(spark):
     ]
 
 
-def test_a_table_is_not_overwritten_with_its_own_rows(spark, workdir):
-    path = f"{workdir}/t"
-    replace_table(spark.range(5), path)
-    for write in (overwrite_table, replace_table):
-        with pytest.raises(ValueError, match="itself"):
-            write(spark.read.parquet(path).where(F.col("id") > 2), path)
-    assert spark.read.parquet(path).count() == 5
+def served(folder, bodies):
+    """File URLs of the bodies."""
+    folder.mkdir(exist_ok=True)
+    for i, body in enumerate(bodies):
+        (folder / f"{i}.json").write_text(body, encoding="utf-8")
+    return [f"file://{folder}/{i}.json" for i in range(len(bodies))]
+
+
+def test_a_stored_table_of_urls_is_fetched_once(spark, workdir, tmp_path, monkeypatch):
+    """Its rows come from files, but the answers to its URLs do not."""
+    lake = Lakehouse(f"{workdir}/my lake")
+    marks = tmp_path / "marks"
+    marks.mkdir()
+
+    def counted(url, timeout=0, fetch=api.fetch):
+        with open(f"{marks}/{url.rpartition('/')[2]}", "a") as f:
+            f.write("x")
+        return fetch(url)
+
+    monkeypatch.setattr(api, "fetch", counted)
+    spark.createDataFrame([(u,) for u in served(tmp_path / "a", [good(1), good(2)])], "url string").write.parquet(f"{workdir}/urls")
+    urls = spark.read.parquet(f"{workdir}/urls")
+    assert land_responses(spark, api_source(spark, urls), lake) == 2
+    assert [len(m.read_text()) for m in marks.iterdir()] == [1, 1]
+    assert bronze_job(spark, api_source(spark, urls), lake) == 2
+    assert [len(m.read_text()) for m in marks.iterdir()] == [2, 2]
+
+    served(tmp_path / "a", [good(3), "<html>try later</html>"])
+    for job in (land_responses, bronze_job):
+        with pytest.raises(Exception, match="data list"):
+            job(spark, api_source(spark, urls), lake)
+    assert {r.id for r in scan_table(spark, lake.bronze).collect()} == {1, 2}
+    assert {r.body for r in scan_table(spark, lake.responses).collect()} == {good(1), good(2)}
+
+
+# Made-up records with names that differ in case alone, ids that are no integer, and price numbers.
+ODD_RECORDS = """{"data": [
+  {"id": 7, "name": "Plain", "Name": "Other", "NAME": "Third", "type": "t", "desc": "d",
+   "card_prices": [{"cardmarket_price": 1.50, "tcgplayer_price": 1e2, "ebay_price": "1"}]},
+  {"id": 99999999999999999999, "name": "Twin"}, {"id": 1.5, "name": "Twin"}, {"id": "8", "name": "Text"}, {"name": "None"}]}"""
+
+
+def test_odd_records_are_read_alike_on_every_path(spark, workdir):
+    table = f"{workdir}/responses"
+    df = spark.createDataFrame([(1, ODD_RECORDS)], "response_id long, body string")
+    df.write.parquet(table)
+    lake = Lakehouse(workdir)
+    bronze_job(spark, table, lake)
+    run_until_caught_up(bronze_stream_ingest(spark, table, f"{workdir}/stream", f"{workdir}/c"))
+    found = [scan_table(spark, lake.bronze), scan_table(spark, f"{workdir}/stream"), records_to_table(unnest_envelope(df))]
+    for rows in found:
+        got = {(r.id, r.unreadable_id, r["name"]): r for r in rows.collect()}
+        assert set(got) == {
+            (7, None, "Plain"), (None, "99999999999999999999", "Twin"), (None, "1.5", "Twin"), (8, None, "Text"), (None, None, "None")
+        }
+        plain = got[7, None, "Plain"]
+        assert (plain["NAME_2"], plain["Name_3"]) == ("Third", "Other")
+        assert plain.card_prices[0] == {"cardmarket_price": "1.50", "tcgplayer_price": "1e2", "ebay_price": "1"}
+    with pytest.raises(Exception, match="not an integer"):
+        silver_job(spark, lake.bronze, lake.silver)
+    # None of them has all that the card contract asks for.
+    with pytest.raises(EmptyFeedError):
+        validated_bronze_job(spark, table, lake)
+    assert scan_table(spark, lake.bronze).count() == 5 == scan_table(spark, lake.quarantine).count()
 
 
 def test_a_stream_refuses_a_folder_with_batch_rows(spark, workdir):

@@ -1,11 +1,26 @@
 """Stored layers: overwrite rules, schema widening, scans and SQL over files."""
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from pricegap.sources import is_complete, overwrite_merge_schema, overwrite_table, scan_table, sql_over_files
+from pricegap.sources import (
+    append_table,
+    is_complete,
+    overwrite_merge_schema,
+    overwrite_table,
+    replace_table,
+    restore_version,
+    scan_table,
+    sql_over_files,
+    table_versions,
+)
+
+
+def rows(spark, path):
+    return sorted(r.id for r in scan_table(spark, path).collect())
 
 
 def test_overwrite_replaces_rows(spark, workdir):
@@ -53,15 +68,78 @@ def test_merge_schema_refuses_type_change(spark, workdir):
     assert [tuple(r) for r in scan_table(spark, path).collect()] == [(1, "x")]
 
 
-def test_half_written_table_is_not_complete(spark, workdir):
+def failing(spark):
+    """Rows of which one fails while it is written."""
+    return spark.range(100).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error(F.lit("broken")).cast("long")).alias("id"))
+
+
+@pytest.mark.parametrize("write", [overwrite_table, replace_table, overwrite_merge_schema, append_table])
+def test_a_failed_write_leaves_the_table_and_nothing_else(spark, workdir, write):
+    path = os.path.join(workdir, "my lake", "t")
+    overwrite_table(spark.range(3), path)
+    before = sorted(os.listdir(os.path.join(path, "_versions")))
+    with pytest.raises(Exception, match="broken"):
+        write(failing(spark), path)
+    assert rows(spark, path) == [0, 1, 2]
+    assert sorted(os.listdir(os.path.join(path, "_versions"))) == before
+
+
+@pytest.mark.parametrize("write", [overwrite_table, replace_table, overwrite_merge_schema])
+def test_a_table_can_be_replaced_with_its_own_rows(spark, workdir, write):
+    path = os.path.join(workdir, "my lake", "t")
+    overwrite_table(spark.range(5), path)
+    old = scan_table(spark, path)
+    assert write(old.where("id > 2"), path) == 2
+    assert rows(spark, path) == [3, 4]
+    # Whoever was reading the old rows still can.
+    assert old.count() == 5
+
+
+def test_rows_of_a_dead_write_are_not_read(spark, workdir):
     path = os.path.join(workdir, "t")
     overwrite_table(spark.range(3), path)
-    assert is_complete(spark, path)
-    os.remove(os.path.join(path, "_SUCCESS"))
-    assert not is_complete(spark, path)
-    assert not is_complete(spark, os.path.join(workdir, "missing"))
+    spark.range(9).write.parquet(os.path.join(path, "_versions", "stopped"))
+    assert is_complete(spark, path) and rows(spark, path) == [0, 1, 2]
+    # Spark died while it wrote this plain folder, so its columns bind nobody.
+    plain = os.path.join(workdir, "plain")
+    spark.range(3).write.parquet(plain)
+    os.remove(os.path.join(plain, "_SUCCESS"))
+    assert not is_complete(spark, plain) and not is_complete(spark, os.path.join(workdir, "missing"))
     with pytest.raises(RuntimeError):
-        scan_table(spark, path, require_complete=True)
+        scan_table(spark, plain, require_complete=True)
+    with pytest.raises(ValueError, match="schema"):
+        overwrite_table(spark.range(1).selectExpr("'x' AS other"), plain)
+    os.mkdir(os.path.join(plain, "_temporary"))
+    assert overwrite_table(spark.range(1).selectExpr("'x' AS other"), plain) == 1
+    assert scan_table(spark, plain, require_complete=True).columns == ["other"]
+
+
+def test_added_rows_belong_to_the_current_version(spark, workdir):
+    path = os.path.join(workdir, "t")
+    assert append_table(spark.range(2), path) == 2
+    assert append_table(spark.range(5, 6).withColumn("v", F.lit("new")), path) == 1
+    assert sorted(map(tuple, scan_table(spark, path).collect()), key=repr) == [(0, None), (1, None), (5, "new")]
+    replace_table(spark.range(7, 8), path)
+    append_table(spark.range(8, 9), path)
+    assert rows(spark, path) == [7, 8]
+    assert [len(v.locations) for v in table_versions(spark, path)] == [1, 2, 1, 2]
+
+
+def test_an_earlier_version_can_be_restored_and_that_undone(spark, workdir):
+    path = os.path.join(workdir, "t")
+    for week in range(1, 5):
+        overwrite_table(spark.range(week), path, since=datetime(2026, 1, 7 * week))
+    assert restore_version(spark, path, datetime(2026, 1, 20)).since.day == 14
+    assert rows(spark, path) == [0, 1]
+    with pytest.raises(ValueError, match="no version"):
+        restore_version(spark, path, datetime(2026, 1, 1))
+    assert rows(spark, path) == [0, 1]
+    restore_version(spark, path, datetime(2026, 3, 1))
+    assert rows(spark, path) == [0, 1, 2, 3]
+    append_table(spark.range(9, 10), path)
+    restore_version(spark, path, datetime(2026, 1, 7))
+    restore_version(spark, path, datetime(2100, 1, 1))
+    assert rows(spark, path) == [0, 1, 2, 3, 9]
 
 
 def test_sql_over_files_binds_names(spark, workdir):
@@ -69,14 +147,3 @@ def test_sql_over_files_binds_names(spark, workdir):
     overwrite_table(spark.range(5), path)
     assert sql_over_files(spark, "SELECT count(*) AS n FROM {t}", t=path).first().n == 5
     assert sql_over_files(spark, "SELECT sum(id) AS s FROM layer_t", layer_t=path).first().s == 10
-
-
-def test_leftovers_of_an_unfinished_write_are_replaced(spark, workdir):
-    path = os.path.join(workdir, "t")
-    overwrite_table(spark.createDataFrame([(1, "x")], "a int, b string"), path)
-    os.remove(os.path.join(path, "_SUCCESS"))
-    assert overwrite_table(spark.createDataFrame([(2.5,)], "c double"), path) == 1
-    assert [tuple(r) for r in scan_table(spark, path, require_complete=True).collect()] == [(2.5,)]
-    os.remove(os.path.join(path, "_SUCCESS"))
-    assert overwrite_merge_schema(spark.createDataFrame([(7,)], "d int"), path) == 1
-    assert scan_table(spark, path).columns == ["d"]
