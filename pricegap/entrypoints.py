@@ -9,6 +9,8 @@ what they wrote, read back from its files.
 
 from __future__ import annotations
 
+from datetime import datetime, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ from pricegap.operators import (
     price_diff,
     price_gap_pct,
     price_moves,
+    price_outliers,
     report_columns,
     screen_opportunities,
     sort_by_gap,
@@ -40,6 +43,8 @@ from pricegap.plans import (
     bronze_job,
     full_refresh,
     gold_job,
+    incremental_refresh,
+    replay_runs,
     silver_gold_refresh,
     silver_job,
     validated_bronze_job,
@@ -50,15 +55,19 @@ from pricegap.sources import (
     bronze_records,
     check_bodies,
     distinct_responses,
+    overwrite_table,
     parse_records,
+    restore_version,
     scan_table,
     sql_over_files,
     unnest_envelope,
 )
-from pricegap.streaming import bronze_stream_ingest, run_until_caught_up, silver_stream_dedup
+from pricegap.streaming import bronze_stream_ingest, live_opportunities, run_until_caught_up, silver_stream_dedup
 
 # The run stamp used by the ready-made refreshes, so that two runs give identical tables.
 RUN_STAMP = "2026-04-01 00:00:00"
+# The time to which the ready-made rollback takes silver back.
+ROLLBACK_TIME = datetime(2026, 2, 15, 12, tzinfo=timezone.utc)
 
 
 def table_path(folder: str, name: str) -> str:
@@ -340,12 +349,22 @@ def card_price_moves(spark: SparkSession, folder: str) -> DataFrame:
     return price_moves(flatten_catalog(read_table(spark, folder, "card_records")))
 
 
-def landed_opportunity_periods(spark: SparkSession, folder: str) -> DataFrame:
-    """When each card of card_landings was a price-gap opportunity, by the run that landed it."""
+def _typed_landings(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of card_landings with silver's prices."""
     landings = read_table(spark, folder, "card_landings")
     quote, quote_type = first_quote("card_prices"), landings.schema["card_prices"].dataType.elementType
     prices = [to_money(quote_field(quote, key, quote_type)).alias(name) for name, key in SILVER_MARKETS]
-    return opportunity_periods(landings.select("id", "landing_id", "run_at", *prices))
+    return landings.select("id", "name", *prices, "run_at", "landing_id")
+
+
+def landed_opportunity_periods(spark: SparkSession, folder: str) -> DataFrame:
+    """When each card of card_landings was a price-gap opportunity, by the run that landed it."""
+    return opportunity_periods(_typed_landings(spark, folder))
+
+
+def landed_price_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices of card_landings that are ten times off what the card usually costs."""
+    return price_outliers(_typed_landings(spark, folder), factor=10)
 
 
 def dedup_bronze(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,9 +497,34 @@ def run_silver_gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return _sorted_gold(spark, lake.gold)
 
 
+def run_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply the landed updates to a lake whose silver is card_silver, and return the merged silver."""
+    lake = Lakehouse(new_workspace(spark, "updates"))
+    overwrite_table(read_table(spark, folder, "card_silver"), lake.silver)
+    incremental_refresh(spark, table_path(folder, "feed_updates"), lake)
+    return scan_table(spark, lake.silver, require_complete=True)
+
+
+def run_catalog_rollback(spark: SparkSession, folder: str) -> DataFrame:
+    """Replay the weekly runs of card_landings and return silver as it was in mid-February."""
+    lake = Lakehouse(new_workspace(spark, "rollback"))
+    landings = _typed_landings(spark, folder)
+    replay_runs(spark, landings.withColumn("id", to_id("id")), lake)
+    restore_version(spark, lake.silver, ROLLBACK_TIME)
+    return scan_table(spark, lake.silver, require_complete=True)
+
+
 # Streams.
 
 
+def run_live_opportunities(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the landed responses until caught up and return the opportunities that are open then."""
+    lake = Lakehouse(new_workspace(spark, "live"))
+    query = live_opportunities(spark, table_path(folder, "feed_responses"), lake, f"{lake.root}/_checkpoint")
+    run_until_caught_up(query)
+    return scan_table(spark, lake.live_gold, require_complete=True)
+
+
 def run_bronze_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the landed responses into a fresh bronze table until caught up; return bronze."""
     work = new_workspace(spark, "bronze-stream")

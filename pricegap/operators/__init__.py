@@ -2,7 +2,7 @@
 ``DataFrame.transform``. None of them performs I/O or collects rows to the driver."""
 
 from pricegap.operators.explore import layer_counts, preview
-from pricegap.operators.history import opportunity_periods, price_moves
+from pricegap.operators.history import opportunity_periods, price_moves, price_outliers
 from pricegap.operators.pricing import (
     filter_opportunities,
     gap_summary,
@@ -29,6 +29,7 @@ __all__ = [
     "price_diff",
     "price_gap_pct",
     "price_moves",
+    "price_outliers",
     "report_columns",
     "screen_opportunities",
     "sort_by_gap",

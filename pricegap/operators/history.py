@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegap.functions import abs_diff, percent_of
+from pricegap.operators.refine import SILVER_MARKETS
 
 
 def price_moves(typed: DataFrame, key: str = "id") -> DataFrame:
@@ -68,3 +69,30 @@ def opportunity_periods(typed: DataFrame, min_price=1, min_gap_pct=20) -> DataFr
     return placed.where("passes").groupBy("id", "n_failed", "closed_at").agg(
         F.min("run_at").alias("opened_at"), F.max("gap").alias("max_price_diff")
     ).select("id", "opened_at", "closed_at", "max_price_diff")
+
+
+def price_outliers(typed: DataFrame, factor: int = 10) -> DataFrame:
+    """Prices more than ``factor`` times, or less than one ``factor``-th of, what the card usually costs.
+
+    ``typed`` holds landed records with silver's prices, ``landing_id`` and ``run_at``; rows that share
+    a landing_id are one record. A card's ``usual_price`` on a market is the exact median of its prices
+    above 0 there, over all runs and names; where it has none, no price stands out. Zeros mean no offer
+    and never stand out, negative prices always do. Returns a row for each record and market:
+    ``landing_id, market, id, run_at, price, usual_price``.
+
+    Equal prices of a card are counted before anything is put in order, so the windows see a row for
+    each different price, however many records a card has.
+    """
+    markets = [F.struct(F.lit(k.removesuffix("_price")).alias("market"), F.col(c).alias("price")) for c, k in SILVER_MARKETS]
+    records = typed.select("landing_id", "id", "run_at", *[c for c, _ in SILVER_MARKETS]).dropDuplicates(["landing_id"])
+    prices = records.select("landing_id", "id", "run_at", F.explode(F.array(*markets)).alias("m")).select("*", "m.*").drop("m")
+    prices = prices.where("price != 0")
+    counts = prices.where("price > 0").groupBy("id", "market", "price").count()
+    card = Window.partitionBy("id", "market")
+    placed = counts.withColumn("upto", F.sum("count").over(card.orderBy("price"))).withColumn("n", F.sum("count").over(card))
+    # The middle record, or the two of them: those at (n + 1) div 2 and n div 2 + 1.
+    low = F.min(F.when(F.expr("upto >= (n + 1) div 2"), F.col("price")))
+    high = F.min(F.when(F.expr("upto >= n div 2 + 1"), F.col("price")))
+    usual = placed.groupBy("id", "market").agg(((low + high) * F.lit("0.5").cast("decimal(2,1)")).cast("decimal(11,3)").alias("usual_price"))
+    far = (F.col("price") > factor * F.col("usual_price")) | (factor * F.col("price") < F.col("usual_price"))
+    return prices.join(usual, ["id", "market"]).where(far).select("landing_id", "market", "id", "run_at", "price", "usual_price")

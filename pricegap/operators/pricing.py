@@ -71,14 +71,17 @@ def filter_opportunities(
     return df.filter((F.col(base) > _threshold(min_price)) & (gap > _threshold(min_gap_pct)))
 
 
-def report_columns(df: DataFrame) -> DataFrame:
+def report_columns(df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The gold report: name, type, archetype, both prices and the two metrics rounded half up.
 
+    Columns in ``keep`` come before them.
+
     ``price_diff`` is rounded to 2 places and ``price_gap_pct`` to 1, each from its exact value.
     """
     if "price_gap_pct" not in df.columns:
         df = with_gap_metrics(df)
     return df.select(
+        *keep,
         "name",
         "type",
         "archetype",
@@ -99,9 +102,9 @@ def sort_by_gap(df: DataFrame, by: str = "price_diff") -> DataFrame:
     return df.orderBy(F.col(by).desc_nulls_last(), *rest)
 
 
-def gold_rows(silver: DataFrame, min_price=1, min_gap_pct=20) -> DataFrame:
-    """Gold report rows of a silver frame, unsorted."""
-    return report_columns(filter_opportunities(with_gap_metrics(silver), min_price, min_gap_pct))
+def gold_rows(silver: DataFrame, min_price=1, min_gap_pct=20, keep: Sequence[str] = ()) -> DataFrame:
+    """Gold report rows of a silver frame, unsorted, after the columns in ``keep``."""
+    return report_columns(filter_opportunities(with_gap_metrics(silver), min_price, min_gap_pct), keep)
 
 
 def top_gaps(gold: DataFrame, k: int = 20) -> DataFrame:

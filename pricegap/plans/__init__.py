@@ -7,11 +7,13 @@ from pricegap.plans.jobs import (
     full_refresh,
     gold_job,
     land_responses,
+    replay_runs,
     silver_gold_refresh,
     silver_job,
     validated_bronze_job,
     validated_full_refresh,
 )
+from pricegap.plans.updates import incremental_refresh
 
 __all__ = [
     "EmptyFeedError",
@@ -19,7 +21,9 @@ __all__ = [
     "bronze_job",
     "full_refresh",
     "gold_job",
+    "incremental_refresh",
     "land_responses",
+    "replay_runs",
     "silver_gold_refresh",
     "silver_job",
     "validated_bronze_job",

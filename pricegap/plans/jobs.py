@@ -13,6 +13,7 @@ import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import datetime, timedelta
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +28,14 @@ from pricegap.sources.envelope import (
     distinct_responses,
     parse_records,
 )
-from pricegap.sources.tables import delete_folder, overwrite_merge_schema, overwrite_table, replace_table, scan_table
+from pricegap.sources.tables import (
+    EPOCH,
+    delete_folder,
+    overwrite_merge_schema,
+    overwrite_table,
+    replace_table,
+    scan_table,
+)
 
 log = logging.getLogger("pricegap")
 
@@ -63,8 +71,20 @@ class Lakehouse:
     def quarantine(self) -> str:
         return f"{self.root.rstrip('/')}/quarantine/cards"
 
+    @property
+    def set_aside(self) -> str:
+        return f"{self.root.rstrip('/')}/quarantine/elements"
+
+    @property
+    def newest(self) -> str:
+        return f"{self.root.rstrip('/')}/silver/newest_records"
+
+    @property
+    def live_gold(self) -> str:
+        return f"{self.root.rstrip('/')}/gold/live_opportunities"
 
-def _as_lake(lake: Lakehouse | str) -> Lakehouse:
+
+def as_lake(lake: Lakehouse | str) -> Lakehouse:
     return lake if isinstance(lake, Lakehouse) else Lakehouse(lake)
 
 
@@ -102,7 +122,7 @@ def land_responses(spark: SparkSession, answers: DataFrame, lake: Lakehouse | st
     they take the place of the last run's, so one that fails or is not a JSON object with a data list
     leaves that table, and bronze, as they were. Returns the number of responses.
     """
-    lake = _as_lake(lake)
+    lake = as_lake(lake)
     rows = answers.select(
         F.monotonically_increasing_id().alias("response_id"), "url", F.current_timestamp().alias("fetched_at"), "body"
     )
@@ -137,7 +157,7 @@ def bronze_job(
     Fails, leaving bronze as it was, when a body is not a JSON object with a data list or when no body
     holds a record.
     """
-    lake = _as_lake(lake)
+    lake = as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
     with stored(spark, responses, lake) as landed:
         if fields is None:
@@ -165,7 +185,7 @@ def validated_bronze_job(
     checks every record and writes the quarantine. The second reads them on the fast typed path and
     drops the quarantined (response, position) keys with an anti join.
     """
-    lake = _as_lake(lake)
+    lake = as_lake(lake)
     stamp = stamp_text(at, spark.conf.get("spark.sql.session.timeZone"))
     with stored(spark, responses, lake, response_key) as unique:
         where = [response_key, "position"]
@@ -239,7 +259,7 @@ def gold_job(
 
 def silver_gold_refresh(spark: SparkSession, bronze: str, lake: Lakehouse | str, **gold_args) -> dict[str, int]:
     """Rebuild silver, then gold, from stored bronze; stop at the first failure."""
-    lake = _as_lake(lake)
+    lake = as_lake(lake)
     counts = {"silver": silver_job(spark, bronze, lake.silver, lake.format)}
     counts["gold"] = gold_job(spark, lake.silver, lake.gold, lake.format, **gold_args)
     return counts
@@ -259,7 +279,7 @@ def full_refresh(
     stage overwrites its whole layer, so running the refresh again after a failure rebuilds all
     three, and two runs on one input and stamp give identical tables.
     """
-    lake = _as_lake(lake)
+    lake = as_lake(lake)
     counts = {"bronze": bronze_job(spark, responses, lake, at, fields=fields)}
     counts.update(silver_gold_refresh(spark, lake.bronze, lake, **gold_args))
     return counts
@@ -269,8 +289,25 @@ def validated_full_refresh(
     spark: SparkSession, responses: DataFrame | str, lake: Lakehouse | str, at=None, **gold_args
 ) -> dict[str, int]:
     """:func:`full_refresh` with record validation on; bad records go to the quarantine."""
-    lake = _as_lake(lake)
+    lake = as_lake(lake)
     n_bronze, n_bad = validated_bronze_job(spark, responses, lake, at)
     counts = {"bronze": n_bronze, "quarantine": n_bad}
     counts.update(silver_gold_refresh(spark, lake.bronze, lake, **gold_args))
     return counts
+
+
+def replay_runs(spark: SparkSession, landings: DataFrame, lake: Lakehouse | str) -> list[datetime]:
+    """Write silver once for each run of ``landings``, earliest first, as of that run; return the runs.
+
+    ``landings`` has silver-typed prices, ``landing_id`` and ``run_at``. Each run's silver holds its own
+    records alone, one row for each ``(id, name)``, the one landed last. Any of them can be made the
+    current one again with :func:`pricegap.sources.restore_version`. A run reads only its own landings,
+    which the scan finds by ``run_at``.
+    """
+    lake = as_lake(lake)
+    times = landings.select(F.unix_micros("run_at").alias("t")).distinct().orderBy("t").collect()
+    runs = [EPOCH + timedelta(microseconds=r.t) for r in times]
+    for run in runs:
+        latest = dedup_by_key(landings.where(F.col("run_at") == F.lit(run)), ("id", "name"), order_by=[-F.col("landing_id")])
+        overwrite_table(latest.drop("landing_id"), lake.silver, lake.format, since=run)
+    return runs

@@ -1,5 +1,6 @@
 """Continuous versions of the bronze and silver jobs on Structured Streaming."""
 
 from pricegap.streaming.ingest import bronze_stream_ingest, run_until_caught_up, silver_stream_dedup
+from pricegap.streaming.live import live_opportunities
 
-__all__ = ["bronze_stream_ingest", "run_until_caught_up", "silver_stream_dedup"]
+__all__ = ["bronze_stream_ingest", "live_opportunities", "run_until_caught_up", "silver_stream_dedup"]
