@@ -1,20 +1,19 @@
-"""Passages that repeat across documents, found as content-defined chunks of lines.
+"""Passages that repeat across documents, as content-defined chunks of lines.
 
-From every line a chunk runs on, and to every line one runs up, until it holds enough characters.
-So where a chunk is cut depends on its own lines alone, and each line of a passage that is long
-enough lies in a chunk within the passage, wherever it stands. Lines are pieces that end with a
-line break or a full stop, so a passage is also found inside a long paragraph.
+A rolling hash runs over the lines of every text, two at a time, and is looked up in the hashes of all
+texts. A chunk begins where the hash starts to be found elsewhere and ends where it no longer is, so its
+boundaries depend on its own lines alone and are the same wherever the passage stands. What a chunk
+holds is then compared byte by byte and cut from all texts but one. Lines are pieces that end with a line
+break or a full stop, so a passage is also found inside a long paragraph.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from pricegap.llm.text import broadcast_if_small, let, text_of
-from pricegap.session import shared_dir
+from pricegap.llm.text import let, text_of
+from pricegap.session import new_workspace
 
 LINE_ENDS = ("\n", ". ", "! ", "? ")
 # Stands for the cut between two lines: a character that texts are not expected to hold, and
@@ -32,77 +31,29 @@ def split_lines(text: Column) -> Column:
     return F.when(F.contains(text, F.lit(CUT)), odd).otherwise(plain)
 
 
-def _reach(sizes: Column, min_chars: int) -> Column:
-    """``(n, chars)`` of the first lines, two or more, that hold ``min_chars``; of all if none do."""
-
-    def add(acc: Column, size: Column) -> Column:
-        more = F.struct((acc["n"] + 1).alias("n"), (acc["chars"] + size).alias("chars"))
-        return F.when((acc["n"] >= 2) & (acc["chars"] >= min_chars), acc).otherwise(more)
-
-    return F.aggregate(sizes, F.struct(F.lit(0).alias("n"), F.lit(0).alias("chars")), add)
-
-
-def _chunks(lines: Column, min_chars: int) -> Column:
-    """``(hash, place)`` of each chunk: the fewest lines from a line on, or up to it, that suffice."""
-    most = max(min_chars, 2)  # no line is empty, so more lines are never needed
-
-    def of_lines(h: Column, sizes: Column) -> Column:
-        def reached(i: Column, step: int, search: Callable[[], Column], result: Callable[[Column, int], Column]) -> Column:
-            """Most chunks have few lines, which plain sums find faster than a search."""
-            total, found = F.get(sizes, i), F
-            for n in range(2, 6):
-                total = total + F.get(sizes, i + step * (n - 1))
-                found = found.when(total >= min_chars, result(total, n))
-            return found.when(F.get(sizes, i + 5 * step).isNotNull(), search())
-
-        def onward(size: Column, i: Column) -> Column:
-            def search() -> Column:
-                after = _reach(F.slice(sizes, i + 1, F.lit(most)), min_chars)
-                return let(after, lambda r: F.when(r["chars"] >= min_chars, r["n"]))
-
-            return reached(i, 1, search, lambda total, n: F.lit(n))
-
-        def upto(size: Column, i: Column) -> Column:
-            # A chunk that needs its last line is also the one that runs on from its first.
-            def search() -> Column:
-                before = F.slice(sizes, F.greatest(i + 2 - most, F.lit(1)), F.least(i + 1, F.lit(most)))
-                return let(_reach(F.reverse(before), min_chars), lambda r: F.when(r["chars"] - size >= min_chars, r["n"]))
-
-            return reached(i, -1, search, lambda total, n: F.when((total - size >= min_chars) & F.lit(n > 2), n))
-
-        def chunk(start: Column, length: Column) -> Column:
-            content = F.xxhash64(F.slice(h, start + 1, length))
-            return F.when(length.isNotNull(), F.struct(content.alias("hash"), _place(start, length).alias("place")))
-
-        first = F.transform(F.transform(sizes, onward), lambda n, i: chunk(i, n))
-        last = F.transform(F.transform(sizes, upto), lambda n, i: chunk(i + 1 - n, n))
-        return F.array_compact(F.concat(first, last))
+def rolling_hashes(lines: Column) -> Column:
+    """``(place, hash, n, n_next)`` for each line but the last: hash of it and the next, and their sizes."""
 
-    return let(F.transform(lines, lambda x: F.xxhash64(x)), lambda h: let(F.transform(lines, F.length), lambda n: of_lines(h, n)))
+    def pairs(read: Column) -> Column:
+        def pair(line: Column, i: Column) -> Column:
+            after = F.get(read, i + 1)
+            fields = i.alias("place"), F.xxhash64(line["h"], after["h"]).alias("hash"), line["n"].alias("n"), after["n"].alias("n_next")
+            return F.struct(*fields)
 
+        return F.slice(F.transform(read, pair), 1, F.greatest(F.size(read) - 1, F.lit(0)))
 
-def _place(start: Column, length: Column) -> Column:
-    """First line and number of lines in one number, which sets of places can hash."""
-    return F.shiftleft(start.cast("long"), 32) + length
-
-
-def _start(place: Column) -> Column:
-    return F.shiftright(place, 32).cast("int")
-
-
-def _length(place: Column) -> Column:
-    return place.bitwiseAND(F.lit((1 << 32) - 1)).cast("int")
+    return let(F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("h"), F.length(x).alias("n"))), pairs)
 
 
 def remove_repeated_passages(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_chars: int = 60
 ) -> DataFrame:
-    """``docs`` with each repeated chunk of lines cut from all texts but one, and ``n_removed_lines``.
+    """``docs`` with each repeated passage cut from all texts but one, and ``n_removed_lines``.
 
-    A chunk has at least two lines and ``min_chars`` characters. Hashes find the chunks that may
-    repeat; those are then grouped by their text itself, so only equal bytes count. The copy that
-    stays is the one in the document with the smallest id, and there the first. All other text
-    stays as it is, white space included.
+    A passage has at least two lines and ``min_chars`` characters. The copy of two lines that stays is
+    the one in the document with the smallest id, and there the first; those lines stay even if they are
+    part of another passage, so none is lost between two texts. All other text stays as it is, white space
+    included.
 
     A text whose every line repeats becomes empty; empty and null texts stay so. Equal rows with
     equal ids count as one document: each keeps its text. An empty table gives an empty result. An
@@ -117,39 +68,51 @@ def remove_repeated_passages(
     )
     lines = split_lines(text_of("body"))
     key = ["key_id", "key_text"]
-    chunks = keyed.select(*key, F.explode(let(lines, lambda x: _chunks(x, min_chars))).alias("chunk"))
-    repeated = chunks.groupBy(F.col("chunk.hash").alias("hash")).count().where("count > 1").select("hash")
-    # Checkpointed, the hashes are a plain input of the join, so Spark can split a very common one.
-    repeated = broadcast_if_small(repeated.checkpoint())
-    candidates = chunks.join(repeated, F.col("chunk.hash") == F.col("hash"), "left_semi")
-    candidates = candidates.groupBy(*key).agg(F.collect_set("chunk.place").alias("chunks"))
+    # Written once, the hashes are counted and then looked up without reading the texts again.
+    path = new_workspace(docs.sparkSession, "lines") + "/hashes"
+    keyed.select(*key, F.explode(rolling_hashes(lines)).alias("pair")).select(*key, "pair.*").write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    repeated = found.groupBy("hash").count().where("count > 1").select("hash")
+    places = found.join(repeated, "hash", "left_semi").dropDuplicates([*key, "place"])
+    # Places that follow each other are as far from their rank: these make up a chunk.
+    rank = F.dense_rank().over(Window.partitionBy(*key).orderBy("place"))
+    chunks = places.withColumn("chunk", F.col("place") - rank).groupBy(*key, "chunk").agg(
+        F.struct(F.min("place").alias("first"), F.max("place").alias("last")).alias("at"),
+        (F.sum("n") + F.max_by("n_next", "place")).alias("n_chars"),
+    )
+    chunks = chunks.where(F.col("n_chars") >= min_chars).groupBy(*key).agg(F.collect_list("at").alias("chunks"))
 
     def same(a: DataFrame, b: DataFrame) -> Column:
         return a["key_id"].eqNullSafe(b["key_id"]) & (a["key_text"] == b["key_text"])
 
-    found = keyed.join(candidates, same(keyed, candidates), "left").select(keyed["*"], "chunks")
-    pieces = let(
-        lines,
-        lambda x: F.transform(
-            "chunks",
-            lambda c: F.struct(c.alias("place"), F.array_join(F.slice(x, _start(c) + 1, _length(c)), "").alias("piece")),
-        ),
-    )
-    texts = found.where("chunks IS NOT NULL").select(*key, F.explode(pieces).alias("p"))
-    by_text = texts.groupBy("p.piece").agg(F.min(F.struct("key_id", "key_text", "p.place")).alias("first"))
-    stays = by_text.groupBy("first.key_id", "first.key_text").agg(F.collect_set("first.place").alias("stays"))
+    places = F.flatten(F.transform("chunks", lambda c: F.sequence(c["first"], c["last"])))
+    texts = keyed.join(chunks, same(keyed, chunks), "left").select(keyed["*"], places.alias("places"))
 
-    joined = found.join(stays, same(found, stays), "left").select(found["*"], "stays")
+    def pieces(lines: Column) -> Column:
+        return F.transform("places", lambda p: F.struct(p.alias("place"), F.concat(F.get(lines, p), F.get(lines, p + 1)).alias("piece")))
+
+    compared = texts.where("places IS NOT NULL").select(*key, F.explode(let(lines, pieces)).alias("p"))
+    by_text = compared.groupBy("p.piece").agg(F.min(F.struct(*key, "p.place")).alias("first"), F.count(F.lit(1)).alias("n"))
+    # What the first document that has a piece learns of it: whether others do have it, or just its hash.
+    firsts = by_text.groupBy("first.key_id", "first.key_text").agg(
+        F.collect_list(F.when(F.col("n") > 1, F.col("first.place"))).alias("stays"),
+        F.collect_list(F.when(F.col("n") == 1, F.col("first.place"))).alias("alone"),
+    )
+    joined = texts.join(firsts, same(texts, firsts), "left").select(texts["*"], "stays", "alone")
 
     def without_repeats(lines: Column) -> Column:
-        goes = F.array_except("chunks", F.coalesce("stays", F.array().cast("array<bigint>")))
-        places = F.array_distinct(F.flatten(F.transform(goes, lambda c: F.sequence(_start(c), _start(c) + _length(c) - 1))))
-        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), places)
-        text = F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "")
-        return F.struct(text.alias("text"), F.size(places).alias("n"))
-
-    cut = F.when(F.col("chunks").isNotNull(), let(lines, without_repeats))
-    result = joined.withColumn("cut", cut)
+        none = F.array().cast("array<int>")
+        stays, alone = F.coalesce("stays", none), F.coalesce("alone", none)
+
+        def both_lines(places: Column) -> Column:
+            return F.flatten(F.transform(places, lambda p: F.array(p, p + 1)))
+
+        goes = F.array_except("places", F.concat(stays, alone))
+        cut = F.array_except(both_lines(goes), both_lines(stays))
+        rest = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), cut)
+        return F.struct(F.array_join(F.transform(rest, lambda i: F.get(lines, i)), "").alias("text"), F.size(cut).alias("n"))
+
+    result = joined.withColumn("cut", F.when(F.col("places").isNotNull(), let(lines, without_repeats)))
     n_removed = F.coalesce("cut.n", F.lit(0))
     columns = {c: F.col("others")[c] for c in others}
     columns |= {id_col: F.col("key_id"), text_col: F.when(n_removed > 0, F.col("cut.text")).otherwise(F.col("body"))}

@@ -143,6 +143,32 @@ def test_repeated_passages_in_odd_rows(spark):
     assert remove_repeated_passages(docs.limit(0)).count() == 0
 
 
+def test_overlapping_passages_each_keep_a_whole_copy(spark):
+    a, b, c = (f"{x * 40}.\n" for x in "abc")
+    got = remove_repeated_passages(documents(spark, [(1, b + c), (2, a + b + c), (3, a + b)])).collect()
+    assert {r.doc_id: r.text for r in got} == {1: b + c, 2: a + b, 3: ""}
+
+
+def test_passages_are_found_as_by_comparing_all_texts(spark):
+    rng = random.Random(11)
+    passages = [prose(rng, rng.randint(50, 90)) + " " for _ in range(25)]
+    texts = {k: prose(rng, rng.randint(9, 90)) + " " + rng.choice(passages) + prose(rng, rng.randint(9, 90)) for k in range(120)}
+
+    def copies(texts):
+        """Occurrences of 40-word windows beyond the first, over all texts."""
+        found = collections.Counter()
+        for text in texts:
+            w = text.split()
+            found.update({tuple(w[i : i + 40]) for i in range(len(w) - 39)})
+        return sum(n - 1 for n in found.values())
+
+    got = remove_repeated_passages(documents(spark, texts.items())).collect()
+    assert copies(r.text for r in got) <= 0.05 * copies(texts.values())
+    # What no other text has stays: every word of the shared passages that goes is still in some text.
+    assert collections.Counter(w for r in got for w in r.text.split()).keys() == {w for t in texts.values() for w in t.split()}
+    assert all(p.strip() in " ".join(r.text for r in got) for p in passages if any(p in t for t in texts.values()))
+
+
 def test_split_lines_lose_nothing(spark):
     texts = ["a. b\nc", "", "\n\n", "x! \x1e y? z. ", "no end"]
     df = spark.createDataFrame([(t,) for t in texts], "t string")
