@@ -2,24 +2,49 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.llm.text import let, text_of
 
+# Names of licences in a statement such as "released under the MIT License", written like the
+# sentences below. Where one name begins another, the longer one comes first.
+BY, NC, SA, ND = r"(cc|creative commons) (by|attribution)", "( nc| non ?commercial)", "( sa| share ?alike)", "( nd| no ?deriv(ative)?s)"
+VERSION = "( version| v)? ?v?"
+NAMES = {
+    "Apache-2.0": rf"apache( software)?( licen[cs]e)?{VERSION}2( 0)?( licen[cs]e)?",
+    "MIT": r"(mit|expat|x11) licen[cs]e",
+    "BSD-3-Clause": r"(bsd 3 clause|3 clause bsd|(new|modified|revised) bsd)( licen[cs]e)?",
+    "BSD-2-Clause": r"(bsd 2 clause|2 clause bsd|(simplified|freebsd) bsd)( licen[cs]e)?",
+    "ISC": r"isc licen[cs]e",
+    "AGPL-3.0": rf"(gnu )?(affero general public licen[cs]e( agpl)?|agpl){VERSION}3( 0)?",
+    "LGPL-3.0": rf"(gnu )?(lesser general public licen[cs]e( lgpl)?|lgpl){VERSION}3( 0)?",
+    "LGPL-2.1": rf"(gnu )?(lesser general public licen[cs]e( lgpl)?|lgpl){VERSION}2 1",
+    "GPL-3.0": rf"(gnu )?(general public licen[cs]e( gpl)?|gpl){VERSION}3( 0)?",
+    "GPL-2.0": rf"(gnu )?(general public licen[cs]e( gpl)?|gpl){VERSION}2( 0)?",
+    "MPL-2.0": rf"(mozilla public licen[cs]e( mpl)?|mpl){VERSION}2( 0)?",
+    "EPL-2.0": rf"(eclipse public licen[cs]e( epl)?|epl){VERSION}2( 0)?",
+    "BSL-1.0": r"boost software licen[cs]e",
+    "CC0-1.0": r"(creative commons (zero|cc0)|cc0|cc zero)",
+    "Unlicense": r"unlicense",
+    "CC-BY-NC-SA": BY + NC + SA,
+    "CC-BY-NC-ND": BY + NC + ND,
+    "CC-BY-NC": BY + NC,
+    "CC-BY-SA": BY + SA,
+    "CC-BY-ND": BY + ND,
+    "CC-BY": BY,
+}
+UNDER = "(licen[cs]ed|released|distributed|available|published|provided|offered) under (the |an? )?(terms (and conditions )?of (the |an? )?)?"
+
 # Sentence identifiers and how the sentences read in lower case, words and digits only. A space
 # stands for anything between two words, also a line break or a full stop as in "v. 2.0"; "..." for
-# up to 30 words; "$" for the end of a sentence or line.
+# up to 30 words.
 SENTENCES = {
     "spdx": r"spdx license identifier \w+",
-    "apache2-short": r"(licensed|released|distributed|available) under (the )?apache (software )?licen[cs]e( version)? 2( 0)?( the license)?$",
     "apache2-comply": r"you may not use this file except in compliance with the license",
     "apache2-copy": r"you may obtain a copy of the license at",
     "apache2-asis": r"unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis",
     "apache2-see": r"see the license for the specific language governing permissions and limitations under the license",
-    "mit-short": r"(licensed|released|distributed|available) under (the )?(terms of the )?mit licen[cs]e$",
     "mit-grant": r"permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files",
     "mit-notice": r"the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "mit-asis": r"the software is provided as is without warranty of any kind",
@@ -31,19 +56,14 @@ SENTENCES = {
     "bsd-binary": r"redistributions in binary form must reproduce the above copyright notice",
     "bsd-endorse": r"neither the name of ... may be used to endorse or promote products derived from this software",
     "bsd-asis": r"this software is provided by the ... as is and any express or implied warranties",
-    "gpl3-short": r"(licensed|released|distributed|available) under (the )?(terms of the )?(gnu )?(general public license|gpl)( version| v)? ?3( 0)?( or later)?$",
-    "gpl2-short": r"(licensed|released|distributed|available) under (the )?(terms of the )?(gnu )?(general public license|gpl)( version| v)? ?2( 0)?( or later)?$",
     "gpl-free": r"this program is free software you can redistribute it and or modify it under the terms of the gnu general public license",
     "gpl-hope": r"this program is distributed in the hope that it will be useful",
     "gpl-copy": r"you should have received a copy of the gnu general public license along with this program",
     "mpl2": r"this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by-nc-sa": r"(licensed|released|available) under (a )?(cc|creative commons) by nc sa( \d 0)?",
-    "cc-by-nc-nd": r"(licensed|released|available) under (a )?(cc|creative commons) by nc nd( \d 0)?",
-    "cc-by-nc": r"(licensed|released|available) under (a )?(cc|creative commons) by nc( \d 0)?$",
-    "cc-by-sa": r"(licensed|released|available) under (a )?(cc|creative commons) by sa( \d 0)?",
-    "cc-by": r"(licensed|released|available) under (a )?(cc|creative commons) by( \d 0)?$",
     "public-domain": r"this is free and unencumbered software released into the public domain",
 }
+STATEMENTS = {f"under-{name}": UNDER + pattern for name, pattern in NAMES.items()}
+SENTENCES |= STATEMENTS | {"licensed-mit": r"licen[cs]ed under (the )?mit"}
 
 # Licences and the sentence identifiers that they need, in order. Longer rules come first, and
 # what a rule has used is not read again.
@@ -53,46 +73,27 @@ RULES = [
     ("ISC", "isc-grant isc-asis"),
     ("BSD-3-Clause", "bsd-grant bsd-source bsd-binary bsd-endorse bsd-asis"),
     ("BSD-2-Clause", "bsd-grant bsd-source bsd-binary bsd-asis"),
-    ("Apache-2.0", "apache2-short apache2-comply apache2-copy apache2-asis apache2-see"),
+    ("Apache-2.0", "under-Apache-2.0 apache2-comply apache2-copy apache2-asis apache2-see"),
     ("GPL-notice", "gpl-free gpl-hope gpl-copy"),
     ("GPL-notice", "gpl-free"),
-    ("Apache-2.0", "apache2-short"),
-    ("MIT", "mit-short"),
-    ("GPL-3.0", "gpl3-short"),
-    ("GPL-2.0", "gpl2-short"),
     ("MPL-2.0", "mpl2"),
-    ("CC-BY-NC-SA", "cc-by-nc-sa"),
-    ("CC-BY-NC-ND", "cc-by-nc-nd"),
-    ("CC-BY-NC", "cc-by-nc"),
-    ("CC-BY-SA", "cc-by-sa"),
-    ("CC-BY", "cc-by"),
     ("Unlicense", "public-domain"),
-    ("SPDX-tagged", "spdx"),
-]
-# Stands where a sentence may end.
-CUT = "\x1e"
-GAP = f"[ {CUT}]"
-HINTS = ("licens", "licenc", "permission", "redistribut", "warrant", "free software", "public domain")
-
-
-def _regex(pattern: str) -> str:
-    some_words = f"{GAP}(?:[^ {CUT}]+{GAP}){{1,30}}?"
-    return some_words.join(part.replace(" ", GAP) for part in pattern.split(" ... ")).replace("$", f"(?={CUT}|$)")
+    ("MIT", "licensed-mit"),
+] + [(name, f"under-{name}") for name in NAMES]
+# A tag names its licence, or several joined by operators, in the standard's own spelling.
+SPDX_NAME, SPDX_OPERATOR = r"[A-Za-z0-9]+(?:[.-]+[A-Za-z0-9]+)*\+?", r"[ ()]+(?:OR|AND|WITH)[ ()]+"
+SPDX_TAG = rf"(?i:SPDX-License-Identifier):[ \t(]*({SPDX_NAME}(?:{SPDX_OPERATOR}{SPDX_NAME})*)"
 
 
-def _identifiers(text: Column) -> Column:
+def _identifiers(plain: Column) -> Column:
     """Identifiers of the licence sentences, in their order.
 
     Wrapped lines, lists and abbreviations make it unsure where a sentence ends, so sentences are
-    looked for across such places, and only the short ones have to end at one."""
-    marked = F.regexp_replace(text, r"\r?\n(?![\s#*/;-]*[a-z(])|[.!?;:](?=\s|$)", CUT)
-    plain = F.regexp_replace(F.lower(marked), rf"[^\p{{L}}\p{{N}}{CUT}]+", " ")
-    plain = F.regexp_replace(plain, f" ?{CUT}{GAP}*", CUT)
-    any_sentence = "|".join(map(_regex, SENTENCES.values()))
-    found = F.regexp_extract_all(plain, F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{any_sentence})(?![\p{{L}}\p{{N}}])"), F.lit(0))
-    return F.transform(
-        found, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{_regex(p)})$"), F.lit(name)) for name, p in SENTENCES.items()])
-    )
+    looked for across such places."""
+    patterns = {name: p.replace(" ... ", " (?:[^ ]+ ){1,30}?") for name, p in SENTENCES.items()}
+    any_sentence = "|".join([p for name, p in patterns.items() if name not in STATEMENTS] + [f"{UNDER}(?:{'|'.join(NAMES.values())})"])
+    found = F.regexp_extract_all(plain, F.lit(rf"(?<![^ ])(?:{any_sentence})(?![^ ])"), F.lit(0))
+    return F.transform(found, lambda s: F.coalesce(*[F.when(s.rlike(f"^(?:{p})$"), F.lit(name)) for name, p in patterns.items()]))
 
 
 def _licences(sequence: Column) -> Column:
@@ -113,24 +114,26 @@ def scan_licences(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """``docs`` with ``licences``, the licences the text states, and ``licence_sentences``.
 
     ``licence_sentences`` lists the identifiers of all licence sentences in their order; a licence
-    is found where its rule's identifiers follow each other. A text that names none, an empty text
+    is found where its rule's identifiers follow each other, or where an SPDX tag names it. A text that names none, an empty text
     and a null text get empty lists. Each row is read for itself; repeated rows give equal results,
     an empty table an empty one. Input columns named like a result are replaced.
     """
     text = text_of(text_col)
-    lower = F.lower(text)
-    hinted = reduce(lambda a, b: a | b, [F.contains(lower, F.lit(h)) for h in HINTS])
-    ids = F.array_compact(_identifiers(text))
     none = F.array().cast("array<string>")
-    found = let(
-        F.when(hinted, ids).otherwise(none),
-        lambda i: F.struct(
-            F.when(F.size(i) > 0, _licences(F.concat(F.lit("<"), F.array_join(i, "><"), F.lit(">")))).otherwise(none).alias("licences"),
-            i.alias("licence_sentences"),
-        ),
-    )
+
+    def read(plain: Column) -> Column:
+        def result(ids: Column) -> Column:
+            stated = F.when(F.size(ids) > 0, _licences(F.concat(F.lit("<"), F.array_join(ids, "><"), F.lit(">")))).otherwise(none)
+            tags = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX_TAG), F.lit(1)), lambda t: F.split(t, SPDX_OPERATOR)))
+            tagged = F.when(F.array_contains(ids, "spdx"), F.array_sort(F.array_union(stated, tags))).otherwise(stated)
+            return F.struct(tagged.alias("licences"), ids.alias("licence_sentences"))
+
+        return let(F.array_compact(_identifiers(plain)), result)
+
+    found = let(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}]+", " "), read)
     kept = [c for c in docs.columns if c not in ("licences", "licence_sentences")]
-    return docs.select(*kept, found.alias("found")).select(*kept, "found.licences", "found.licence_sentences")
+    rows = docs.select(F.struct(*kept).alias("row"), found.alias("found"))
+    return rows.select(*[F.col("row")[c].alias(c) for c in kept], "found.licences", "found.licence_sentences")
 
 
 def licensed_documents(spark: SparkSession, sf_dir: str) -> DataFrame:

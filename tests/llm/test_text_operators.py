@@ -275,7 +275,6 @@ def test_licences_need_their_sentences_in_order(spark):
 
 
 NOTICES = {
-    "SPDX-tagged": "// SPDX-License-Identifier: MIT\nint main() {}",
     "MIT": MIT_TEXT + """ IN NO EVENT SHALL THE
 AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY.""",
     "ISC": """Permission to use, copy, modify, and/or distribute this software for any
@@ -345,4 +344,37 @@ def test_standard_notices_are_recognised(spark):
     df = spark.createDataFrame(list(texts.items()), "name string, text string")
     got = {r.name: r.licences for r in scan_licences(df).collect()}
     assert got == {name: [name.strip()] for name in texts}
-    assert {name for name, _ in RULES} == {name.strip() for name in texts}
+    assert {name for name, _ in RULES} <= {name.strip() for name in texts} | {name for names in STATEMENTS.values() for name in names}
+
+
+STATEMENTS = {
+    "Released under the GPL v3.": ["GPL-3.0"],
+    "This text is available under CC BY 4.0.": ["CC-BY"],
+    "It is licensed under a Creative Commons Attribution 4.0 International License.": ["CC-BY"],
+    "licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 licence": ["CC-BY-NC-SA"],
+    "licensed under Creative Commons Attribution-NoDerivatives 4.0": ["CC-BY-ND"],
+    "This project is licensed under the MIT License - see the LICENSE file for details": ["MIT"],
+    "Licensed under MIT.": ["MIT"],
+    "Distributed under the terms of the GNU Lesser General Public License (LGPL), version 2.1": ["LGPL-2.1"],
+    "released under the LGPLv3": ["LGPL-3.0"],
+    "offered under the GNU Affero General Public License v3.0": ["AGPL-3.0"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "made available under the terms of the Eclipse Public License 2.0": ["EPL-2.0"],
+    "Published under CC0 1.0 Universal.": ["CC0-1.0"],
+    "released under the 3-Clause BSD License": ["BSD-3-Clause"],
+    "released under the ISC licence": ["ISC"],
+    "# SPDX-License-Identifier: GPL-2.0-only": ["GPL-2.0-only"],
+    "// SPDX-License-Identifier: (MIT OR Apache-2.0)\nint main() {}": ["Apache-2.0", "MIT"],
+    "The study was published under MIT supervision; they were released under heavy guard.": [],
+    "": [],
+}
+
+
+def test_short_statements_and_tags_name_their_licence(spark):
+    rows = [(t, "kept", 1) for t in STATEMENTS] + [("word " * 100_000 + next(iter(STATEMENTS)), "kept", 1)]
+    df = spark.createDataFrame(rows + rows[:1], "text string, found string, licences int")
+    got = scan_licences(df)
+    assert got.columns == ["text", "found", "licences", "licence_sentences"] and got.count() == len(rows) + 1
+    assert {r.text: r.licences for r in got.collect() if len(r.text) < 1000} == STATEMENTS
+    assert [r.licences for r in got.collect() if len(r.text) > 1000] == [["GPL-3.0"]]
+    assert scan_licences(df.limit(0)).count() == 0
