@@ -25,10 +25,22 @@ def keep_trusted_kind(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return judged.where("kept").select(docs.columns)
 
 
+# A text that keeps less than this part of itself is a near copy of what other documents hold.
+LEAST_OWN_TEXT = 0.2
+
+
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one holds; those with nothing else go."""
-    cut = remove_repeated_passages(docs).where("n_removed_lines = 0 OR text != ''")
-    return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    """Documents without passages that an earlier one holds; those with hardly anything else go.
+
+    Of a near copy the cut would leave the sentences that were changed, which make no text.
+    """
+    size = F.length("text")
+    # The other columns travel as one, so that none can clash with the size.
+    others = F.struct(*[c for c in docs.columns if c != "text"])
+    rows = docs.select("doc_id", "text", others.alias("doc"), size.alias("size"))
+    cut = remove_repeated_passages(rows).where((F.col("n_removed_lines") == 0) | (size > LEAST_OWN_TEXT * F.col("size")))
+    changed = {"text": F.col("text"), "n_chars": size.cast(docs.schema["n_chars"].dataType)}
+    return cut.select(*[(changed[c] if c in changed else F.col("doc")[c]).alias(c) for c in docs.columns])
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
