@@ -9,7 +9,7 @@ break or a full stop, so a passage is also found inside a long paragraph.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricegap.llm.text import let, text_of
@@ -32,17 +32,27 @@ def split_lines(text: Column) -> Column:
 
 
 def rolling_hashes(lines: Column) -> Column:
-    """``(place, hash, n, n_next)`` for each line but the last: hash of it and the next, and their sizes."""
+    """For each line but the last, the hash of it and the next."""
+    hashes = F.transform(lines, lambda x: F.xxhash64(x))
+    pairs = let(hashes, lambda h: F.transform(h, lambda x, i: F.xxhash64(x, F.get(h, i + 1))))
+    return F.slice(pairs, 1, F.greatest(F.size(lines) - 1, F.lit(0)))
 
-    def pairs(read: Column) -> Column:
-        def pair(line: Column, i: Column) -> Column:
-            after = F.get(read, i + 1)
-            fields = i.alias("place"), F.xxhash64(line["h"], after["h"]).alias("hash"), line["n"].alias("n"), after["n"].alias("n_next")
-            return F.struct(*fields)
 
-        return F.slice(F.transform(read, pair), 1, F.greatest(F.size(read) - 1, F.lit(0)))
+def chunk_places(found: Column, lines: Column, min_chars: int) -> Column:
+    """The places of ``found`` that lie in chunks of ``min_chars``; places that follow each other are one."""
 
-    return let(F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("h"), F.length(x).alias("n"))), pairs)
+    def whole(places: Column) -> Column:
+        first = F.filter(places, lambda p, i: (i == 0) | (F.get(places, i - 1) < p - 1))
+        last = F.filter(places, lambda p, i: F.coalesce(F.get(places, i + 1) > p + 1, F.lit(True)))
+        chunks = F.zip_with(first, last, lambda a, b: F.struct(a.alias("first"), b.alias("last")))
+
+        def size(chunk: Column) -> Column:
+            return F.length(F.array_join(F.slice(lines, chunk["first"] + 1, chunk["last"] - chunk["first"] + 2), ""))
+
+        large = F.filter(chunks, lambda c: size(c) >= min_chars)
+        return F.flatten(F.transform(large, lambda c: F.sequence(c["first"], c["last"])))
+
+    return let(F.array_sort(found), whole)
 
 
 def remove_repeated_passages(
@@ -62,31 +72,22 @@ def remove_repeated_passages(
     others = [c for c in docs.columns if c not in (id_col, text_col, "n_removed_lines")]
     keyed = docs.select(
         F.col(id_col).alias("key_id"),
-        F.xxhash64(text_of(text_col)).alias("key_text"),
+        F.xxhash64(id_col, text_of(text_col)).alias("key_text"),
         F.col(text_col).cast("string").alias("body"),
         *([F.struct(*others).alias("others")] if others else []),
     )
     lines = split_lines(text_of("body"))
+    # The hash of id and text stands for a document in all joins, so the texts are shuffled once.
     key = ["key_id", "key_text"]
     # Written once, the hashes are counted and then looked up without reading the texts again.
     path = new_workspace(docs.sparkSession, "lines") + "/hashes"
-    keyed.select(*key, F.explode(rolling_hashes(lines)).alias("pair")).select(*key, "pair.*").write.parquet(path)
+    keyed.select("key_text", F.posexplode(rolling_hashes(lines)).alias("place", "hash")).write.parquet(path)
     found = docs.sparkSession.read.parquet(path)
     repeated = found.groupBy("hash").count().where("count > 1").select("hash")
-    places = found.join(repeated, "hash", "left_semi").dropDuplicates([*key, "place"])
-    # Places that follow each other are as far from their rank: these make up a chunk.
-    rank = F.dense_rank().over(Window.partitionBy(*key).orderBy("place"))
-    chunks = places.withColumn("chunk", F.col("place") - rank).groupBy(*key, "chunk").agg(
-        F.struct(F.min("place").alias("first"), F.max("place").alias("last")).alias("at"),
-        (F.sum("n") + F.max_by("n_next", "place")).alias("n_chars"),
-    )
-    chunks = chunks.where(F.col("n_chars") >= min_chars).groupBy(*key).agg(F.collect_list("at").alias("chunks"))
-
-    def same(a: DataFrame, b: DataFrame) -> Column:
-        return a["key_id"].eqNullSafe(b["key_id"]) & (a["key_text"] == b["key_text"])
+    places = found.join(repeated, "hash", "left_semi").groupBy("key_text").agg(F.collect_set("place").alias("found"))
 
-    places = F.flatten(F.transform("chunks", lambda c: F.sequence(c["first"], c["last"])))
-    texts = keyed.join(chunks, same(keyed, chunks), "left").select(keyed["*"], places.alias("places"))
+    in_chunks = F.when(F.col("found").isNotNull(), let(lines, lambda x: chunk_places(F.col("found"), x, min_chars)))
+    texts = keyed.join(places, "key_text", "left").select(*keyed.columns, in_chunks.alias("places"))
 
     def pieces(lines: Column) -> Column:
         return F.transform("places", lambda p: F.struct(p.alias("place"), F.concat(F.get(lines, p), F.get(lines, p + 1)).alias("piece")))
@@ -94,11 +95,11 @@ def remove_repeated_passages(
     compared = texts.where("places IS NOT NULL").select(*key, F.explode(let(lines, pieces)).alias("p"))
     by_text = compared.groupBy("p.piece").agg(F.min(F.struct(*key, "p.place")).alias("first"), F.count(F.lit(1)).alias("n"))
     # What the first document that has a piece learns of it: whether others do have it, or just its hash.
-    firsts = by_text.groupBy("first.key_id", "first.key_text").agg(
+    firsts = by_text.groupBy("first.key_text").agg(
         F.collect_list(F.when(F.col("n") > 1, F.col("first.place"))).alias("stays"),
         F.collect_list(F.when(F.col("n") == 1, F.col("first.place"))).alias("alone"),
     )
-    joined = texts.join(firsts, same(texts, firsts), "left").select(texts["*"], "stays", "alone")
+    joined = texts.join(firsts, "key_text", "left")
 
     def without_repeats(lines: Column) -> Column:
         none = F.array().cast("array<int>")
