@@ -1,15 +1,18 @@
 """Personal data in texts: fixed patterns, and identifiers learned from the words around them.
 
 Emails, network addresses, card and phone numbers have forms of their own. They are the seeds of a
-bootstrap: the two words before an identifier are a context, contexts that mostly stand before
-identifiers are trusted, and what else stands after a trusted context is an identifier too. Trust
-passes back and forth between contexts and values a few times before it is used.
+bootstrap: the two words before an identifier are a context, and a context that mostly stands before
+identifiers is trusted. A value that mostly stands after trusted contexts is an identifier too, so
+it is a seed for further contexts wherever else it stands. This goes on until no context is new.
 """
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
+from hashlib import sha256
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +36,8 @@ WORD_VALUE = re.compile(f"{IN_WORD}*[0-9]{IN_WORD}*")
 VALUE = re.compile(
     rf"(?:\((?=[0-9]+\)[ .-]?[0-9]))?{WORD_VALUE.pattern}(?:(?<=[0-9])(?: |\)[ .-]?|[ .-]?\()(?=[0-9]){IN_WORD}*)*"
 )
+# Contexts are made of these: white space between words, and what stands between them, doesn't count.
+CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 # Longer runs are lists of numbers, whose words are looked at one by one.
 MIN_DIGITS, MAX_DIGITS = 4, 40
 
@@ -77,10 +82,15 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return spans
 
 
-def _context(text: str, start: int) -> str:
-    """The two words before a place, in lower case, as far as they stand within 60 characters."""
-    before = text[max(0, start - 60) : start].lower().split()
-    return " ".join(before[-2:]) if len(before) >= 2 else ""
+def _context(text: str, words: list[tuple[int, int]], start: int) -> str:
+    """The last two words that end before a place, in lower case; ``words`` has the places of all."""
+    at = bisect_right(words, start, key=itemgetter(1))
+    return " ".join(_short(text[a:b].lower()) for a, b in words[at - 2 : at]) if at >= 2 else ""
+
+
+def _short(word: str) -> str:
+    """The word, or a digest of one that is longer than its digest."""
+    return word if len(word) <= 64 else sha256(word.encode("utf-8", "replace")).hexdigest()
 
 
 def _free(spans: Iterable[tuple[int, int]], taken: list[tuple[int, int]]) -> Iterator[tuple[int, int, bool]]:
@@ -107,36 +117,48 @@ def find_spans(text: str | None) -> dict:
     """Base spans, and every possible identifier with its context; kind -1 is not known yet."""
     text = text or ""
     base = base_spans(text)
-    seen = [{"context": _context(text, a), "value": text[a:b], "kind": k, "start": a, "stop": b} for k, a, b in base]
+    spans = list(base)
     if HAS_SEED.search(text):
-        for a, b in _values(text, sorted((a, b) for _, a, b in base)):
-            seen.append({"context": _context(text, a), "value": text[a:b], "kind": -1, "start": a, "stop": b})
-    spans = [{"kind": k, "start": a, "stop": b} for k, a, b in base]
-    return {"base": spans, "seen": [s for s in seen if s["context"]]}
+        spans += [(-1, a, b) for a, b in _values(text, sorted((a, b) for _, a, b in base))]
+    words = [m.span() for m in CONTEXT_WORD.finditer(text)] if spans else []
+    seen = [{"context": _context(text, words, a), "value": text[a:b], "kind": k, "start": a, "stop": b} for k, a, b in spans]
+    return {"base": [{"kind": k, "start": a, "stop": b} for k, a, b in base], "seen": [s for s in seen if s["context"]]}
 
 
-def trusted_contexts(seen: DataFrame, min_seeds: int = 5, min_trust: float = 0.6, rounds: int = 3) -> DataFrame:
-    """``context, kind`` of contexts that mostly stand before identifiers, with their main kind.
+def trusted_contexts(seen: DataFrame, min_seeds: int = 5, min_share: float = 0.5) -> DataFrame:
+    """``context, kind`` of contexts that stand before identifiers, with the kind they mostly have.
 
-    ``seen`` has ``context``, ``value`` and ``kind`` (-1: not known). A known value has trust 1, an
-    unknown one the mean trust of its contexts; a context's trust is the mean over its values. A
-    context also needs ``min_seeds`` different known values.
+    ``seen`` has ``context``, ``value`` and ``kind`` (-1: not known). A context is trusted if at
+    least ``min_seeds`` of its different values are known, and they make up ``min_share`` of all.
+    An unknown value becomes known if ``min_share`` of its contexts are trusted. Both scores are
+    taken in turn until no context is added; what is trusted or known stays so, hence this ends.
     """
-    pairs = seen.groupBy("context", "value").agg(F.max("kind").alias("kind"))
-    known = pairs.groupBy("context").agg(
-        F.count_distinct(F.when(F.col("kind") >= 0, F.col("value"))).alias("n_seeds"),
-        F.mode(F.when(F.col("kind") >= 0, F.col("kind")), deterministic=True).alias("main_kind"),
-    )
-    pairs = pairs.join(known.where(F.col("n_seeds") >= min_seeds), "context").checkpoint()
-    trust = F.when(F.col("kind") >= 0, F.lit(1.0)).otherwise(F.lit(0.0))
-    contexts = pairs.groupBy("context", "main_kind").agg(F.avg(trust).alias("trust"))
-    for _ in range(rounds - 1):
-        by_value = pairs.where("kind < 0").join(contexts.select("context", "trust"), "context")
-        by_value = by_value.groupBy("value").agg(F.avg("trust").alias("value_trust"))
-        scored = pairs.join(by_value, "value", "left")
-        trust = F.when(F.col("kind") >= 0, F.lit(1.0)).otherwise(F.coalesce("value_trust", F.lit(0.0)))
-        contexts = scored.groupBy("context", "main_kind").agg(F.avg(trust).alias("trust"))
-    return contexts.where(F.col("trust") >= min_trust).select("context", F.col("main_kind").alias("kind")).checkpoint()
+    pairs = seen.groupBy("context", "value").agg(F.max("kind").alias("kind")).checkpoint()
+    # Others can't have enough seeds, but they count among the contexts of a value.
+    able = pairs.groupBy("context").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_seeds).select("context").checkpoint()
+    inner = pairs.join(broadcast_if_small(able), "context").checkpoint()
+    n_contexts = pairs.groupBy("value").agg(F.count(F.lit(1)).alias("n_contexts"))
+
+    known, n_trusted = inner, -1
+    while True:
+        is_known = F.col("kind") >= 0
+        scored = known.groupBy("context").agg(
+            F.count_if(is_known).alias("n_seeds"),
+            F.count(F.lit(1)).alias("n"),
+            F.mode(F.when(is_known, F.col("kind")), deterministic=True).alias("main_kind"),
+        )
+        enough = (F.col("n_seeds") >= min_seeds) & (F.col("n_seeds") >= min_share * F.col("n"))
+        trusted = scored.where(enough).select("context", "main_kind").checkpoint()
+        before, n_trusted = n_trusted, trusted.count()
+        if n_trusted in (0, before):
+            return trusted.withColumnRenamed("main_kind", "kind")
+        after = inner.where("kind < 0").join(broadcast_if_small(trusted), "context").groupBy("value")
+        found = after.agg(F.count(F.lit(1)).alias("n"), F.mode("main_kind", deterministic=True).alias("found_kind"))
+        found = found.join(n_contexts, "value").where(F.col("n") >= min_share * F.col("n_contexts"))
+        found = found.select("value", "found_kind").checkpoint()
+        known = inner.join(broadcast_if_small(found), "value", "left").select(
+            "context", "value", F.when(is_known, F.col("kind")).otherwise(F.coalesce("found_kind", F.lit(-1))).alias("kind")
+        )
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import time
 
 import pytest
 
@@ -11,7 +12,7 @@ from pricegap.llm.html_text import extract_main_text, main_text
 from pricegap.llm.importance import kth_largest, resample
 from pricegap.llm.licenses import RULES, scan_licences
 from pricegap.llm.line_dedup import remove_repeated_passages, split_lines
-from pricegap.llm.personal_data import KINDS, base_spans, find_personal_data, find_spans
+from pricegap.llm.personal_data import KINDS, base_spans, find_personal_data, find_spans, trusted_contexts
 from pricegap.llm.quality_rules import quality_rules
 
 VOCABULARY = [f"w{k}" for k in range(400)]
@@ -209,11 +210,62 @@ def test_contexts_of_known_identifiers_find_others(spark):
     assert len(found[3].base) == 1 and not found[900].base
 
 
+def test_found_values_are_seeds_of_further_contexts(spark):
+    """Made-up numbers: known phones stand after one context, its other values after the next one, and so on."""
+    rows = [f"call phone: +1 (555) 010-{1000 + k}" for k in range(10)]
+    for k, (before, after) in enumerate([("call phone", "ring me"), ("ring me", "dial now"), ("dial now", "text us")]):
+        rows += [f"{place} {80_000 + 10 * k + j}" for j in range(9 - 2 * k) for place in (before, after)]
+    rows += ["text us 99999"] + [f"room number {70_000 + k}" for k in range(9)] + ["room number 80001"]
+    found = find_personal_data(documents(spark, enumerate(rows))).collect()
+    learned = {rows[r.doc_id] for r in found if r.learned}
+    assert learned == {r for r in rows if not r.startswith("room") and "(555)" not in r}
+
+
+def plain_contexts(seen, min_seeds=5, min_share=0.5):
+    pairs = {}
+    for context, value, kind in seen:
+        pairs[context, value] = max(kind, pairs.get((context, value), -1))
+    values, places = collections.defaultdict(set), collections.defaultdict(set)
+    for context, value in pairs:
+        values[context].add(value)
+        places[value].add(context)
+    trusted, found = set(), set()
+    while True:
+        known = {c: sum(pairs[c, v] >= 0 or v in found for v in values[c]) for c in values}
+        now = {c for c, n in known.items() if n >= min_seeds and n >= min_share * len(values[c])}
+        if now == trusted:
+            return trusted
+        trusted = now
+        found = {v for v in places if len(places[v] & trusted) >= min_share * len(places[v])}
+
+
+def test_trusted_contexts_match_plain_python(spark):
+    rng = random.Random(8)
+    for n_values in (40, 60, 90):
+        seen = []
+        for _ in range(500):
+            value = rng.randrange(n_values)
+            seen.append((f"c{(value // 6 + rng.choice([0, 0, 0, 1, 1, rng.randrange(20)])) % 20}", f"v{value}", value % 4 if value < 12 else -1))
+        df = spark.createDataFrame(seen, "context string, value string, kind int")
+        want = plain_contexts(seen)
+        assert {r.context for r in trusted_contexts(df).collect()} == want
+        assert want
+    assert trusted_contexts(df.limit(0)).count() == 0
+
+
+def test_contexts_hold_whole_words():
+    long = "x" * 200
+    for text, context in ((f"{'long' * 30} word 12345", None), ("My  (phone): 12345", "my phone"), ("phone 12345", ""), (f"{long} a 12345", None)):
+        seen = find_spans(text)["seen"]
+        assert [s["context"] for s in seen] == ([context] if context else []) or (context is None and len(seen) == 1)
+    assert find_spans(f"{long} a 12345")["seen"][0]["context"] != find_spans(f"{long}x a 12345")["seen"][0]["context"]
+
+
 def test_possible_identifiers_span_groups_of_digits():
     """Made-up numbers; the card number fails its checksum."""
     for value in ("(555) 010-7788", "555 010 7788", "4539 5787 6362 1487", "555.010.7788", "0555 (010) 7788", "AB-123456"):
         seen = find_spans(f"please call phone: {value} today")["seen"]
-        assert [(s["value"], s["context"], s["kind"]) for s in seen] == [(value, "call phone:", -1)]
+        assert [(s["value"], s["context"], s["kind"]) for s in seen] == [(value, "call phone", -1)]
     seen = find_spans("my numbers are 5550 +1 555 010 7788 and (1234)")["seen"]
     assert [s["value"] for s in seen] == ["+1 555 010 7788", "5550", "1234"]
 
@@ -253,6 +305,47 @@ def test_names_like_clutter_do_not_discard_prose():
     assert "Related work\nOthers wrote" in text and "Share" not in text
 
 
+REMARK = "<p>I liked this very much, thank you for a long and careful text, with so many commas.</p>"  # made up
+
+
+@pytest.mark.parametrize("name", ["comments", "comment-list", "user-comments", "comments-area wide", "comment-12"])
+def test_reader_comments_are_left_out_even_if_they_read_like_prose(name):
+    for page in ("<body><h1>Title</h1>{0}<div class='{1}'>{2}</div></body>", "<article><h1>Title</h1>{0}<div id='{1}'>{2}</div></article>"):
+        assert "liked" not in main_text(page.format(LONG, name, REMARK * 15))
+    thread = f"<div class='{name}'>" + f"<article class=comment-body>{REMARK}</article>" * 20 + "</div>"
+    assert main_text(f"<body><article><h1>Title</h1>{LONG}</article>{thread}</body>").count("\n") == 12
+
+
+def test_wrappers_that_mention_comments_are_kept():
+    for name in ("has-comments", "comments-open", "comments"):
+        assert main_text(f"<body><div class='{name}'><h1>Title</h1>{LONG}</div></body>").startswith("Title\nA long")
+    assert main_text(f"<article>{LONG}<section id=comments-on-the-method>{LONG}</section></article>").count("A long") == 24
+
+
+def test_forms_are_left_out_unless_the_page_stands_in_one():
+    sign_up = "<form><p>Your name</p><label>Sign up here</label></form>"
+    for page in (f"<form>{LONG}<input></form>", f"<form><div><article>{LONG}</article></div></form>", f"<div>{LONG}{sign_up}</div>"):
+        text = main_text(f"<body>{page}</body>")
+        assert text.count("A long") == 12 and "Sign up" not in text
+    assert main_text(f"<body>{sign_up}</body>").count("A long") == 0
+
+
+def test_deep_nesting_costs_no_more_than_a_wide_page():
+    started = time.process_time()
+    assert main_text("<div>" * 20_000 + "text" + "</div>" * 20_000) == "text"
+    assert main_text("<section><p>text" * 10_000).count("text") == 10_000
+    assert time.process_time() - started < 5
+
+
+def test_main_text_of_repeated_long_and_clashing_rows(spark):
+    html = f"<article>{LONG * 500}</article>"
+    pages = spark.createDataFrame([(1, html, "x", 5), (1, html, "x", 5)], "page_id int, html string, text string, n_chars int")
+    got = extract_main_text(pages)
+    assert got.columns == ["page_id", "text", "n_chars"]
+    assert [(r.text.count("A long"), r.n_chars) for r in got.collect()] == [(6000, len(main_text(html)))] * 2
+    assert extract_main_text(pages.limit(0)).collect() == []
+
+
 MIT_TEXT = """Permission is hereby granted, free of charge, to any person obtaining a copy
 of this software and associated documentation files (the "Software"), to deal in the Software.
 
