@@ -11,51 +11,58 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricegap.llm.ngram_ratio import bucket, bucket_counts, log_ratio, log_ratios, trusted_ids
+from pricegap.llm.ngram_ratio import bucket, bucket_counts, log_ratios, trusted_ids
 from pricegap.llm.text import let, text_of, words
 from pricegap.session import shared_dir
 
-N_BUCKETS = 1 << 20
+WORD_BUCKETS = 1 << 20
+# Most pairs are rare, and what single texts show of them is chance; so many share a bucket.
+PAIR_BUCKETS = 1 << 12
 
 
-def _lower_words(text: Column) -> Column:
-    return words(F.lower(text))
+def _hashes(text: Column) -> Column:
+    """Hashes of the text's words in lower case, in order."""
+    return F.transform(words(F.lower(text)), lambda x: F.xxhash64(x))
 
 
-def _following(w: Column) -> Column:
-    return F.slice(w, F.lit(2), F.greatest(F.size(w) - 1, F.lit(0)))
+def _word_bucket(hashed: Column) -> Column:
+    return bucket(hashed, WORD_BUCKETS)
+
+
+def _pair_bucket(a: Column, b: Column) -> Column:
+    return bucket(F.xxhash64(a, b), PAIR_BUCKETS) + WORD_BUCKETS
+
+
+def _following(hashes: Column) -> Column:
+    return F.slice(hashes, F.lit(2), F.greatest(F.size(hashes) - 1, F.lit(0)))
 
 
 def log_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with ``log_weight``, the text's log importance weight.
 
-    Texts are seen in two ways: which words they hold, hashed into 2^20 buckets, and how often the
-    next word is the same again. Each way has its own pair of models; the lower weight counts, so
-    a text must look trusted in both. Empty and null texts weigh 0.
+    The models count words and pairs of neighbouring words in hashed buckets; a text's weight is the
+    sum of the log ratios of all its words and pairs. Empty and null texts weigh 0. An input column
+    named ``log_weight`` is replaced.
     """
-    rows = docs.select(F.col(id_col).alias("trusted_id"), _lower_words(text_of(text_col)).alias("w"))
+    rows = docs.select(F.col(id_col).alias("trusted_id"), _hashes(text_of(text_col)).alias("h"))
     rows = rows.join(F.broadcast(trusted.withColumn("trusted", F.lit(1))), "trusted_id", "left")
-    pairs = F.arrays_zip(F.col("w").alias("a"), _following(F.col("w")).alias("b"))
-    seen = rows.select("trusted", F.explode(pairs).alias("x")).select(
-        "trusted", bucket(F.xxhash64("x.a"), N_BUCKETS).alias("bucket"), (F.col("x.a") == F.col("x.b")).alias("again")
-    )
-    again, trusted_again = F.count_if("again"), F.count_if(F.col("again") & F.col("trusted").isNotNull())
-    counts = bucket_counts(seen, again.alias("again"), trusted_again.alias("trusted_again"))
-    word_ratios = log_ratios(counts, N_BUCKETS)
-
-    n = counts.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts.columns[1:]]).first()
-    share = n.n_trusted / max(n.n_all, 1)
-    if_again = log_ratio(F.lit(n.trusted_again), F.lit(n.again), share)
-    if_new = log_ratio(F.lit(n.n_trusted - n.trusted_again), F.lit(n.n_all - n.again), share)
-
-    def weight(w: Column) -> Column:
-        by_word = F.aggregate(w, F.lit(0.0), lambda t, x: t + F.get("word_ratios", bucket(F.xxhash64(x), N_BUCKETS)))
-        same = F.zip_with(w, _following(w), lambda a, b: F.coalesce(a == b, F.lit(False)))
-        n_again = F.size(w) - F.size(F.array_remove(same, True))
-        return F.least(by_word, n_again * if_again + (F.size(w) - n_again) * if_new)
-
-    weighed = docs.withColumn("word_ratios", word_ratios)
-    return weighed.withColumn("log_weight", let(_lower_words(text_of(text_col)), weight)).drop("word_ratios")
+    neighbours = F.arrays_zip(F.col("h").alias("a"), _following(F.col("h")).alias("b"))
+    seen = rows.select("trusted", F.explode(neighbours).alias("x"))
+    pair = F.when(F.col("x.b").isNotNull(), _pair_bucket(F.col("x.a"), F.col("x.b")))
+    seen = seen.select("trusted", F.explode(F.array(_word_bucket(F.col("x.a")), pair)).alias("bucket"))
+    ratios = log_ratios(bucket_counts(seen.where("bucket IS NOT NULL")), WORD_BUCKETS + PAIR_BUCKETS)
+
+    def total(buckets: Column) -> Column:
+        return F.aggregate(buckets, F.lit(0.0), lambda t, b: t + F.get("ratios", b))
+
+    def weight(h: Column) -> Column:
+        pairs = F.zip_with(F.slice(h, F.lit(1), F.size(_following(h))), _following(h), _pair_bucket)
+        return total(F.transform(h, _word_bucket)) + total(pairs)
+
+    # The input's columns travel as one, so that none can clash with the ratios.
+    rows = docs.drop("log_weight").select(F.struct("*").alias("doc"), ratios.alias("ratios"))
+    text = F.coalesce(F.col("doc")[text_col].cast("string"), F.lit(""))
+    return rows.select("doc", let(_hashes(text), weight).alias("log_weight")).select("doc.*", "log_weight")
 
 
 def gumbel_noise(*columns: Column, seed: int) -> Column:

@@ -110,9 +110,12 @@ def first_words(text: Column, n: Column) -> Column:
 
 
 def repeat_documents(mixed: DataFrame, text_col: str = "text") -> DataFrame:
-    """The mixed corpus itself: a row for each copy that :func:`mix_sources` takes of a document."""
+    """The mixed corpus itself: a row for each copy that :func:`mix_sources` takes of a document.
+
+    Documents without a word give nothing, so they have no row.
+    """
     copies = F.sequence(F.lit(1), (F.col("copies") + (F.col("part") > 0).cast("int")).cast("int"))
-    taken = mixed.where("copies > 0 OR part > 0").withColumn("copy", F.explode(copies))
+    taken = mixed.where("taken > 0").withColumn("copy", F.explode(copies))
     cut = F.when(F.col("copy") > F.col("copies"), first_words(F.col(text_col), F.col("part"))).otherwise(F.col(text_col))
     return taken.withColumn(text_col, cut)
 

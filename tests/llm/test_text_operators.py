@@ -1,6 +1,7 @@
 """Text operators against plain Python on small rows; all texts are made up for the tests."""
 
 import collections
+import math
 import random
 import re
 import time
@@ -9,7 +10,7 @@ import pytest
 
 from pricegap.llm.decontaminate import contained_items
 from pricegap.llm.html_text import extract_main_text, main_text
-from pricegap.llm.importance import kth_largest, resample
+from pricegap.llm.importance import kth_largest, log_weights, resample
 from pricegap.llm.licenses import RULES, scan_licences
 from pricegap.llm.line_dedup import remove_repeated_passages, split_lines
 from pricegap.llm.personal_data import KINDS, base_spans, find_personal_data, find_spans, trusted_contexts
@@ -77,6 +78,26 @@ def test_resampling_handles_odd_rows_and_empty_tables(spark):
     assert resample(docs.limit(0), trusted(spark, [])).count() == 0
 
 
+def test_log_weights_match_plain_python(spark):
+    """Every word and pair has a bucket of its own here, but for chance; the pairs' few are counted by bucket."""
+    rng = random.Random(12)
+    rows = [(k, " ".join(rng.choice("abcdefgh") for _ in range(rng.randint(0, 30)))) for k in range(60)] + ODD[:5]
+    df = spark.createDataFrame([(i, t, 1.0, "x") for i, t in rows], "doc_id long, text string, log_weight double, ratios string")
+    texts = [(t or "").split() for _, t in rows]
+    vocabulary = sorted({w for t in texts for w in t})
+    pairs = [(a, b) for a in vocabulary for b in vocabulary]
+    hashed = spark.createDataFrame(pairs, "a string, b string").selectExpr("a", "b", "xxhash64(xxhash64(a), xxhash64(b)) & 4095 AS h").collect()
+    bucket_of = {(r.a, r.b): r.h for r in hashed}
+    grams = [t + [bucket_of[p] for p in zip(t, t[1:])] for t in texts]
+    n_all = collections.Counter(g for x in grams for g in x)
+    n_trusted = collections.Counter(g for x in grams[:20] for g in x)
+    share = n_trusted.total() / n_all.total()
+    want = [sum(math.log((n_trusted[g] + 5) / (n_all[g] * share + 5)) for g in x) for x in grams]
+    got = log_weights(df, trusted(spark, range(20)))
+    assert sorted(got.columns) == sorted(df.columns) and {r.ratios for r in got.collect()} == {"x"}
+    assert sorted(r.log_weight for r in got.collect()) == pytest.approx(sorted(want))
+
+
 @pytest.mark.parametrize("k", [1, 7, 50, 100])
 def test_kth_largest(spark, k):
     values = [float(v % 40) if v % 3 else v * 1e6 for v in range(100)]
