@@ -52,12 +52,13 @@ def log_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
     seen = seen.select("trusted", F.explode(F.array(_word_bucket(F.col("x.a")), pair)).alias("bucket"))
     ratios = log_ratios(bucket_counts(seen.where("bucket IS NOT NULL")), WORD_BUCKETS + PAIR_BUCKETS)
 
-    def total(buckets: Column) -> Column:
-        return F.aggregate(buckets, F.lit(0.0), lambda t, b: t + F.get("ratios", b))
+    def ratio(a: Column, b: Column) -> Column:
+        """Of a word and, unless it is the last, of the pair it begins."""
+        of_pair = F.when(b.isNotNull(), F.get("ratios", _pair_bucket(a, b))).otherwise(F.lit(0.0))
+        return F.get("ratios", _word_bucket(a)) + of_pair
 
     def weight(h: Column) -> Column:
-        pairs = F.zip_with(F.slice(h, F.lit(1), F.size(_following(h))), _following(h), _pair_bucket)
-        return total(F.transform(h, _word_bucket)) + total(pairs)
+        return F.aggregate(F.zip_with(h, _following(h), ratio), F.lit(0.0), lambda t, x: t + x)
 
     # The input's columns travel as one, so that none can clash with the ratios.
     rows = docs.drop("log_weight").select(F.struct("*").alias("doc"), ratios.alias("ratios"))
