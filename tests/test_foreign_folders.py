@@ -12,9 +12,9 @@ from .conftest import data_folder
 
 @pytest.fixture()
 def foreign(workdir):
-    """The card tables of sf0.001, each as a folder of two files."""
+    """The card tables of sf0.01, each as a folder of two files."""
     for name in ("card_silver", "card_records"):
-        rows = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")
+        rows = pq.read_table(f"{data_folder('sf0.01')}/{name}.parquet")
         folder = os.path.join(workdir, f"{name}.parquet")
         os.mkdir(folder)
         half = rows.num_rows // 2
@@ -23,7 +23,7 @@ def foreign(workdir):
     return workdir
 
 
-@pytest.mark.parametrize("run", [E.run_gold_job])
+@pytest.mark.parametrize("run", [E.run_gold_job, E.screen_written_gold])
 def test_folders_of_other_tools_give_the_same_rows(spark, foreign, run):
-    want = sorted(map(tuple, run(spark, data_folder("sf0.001")).collect()), key=repr)
+    want = sorted(map(tuple, run(spark, data_folder("sf0.01")).collect()), key=repr)
     assert want and sorted(map(tuple, run(spark, foreign).collect()), key=repr) == want
