@@ -23,7 +23,7 @@ def foreign(workdir):
     return workdir
 
 
-@pytest.mark.parametrize("run", [E.run_gold_job, E.screen_written_gold, E.run_silver_gold_refresh])
+@pytest.mark.parametrize("run", [E.run_gold_job, E.screen_written_gold, E.run_silver_gold_refresh, E.run_silver_job])
 def test_folders_of_other_tools_give_the_same_rows(spark, foreign, run):
     want = sorted(map(tuple, run(spark, data_folder("sf0.01")).collect()), key=repr)
     assert want and sorted(map(tuple, run(spark, foreign).collect()), key=repr) == want
