@@ -8,6 +8,8 @@ trusted text has. Adding Gumbel noise to the log weights and taking the k larges
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,18 +54,19 @@ def log_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", tex
     seen = seen.select("trusted", F.explode(F.array(_word_bucket(F.col("x.a")), pair)).alias("bucket"))
     ratios = log_ratios(bucket_counts(seen.where("bucket IS NOT NULL")), WORD_BUCKETS + PAIR_BUCKETS)
 
-    def ratio(a: Column, b: Column) -> Column:
-        """Of a word and, unless it is the last, of the pair it begins."""
-        of_pair = F.when(b.isNotNull(), F.get("ratios", _pair_bucket(a, b))).otherwise(F.lit(0.0))
-        return F.get("ratios", _word_bucket(a)) + of_pair
+    def weight(h: Column, r: Column) -> Column:
+        def ratio(a: Column, b: Column) -> Column:
+            """Of a word and, unless it is the last, of the pair it begins."""
+            of_pair = F.when(b.isNotNull(), F.get(r, _pair_bucket(a, b))).otherwise(F.lit(0.0))
+            return F.get(r, _word_bucket(a)) + of_pair
 
-    def weight(h: Column) -> Column:
         return F.aggregate(F.zip_with(h, _following(h), ratio), F.lit(0.0), lambda t, x: t + x)
 
-    # The input's columns travel as one, so that none can clash with the ratios.
-    rows = docs.drop("log_weight").select(F.struct("*").alias("doc"), ratios.alias("ratios"))
-    text = F.coalesce(F.col("doc")[text_col].cast("string"), F.lit(""))
-    return rows.select("doc", let(_hashes(text), weight).alias("log_weight")).select("doc.*", "log_weight")
+    # Used just once, the ratios' column is merged into the weight's expression; otherwise Spark would
+    # copy all ratios into every row.
+    name = f"ratios_{uuid.uuid4().hex}"
+    weighed = let(F.col(name), lambda r: let(_hashes(text_of(text_col)), lambda h: weight(h, r)))
+    return docs.drop("log_weight").withColumn(name, ratios).withColumn("log_weight", weighed).drop(name)
 
 
 def gumbel_noise(*columns: Column, seed: int) -> Column:
