@@ -1,29 +1,48 @@
 """Ready-made runs over tables that are folders without Spark's commit marker, as other tools write them."""
 
 import os
+from datetime import datetime, timezone
+from decimal import Decimal
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from pricegap import entrypoints as E
 
-from .conftest import data_folder
+# Made-up cards for the test: id, name, cardmarket price, tcgplayer price.
+CARDS = [(1, "Amber Golem", "2.00", "30.00"), (2, "Brass Wyrm", "10.00", "12.50"), (3, "Cinder Imp", "1.00", "9.00")]
+MONEY = pa.decimal128(10, 2)
 
 
 @pytest.fixture()
 def foreign(workdir):
-    """The card tables of sf0.01, each as a folder of two files."""
-    for name in ("card_silver", "card_records"):
-        rows = pq.read_table(f"{data_folder('sf0.01')}/{name}.parquet")
-        folder = os.path.join(workdir, f"{name}.parquet")
-        os.mkdir(folder)
-        half = rows.num_rows // 2
-        pq.write_table(rows.slice(0, half), os.path.join(folder, "part-0.parquet"))
-        pq.write_table(rows.slice(half), os.path.join(folder, "part-1.parquet"))
+    """The cards as silver and as bronze, each a folder with a file for every card."""
+    for table in ("card_silver", "card_records"):
+        os.mkdir(os.path.join(workdir, f"{table}.parquet"))
+    for i, name, cm, tcg in CARDS:
+        texts = {c: pa.array([v]) for c, v in (("name", name), ("type", "Monster"), ("race", "Rock"), ("archetype", "Elder"))}
+        silver = {"id": pa.array([i], pa.int32()), **texts}
+        silver |= {"price_cm": pa.array([Decimal(cm)], MONEY), "price_tcg": pa.array([Decimal(tcg)], MONEY)}
+        silver["ingested_at"] = pa.array([datetime(2026, 4, 1, tzinfo=timezone.utc)], pa.timestamp("us", "UTC"))
+        bronze = {"id": pa.array([i], pa.int64()), **texts}
+        bronze["card_prices"] = pa.array([[{"cardmarket_price": cm, "tcgplayer_price": tcg}]])
+        bronze["ingested_at"] = pa.array(["2026-04-01 00:00:00"])
+        for table, columns in (("card_silver", silver), ("card_records", bronze)):
+            pq.write_table(pa.table(columns), os.path.join(workdir, f"{table}.parquet", f"part-{i}.parquet"))
     return workdir
 
 
-@pytest.mark.parametrize("run", [E.run_gold_job, E.screen_written_gold, E.run_silver_gold_refresh, E.run_silver_job])
-def test_folders_of_other_tools_give_the_same_rows(spark, foreign, run):
-    want = sorted(map(tuple, run(spark, data_folder("sf0.01")).collect()), key=repr)
-    assert want and sorted(map(tuple, run(spark, foreign).collect()), key=repr) == want
+@pytest.mark.parametrize(
+    "run, names",
+    [
+        (E.run_gold_job, ["Amber Golem", "Brass Wyrm"]),
+        (E.screen_written_gold, ["Amber Golem"]),
+        (E.run_silver_gold_refresh, ["Amber Golem", "Brass Wyrm"]),
+        (E.run_silver_job, ["Amber Golem", "Brass Wyrm", "Cinder Imp"]),
+    ],
+)
+def test_folders_of_other_tools_are_read_whole(spark, foreign, run, names):
+    got = run(spark, foreign).select("name", "price_cm", "price_tcg").collect()
+    want = [(name, Decimal(cm), Decimal(tcg)) for _, name, cm, tcg in CARDS if name in names]
+    assert sorted(map(tuple, got)) == want
