@@ -114,21 +114,35 @@ def stored(spark: SparkSession, responses: DataFrame | str, lake: Lakehouse, key
         delete_folder(spark, path)
 
 
-def land_responses(spark: SparkSession, answers: DataFrame, lake: Lakehouse | str) -> int:
+def land_responses(
+    spark: SparkSession, answers: DataFrame, lake: Lakehouse | str, return_fields: bool = False
+) -> int | tuple[int, list[str]]:
     """Fetch each answer once and store all as the lake's table of landed responses.
 
     ``answers`` has ``url`` and ``body``, as :func:`pricegap.sources.api_source` gives them. The
-    table adds ``response_id``, unique in it, and ``fetched_at``. The new answers are checked before
-    they take the place of the last run's, so one that fails or is not a JSON object with a data list
-    leaves that table, and bronze, as they were. Returns the number of responses.
+    table adds ``response_id``, unique in it, and ``fetched_at``. The new answers are written once, beside
+    the last run's, and checked there before they take their place, so one that fails or is not a JSON
+    object with a data list leaves that table, and bronze, as they were. Returns the number of responses.
+    With ``return_fields`` the check also finds the names of the records' fields, and the result is the
+    number and these names; given as its ``fields``, they save :func:`bronze_job` a pass over the bodies.
     """
     lake = as_lake(lake)
     rows = answers.select(
         F.monotonically_increasing_id().alias("response_id"), "url", F.current_timestamp().alias("fetched_at"), "body"
     )
-    with stored(spark, rows, lake) as landed:
-        check_bodies(landed, find_fields=False)
-        return replace_table(landed, lake.responses, lake.format)
+    fields: list[str] = []
+
+    def check(landed: DataFrame) -> None:
+        fields.extend(check_bodies(landed, find_fields=return_fields)[1])
+
+    if lake.format == "delta":
+        # Delta makes rows current as it writes them, so they are stored and checked before that.
+        with stored(spark, rows, lake) as landed:
+            check(landed)
+            n = replace_table(landed, lake.responses, lake.format)
+    else:
+        n = replace_table(rows, lake.responses, lake.format, check_rows=check)
+    return (n, fields) if return_fields else n
 
 
 def _refuse_empty(n_rows: int) -> None:

@@ -156,12 +156,14 @@ def _write(
     format: str,
     since: datetime | None = None,
     check: Callable[[int], None] | None = None,
+    check_rows: Callable[[DataFrame], None] | None = None,
     kind: str = "whole",
     **delta_options,
 ) -> int:
     """Write ``df`` as the table's next version and return the number of its rows, counted on the way.
 
-    ``check`` gets that number before the version becomes current, and may raise.
+    ``check`` gets that number, and ``check_rows`` the rows as they are stored, before the version
+    becomes current; either may raise.
     """
     spark = df.sparkSession
     seen = Observation()
@@ -176,6 +178,8 @@ def _write(
         n = int(seen.get["n_rows"])
         if check:
             check(n)
+        if check_rows:
+            check_rows(spark.read.format(format).schema(df.schema).load(location))
     except BaseException:
         delete_folder(spark, location)
         raise
@@ -199,14 +203,22 @@ def overwrite_table(df: DataFrame, path: str, format: str = "parquet", since: da
     return _write(df, path, format, since)
 
 
-def replace_table(df: DataFrame, path: str, format: str = "parquet", check: Callable[[int], None] | None = None) -> int:
+def replace_table(
+    df: DataFrame,
+    path: str,
+    format: str = "parquet",
+    check: Callable[[int], None] | None = None,
+    check_rows: Callable[[DataFrame], None] | None = None,
+) -> int:
     """Replace the table at ``path`` with ``df``, rows and schema alike.
 
     For layers whose schema is found from the data on every run, such as bronze, where the API
-    may add or drop optional fields between runs. ``check`` is given the number of rows written
-    and may raise to keep the old table. Returns that number.
+    may add or drop optional fields between runs. ``check`` is given the number of rows written,
+    ``check_rows`` the written rows, read from where they are stored; either may raise to keep the
+    old table. Delta makes rows current as it writes them, so neither is called for it. Returns the
+    number of rows.
     """
-    return _write(df, path, format, check=check, overwriteSchema="true")
+    return _write(df, path, format, check=check, check_rows=check_rows, overwriteSchema="true")
 
 
 def append_table(df: DataFrame, path: str, format: str = "parquet") -> int:

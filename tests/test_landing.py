@@ -105,6 +105,29 @@ def test_a_stored_table_of_urls_is_fetched_once(spark, workdir, tmp_path, monkey
     assert {r.body for r in scan_table(spark, lake.responses).collect()} == {good(1), good(2)}
 
 
+def test_bronze_needs_no_second_check_of_landed_answers(spark, workdir, tmp_path, monkeypatch):
+    lake = Lakehouse(workdir)
+    rare = '{"data": [{"id": 3, "name": "Card 3", "rarity": "common"}]}'
+    urls = served(tmp_path / "a", [good(1), rare, '{"data": []}'])
+    # A URL listed twice is two answers.
+    assert land_responses(spark, api_source(spark, [*urls, urls[1]]), lake, return_fields=True) == (4, ["id", "name", "rarity"])
+    bronze_job(spark, lake.responses, lake, at="2026-04-01 00:00:00")
+    found = sorted(map(repr, scan_table(spark, lake.bronze).collect()))
+    assert len(found) == 3
+    monkeypatch.setattr("pricegap.plans.jobs.check_bodies", None)
+    bronze_job(spark, lake.responses, lake, at="2026-04-01 00:00:00", fields=["id", "name", "rarity"])
+    assert sorted(map(repr, scan_table(spark, lake.bronze).collect())) == found
+
+
+def test_answers_are_written_only_where_they_stay(spark, workdir, tmp_path, monkeypatch):
+    lake = Lakehouse(workdir)
+    monkeypatch.setattr("pricegap.plans.jobs.stored", None)
+    assert land_responses(spark, api_source(spark, served(tmp_path / "a", [good(1)])), lake) == 1
+    assert land_responses(spark, api_source(spark, []), lake, return_fields=True) == (0, [])
+    landed = scan_table(spark, lake.responses, require_complete=True)
+    assert landed.columns == ["response_id", "url", "fetched_at", "body"] and landed.count() == 0
+
+
 # Made-up records with names that differ in case alone, ids that are no integer, and price numbers.
 ODD_RECORDS = """{"data": [
   {"id": 7, "name": "Plain", "Name": "Other", "NAME": "Third", "type": "t", "desc": "d",

@@ -95,6 +95,21 @@ def test_a_table_can_be_replaced_with_its_own_rows(spark, workdir, write):
     assert old.count() == 5
 
 
+def test_written_rows_can_be_refused_before_they_become_current(spark, workdir):
+    path = os.path.join(workdir, "my lake", "t")
+    overwrite_table(spark.range(3), path)
+    before = sorted(os.listdir(os.path.join(path, "_versions")))
+
+    def refuse(written):
+        assert rows(spark, path) == [0, 1, 2]
+        raise ValueError(f"refused {sorted(r.id for r in written.collect())}")
+
+    with pytest.raises(ValueError, match=r"refused \[5, 6\]"):
+        replace_table(spark.range(5, 7), path, check_rows=refuse)
+    assert rows(spark, path) == [0, 1, 2]
+    assert sorted(os.listdir(os.path.join(path, "_versions"))) == before
+
+
 def test_rows_of_a_dead_write_are_not_read(spark, workdir):
     path = os.path.join(workdir, "t")
     overwrite_table(spark.range(3), path)
