@@ -115,8 +115,9 @@ def test_bronze_needs_no_second_check_of_landed_answers(spark, workdir, tmp_path
     found = sorted(map(repr, scan_table(spark, lake.bronze).collect()))
     assert len(found) == 3
     monkeypatch.setattr("pricegap.plans.jobs.check_bodies", None)
-    bronze_job(spark, lake.responses, lake, at="2026-04-01 00:00:00", fields=["id", "name", "rarity"])
-    assert sorted(map(repr, scan_table(spark, lake.bronze).collect())) == found
+    for key in ("response_id", None):
+        bronze_job(spark, lake.responses, lake, at="2026-04-01 00:00:00", response_key=key, fields=["id", "name", "rarity"])
+        assert sorted(map(repr, scan_table(spark, lake.bronze).collect())) == found
 
 
 def test_answers_are_written_only_where_they_stay(spark, workdir, tmp_path, monkeypatch):
