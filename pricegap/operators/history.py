price_outliers: shuffle the landed records once for both uses

Symptom: Finding price outliers shuffled 89 MB for 710,440 landed records, several times what it reads.
Evidence: Records were scanned and freed of copies twice, once to count prices and once to compare them, and then went to their card's usual price as one row for each market.
Fix: Copies give way to one whole row, so both uses share a scan and a shuffle, and each record meets its card once, with both markets side by side.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 351 -> 287 s, shuffle 0.92 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 373 -> 201 MB; at 6 GB of input CPU 948 -> 688 s, shuffle 5.63 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.50 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 350 -> 283 s, shuffle 0.85 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 202 MB.

@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricegap.functions import abs_diff, percent_of
-from pricegap.operators.refine import SILVER_MARKETS
+from pricegap.operators.refine import SILVER_MARKETS, dedup_by_key
 
 
 def price_moves(typed: DataFrame, key: str = "id") -> DataFrame:
@@ -83,16 +83,28 @@ def price_outliers(typed: DataFrame, factor: int = 10) -> DataFrame:
     Equal prices of a card are counted before anything is put in order, so the windows see a row for
     each different price, however many records a card has.
     """
-    markets = [F.struct(F.lit(k.removesuffix("_price")).alias("market"), F.col(c).alias("price")) for c, k in SILVER_MARKETS]
-    records = typed.select("landing_id", "id", "run_at", *[c for c, _ in SILVER_MARKETS]).dropDuplicates(["landing_id"])
-    prices = records.select("landing_id", "id", "run_at", F.explode(F.array(*markets)).alias("m")).select("*", "m.*").drop("m")
-    prices = prices.where("price != 0")
-    counts = prices.where("price > 0").groupBy("id", "market", "price").count()
+    columns = [c for c, _ in SILVER_MARKETS]
+    names = [k.removesuffix("_price") for _, k in SILVER_MARKETS]
+    # Copies give way to a whole row, so the counts and the comparison below share one shuffle of the records.
+    records = dedup_by_key(typed.select("landing_id", "id", "run_at", *columns), ["landing_id"])
+    prices = [F.struct(F.lit(n).alias("market"), F.col(c).alias("price")) for n, c in zip(names, columns)]
+    counts = records.select("id", F.inline(F.array(*prices))).where("price > 0").groupBy("id", "market", "price").count()
     card = Window.partitionBy("id", "market")
     placed = counts.withColumn("upto", F.sum("count").over(card.orderBy("price"))).withColumn("n", F.sum("count").over(card))
-    # The middle record, or the two of them: those at (n + 1) div 2 and n div 2 + 1.
-    low = F.min(F.when(F.expr("upto >= (n + 1) div 2"), F.col("price")))
-    high = F.min(F.when(F.expr("upto >= n div 2 + 1"), F.col("price")))
-    usual = placed.groupBy("id", "market").agg(((low + high) * F.lit("0.5").cast("decimal(2,1)")).cast("decimal(11,3)").alias("usual_price"))
+
+    def usual_price(market: str) -> Column:
+        # The middle record, or the two of them: those at (n + 1) div 2 and n div 2 + 1.
+        own = F.col("market") == market
+        low = F.min(F.when(own & F.expr("upto >= (n + 1) div 2"), F.col("price")))
+        high = F.min(F.when(own & F.expr("upto >= n div 2 + 1"), F.col("price")))
+        return ((low + high) * F.lit("0.5").cast("decimal(2,1)")).cast("decimal(11,3)").alias(f"usual_{market}")
+
+    # A record meets its card once, with both markets, and is split by market afterwards.
+    usual = placed.groupBy("id").agg(*[usual_price(n) for n in names])
+    pairs = [
+        F.struct(F.lit(n).alias("market"), F.col(c).alias("price"), F.col(f"usual_{n}").alias("usual_price"))
+        for n, c in zip(names, columns)
+    ]
+    priced = records.join(usual, "id").select("landing_id", "id", "run_at", F.inline(F.array(*pairs))).where("price != 0")
     far = (F.col("price") > factor * F.col("usual_price")) | (factor * F.col("price") < F.col("usual_price"))
-    return prices.join(usual, ["id", "market"]).where(far).select("landing_id", "market", "id", "run_at", "price", "usual_price")
+    return priced.where(far).select("landing_id", "market", "id", "run_at", "price", "usual_price")

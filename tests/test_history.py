@@ -3,7 +3,9 @@
 import datetime as dt
 from decimal import Decimal as D
 
-from pricegap.operators import opportunity_periods, price_moves
+from pricegap.operators import opportunity_periods, price_moves, price_outliers
+
+from .test_plans import plan
 
 
 def test_first_and_last_run_with_ties_and_missing_stamps(spark):
@@ -47,3 +49,39 @@ def test_opportunity_periods_open_and_close(spark):
         (2, runs[2], None, D("5.00")),
         (4, runs[0], runs[3], D("5.00")),
     ]
+
+
+LANDED = "landing_id long, id long, run_at timestamp, price_cm decimal(10,2), price_tcg decimal(10,2)"
+
+
+def test_outliers_of_odd_records(spark):
+    t = dt.datetime(2026, 1, 5)
+    far = (7, 1, t, D("99.00"), D("-0.01"))
+    rows = [
+        (1, 1, t, D("1.00"), None), (2, 1, t, D("2.01"), D("0.00")), (3, 1, t, D("0.00"), D("5.00")), far, far, far,
+        (4, 1, t, D("1.00"), D("5.00")),
+        # Median 1.505 on one market; exactly ten times and a tenth of 5.00 are not out of line.
+        (5, 1, t, None, D("50.00")), (6, 1, t, None, D("0.50")),
+        # Never above 0 there, so nothing is usual.
+        (8, 2, t, D("-3.00"), D("0.00")), (9, 2, t, None, None),
+        # Cards without an id are no card.
+        (10, None, t, D("1.00"), D("1.00")), (11, None, t, D("1.00"), D("1.00")), (12, None, t, D("50.00"), D("1.00")),
+        # All records without a landing_id are one.
+        *[(None, 3, t, D("0.01"), D("0.01"))] * 3, (13, 3, t, D("4.00"), None), (14, 3, t, D("4.00"), None),
+    ]
+    got = sorted(map(tuple, price_outliers(spark.createDataFrame(rows, LANDED)).collect()), key=repr)
+    assert got == [
+        (7, "cardmarket", 1, t, D("99.00"), D("1.505")),
+        (7, "tcgplayer", 1, t, D("-0.01"), D("5.000")),
+        (None, "cardmarket", 3, t, D("0.01"), D("4.000")),
+    ]
+    assert price_outliers(spark.createDataFrame([], LANDED)).collect() == []
+
+
+def test_outliers_read_and_shuffle_the_records_once_for_both_uses(spark, workdir):
+    t = dt.datetime(2026, 1, 5)
+    spark.createDataFrame([(k, k % 5, t, D(k), D(k)) for k in range(1, 50)], LANDED).write.parquet(workdir + "/landed")
+    found = price_outliers(spark.read.parquet(workdir + "/landed"))
+    found.collect()
+    final = plan(found).split("Initial Plan")[0]
+    assert final.count("FileScan") == 1 and "ReusedExchange" in final
