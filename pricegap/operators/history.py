price_outliers: count prices by the market's number, not its name

Symptom: Counting each card's prices shuffled and sorted the market's name with every price.
Evidence: On 710,440 landed records the two shuffles of counted prices wrote 30 of the query's 63 MB.
Fix: The market is its place in the list of price columns until the outliers are named.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 351 -> 287 s, shuffle 0.92 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 373 -> 201 MB; at 6 GB of input CPU 948 -> 688 s, shuffle 5.63 -> 3.92 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.50 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 1040 -> 906 MB; with hot keys, at 1 GB of input CPU 350 -> 283 s, shuffle 0.85 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 369 -> 202 MB.

@@ -87,20 +87,20 @@ def price_outliers(typed: DataFrame, factor: int = 10) -> DataFrame:
     names = [k.removesuffix("_price") for _, k in SILVER_MARKETS]
     # Copies give way to a whole row, so the counts and the comparison below share one shuffle of the records.
     records = dedup_by_key(typed.select("landing_id", "id", "run_at", *columns), ["landing_id"])
-    prices = [F.struct(F.lit(n).alias("market"), F.col(c).alias("price")) for n, c in zip(names, columns)]
-    counts = records.select("id", F.inline(F.array(*prices))).where("price > 0").groupBy("id", "market", "price").count()
+    prices = records.select("id", F.posexplode(F.array(*columns)).alias("market", "price")).where("price > 0")
+    counts = prices.groupBy("id", "market", "price").count()
     card = Window.partitionBy("id", "market")
     placed = counts.withColumn("upto", F.sum("count").over(card.orderBy("price"))).withColumn("n", F.sum("count").over(card))
 
-    def usual_price(market: str) -> Column:
+    def usual_price(market: int) -> Column:
         # The middle record, or the two of them: those at (n + 1) div 2 and n div 2 + 1.
         own = F.col("market") == market
         low = F.min(F.when(own & F.expr("upto >= (n + 1) div 2"), F.col("price")))
         high = F.min(F.when(own & F.expr("upto >= n div 2 + 1"), F.col("price")))
-        return ((low + high) * F.lit("0.5").cast("decimal(2,1)")).cast("decimal(11,3)").alias(f"usual_{market}")
+        return ((low + high) * F.lit("0.5").cast("decimal(2,1)")).cast("decimal(11,3)").alias(f"usual_{names[market]}")
 
     # A record meets its card once, with both markets, and is split by market afterwards.
-    usual = placed.groupBy("id").agg(*[usual_price(n) for n in names])
+    usual = placed.groupBy("id").agg(*[usual_price(k) for k in range(len(names))])
     pairs = [
         F.struct(F.lit(n).alias("market"), F.col(c).alias("price"), F.col(f"usual_{n}").alias("usual_price"))
         for n, c in zip(names, columns)

@@ -85,3 +85,5 @@ def test_outliers_read_and_shuffle_the_records_once_for_both_uses(spark, workdir
     found.collect()
     final = plan(found).split("Initial Plan")[0]
     assert final.count("FileScan") == 1 and "ReusedExchange" in final
+    # Prices are counted by the market's number, so that its name is not sent and sorted with each.
+    assert "posexplode(" in final
